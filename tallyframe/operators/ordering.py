@@ -3,7 +3,7 @@
 ``row_number()`` over a window with no partition (or a hot partition key)
 funnels every row of a group through one task.  Instead the rows are
 range-sorted across all tasks, materialized once so every later read sees
-the same partitions, and each row's position is its index within its sorted
+the same partitions, and each row's position is its index among its group's rows in its sorted
 partition plus the number of rows of its group in earlier partitions.  Only
 one count per (partition, group) pair travels to compute the offsets.
 """
@@ -34,16 +34,18 @@ def number_snapshot(snapshot: DataFrame, group_by: list | None = None,
                     name: str = "position") -> DataFrame:
     """Number the rows of a ``sorted_snapshot`` from 1 within each group."""
     group_by = list(group_by or [])
-    # monotonically_increasing_id keeps the partition id in the upper bits.
-    local_index = F.col(_MONO) - F.shiftleft(F.col(_PART).cast("bigint"), 33)
-    counts = snapshot.groupBy(_PART, *group_by).agg(F.count(F.lit(1)).alias("_n"))
+    # Within a sorted partition a group's rows are contiguous, so a row's
+    # index in its group there is its id minus the group's first id.
+    counts = snapshot.groupBy(_PART, *group_by).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(_MONO).alias("_first"))
     earlier = Window.partitionBy(*group_by).orderBy(_PART).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, *group_by,
+    offsets = counts.select(_PART, *group_by, "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     numbered = snapshot.join(offsets, [_PART, *group_by], "inner")
-    return numbered.withColumn(name, (F.col("_offset") + local_index + 1).cast("bigint")).drop(
-        _PART, _MONO, "_offset")
+    position = F.col("_offset") + (F.col(_MONO) - F.col("_first")) + 1
+    return numbered.withColumn(name, position.cast("bigint")).drop(
+        _PART, _MONO, "_offset", "_first")
 
 
 def with_positions(df: DataFrame, order_by: list, group_by: list | None = None,
