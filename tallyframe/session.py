@@ -32,6 +32,17 @@ def scratch_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def ship_by_value(module) -> None:
+    """Serialize ``module``'s functions into each task instead of importing it there.
+
+    Executor-side Python code (``mapInPandas`` functions) then runs even
+    where this package is not installed on the executors' Python path.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A folder path under the scratch root that does not exist yet."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
