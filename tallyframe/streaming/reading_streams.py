@@ -94,3 +94,27 @@ def start_reading_ingest(stream: DataFrame, table_dir: str, quarantine_dir: str,
 def landed_readings(spark: SparkSession, table_dir: str) -> DataFrame:
     """The readings table's rows."""
     return read_batches(spark, table_dir, READING_SCHEMA).drop("batch_id")
+
+
+# Reference SQL (DuckDB dialect) over a view reading_lines: the final results.
+
+_TEMPERATURE_SQL = r"""
+  SELECT *, CASE WHEN len(f) >= 2 AND (regexp_matches(f[2], '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                                       OR f[2] IN ('NaN', 'Infinity', '-Infinity'))
+                 THEN f[2]::FLOAT END AS t
+  FROM (SELECT *, string_split_regex(regexp_replace(value, '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]+') AS f
+        FROM d WHERE value IS NOT NULL)"""
+
+STATION_DAILY_BANDS_STREAMING_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM reading_lines WHERE observed_at IS NOT NULL
+           AND epoch_us(arrived_at) - epoch_us(observed_at) <= 259200000000),
+t AS (""" + _TEMPERATURE_SQL + r""")
+SELECT station_id, CAST(observed_at AS DATE) AS day, count(*)::BIGINT AS readings,
+       count(*) FILTER (WHERE NOT isnan(t) AND t > 30)::BIGINT AS hot,
+       count(*) FILTER (WHERE NOT isnan(t) AND t < 10)::BIGINT AS cold
+FROM t WHERE t IS NOT NULL GROUP BY station_id, CAST(observed_at AS DATE)"""
+
+READING_STREAM_INGEST_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM reading_lines),
+t AS (""" + _TEMPERATURE_SQL + r""")
+SELECT reading_id, station_id, observed_at, arrived_at, t AS temperature FROM t WHERE t IS NOT NULL"""

@@ -48,3 +48,8 @@ def start_line_ingest(stream: DataFrame, table_dir: str, checkpoint: str,
 def landed_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """The line table's rows."""
     return read_batches(spark, table_dir, LINE_SCHEMA).drop("batch_id")
+
+
+# Reference SQL (DuckDB dialect) over a view text_lines: the final line table.
+TEXT_LINES_STREAM_INGEST_SQL = """
+SELECT DISTINCT line_id, file_name, line_no, value, loaded_at FROM text_lines"""
