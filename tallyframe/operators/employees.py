@@ -57,22 +57,24 @@ def violations(rows: DataFrame, target: DataFrame, line: str = "line_id") -> Dat
     """``(line, violation, emp_id)`` for every key and length violation.
 
     ``rows`` are parsed lines to load; ``target`` the table they go into.
-    Repeated keys are found by an aggregate joined back on the key (each key
-    is one row on the build side, so a hot key cannot fan out), and keys
-    already loaded by a semi join against the target's keys.
+    Each line is checked in one pass: it is joined to its key's line count
+    (an aggregate, one row per key) and to the target's keys, and its
+    violations are then listed from the flags.  Both joined sides hold one
+    row per key, so a key shared by many lines cannot fan out.
     """
     base = rows.select(line, "emp_id", "emp_department")
-    null_key = base.where(F.col("emp_id").isNull()).select(
-        line, F.lit(NULL_KEY).alias("violation"), "emp_id")
-    repeated_ids = (base.where(F.col("emp_id").isNotNull()).groupBy("emp_id")
-                    .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("emp_id"))
-    repeated = base.join(repeated_ids, "emp_id", "left_semi").select(
-        line, F.lit(REPEATED_KEY).alias("violation"), "emp_id")
-    in_target = base.join(target.select("emp_id"), "emp_id", "left_semi").select(
-        line, F.lit(KEY_IN_TARGET).alias("violation"), "emp_id")
-    too_long = base.where(F.char_length("emp_department") > MAX_DEPARTMENT_CHARS).select(
-        line, F.lit(DEPARTMENT_TOO_LONG).alias("violation"), "emp_id")
-    return null_key.unionByName(repeated).unionByName(in_target).unionByName(too_long)
+    per_key = (base.where(F.col("emp_id").isNotNull()).groupBy("emp_id")
+               .agg(F.count(F.lit(1)).alias("_lines")))
+    present = target.select("emp_id").where(F.col("emp_id").isNotNull()).distinct().withColumn(
+        "_present", F.lit(True))
+    flagged = base.join(per_key, "emp_id", "left").join(present, "emp_id", "left")
+    found = F.array(
+        F.when(F.col("emp_id").isNull(), F.lit(NULL_KEY)),
+        F.when(F.col("_lines") > 1, F.lit(REPEATED_KEY)),
+        F.when(F.col("_present"), F.lit(KEY_IN_TARGET)),
+        F.when(F.char_length("emp_department") > MAX_DEPARTMENT_CHARS, F.lit(DEPARTMENT_TOO_LONG)))
+    listed = flagged.select(line, "emp_id", F.explode(found).alias("violation"))
+    return listed.where(F.col("violation").isNotNull()).select(line, "violation", "emp_id")
 
 
 def loadable_rows(parsed: DataFrame, target: DataFrame, line: str = "line_id"):

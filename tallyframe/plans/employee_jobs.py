@@ -21,15 +21,19 @@ from tallyframe.sources.fs import committed
 from tallyframe.sources.tables import read_table
 
 
+def _export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "export_lines", spread_by="line_id")
+
+
 def export_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delimited employee line parsed into typed fields with a status."""
-    parsed = emp.parse_employee_lines(read_table(spark, data_dir, "export_lines"))
+    parsed = emp.parse_employee_lines(_export_lines(spark, data_dir))
     return parsed.select("line_id", "emp_id", "emp_department", "salary", "status")
 
 
 def employee_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, uniqueness, existing-key and length violations of the parsed lines."""
-    parsed = emp.parse_employee_lines(read_table(spark, data_dir, "export_lines"))
+    parsed = emp.parse_employee_lines(_export_lines(spark, data_dir))
     ok = parsed.where(F.col("status") == emp.OK)
     return emp.violations(ok, read_table(spark, data_dir, "employee"))
 

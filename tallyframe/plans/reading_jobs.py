@@ -21,7 +21,7 @@ from tallyframe.sources.textio import read_key_value_text, write_key_value_text
 
 
 def _readings(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    return read_table(spark, data_dir, "reading_lines").select(*cols)
+    return read_table(spark, data_dir, "reading_lines", spread_by="reading_id").select(*cols)
 
 
 def _once(df: DataFrame) -> DataFrame:

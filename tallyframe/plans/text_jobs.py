@@ -19,12 +19,12 @@ from tallyframe.sources.textio import read_key_value_text, write_key_value_text
 
 
 def _text(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines").select(*cols)
+    return read_table(spark, data_dir, "text_lines", spread_by="line_id").select(*cols)
 
 
 def _distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     # Rows sharing a line_id are identical copies; keep one per id.
-    return read_table(spark, data_dir, "text_lines").dropDuplicates(["line_id"])
+    return read_table(spark, data_dir, "text_lines", spread_by="line_id").dropDuplicates(["line_id"])
 
 
 def counts_to_text(counts: DataFrame, spark: SparkSession, label: str) -> DataFrame:

@@ -5,13 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str,
+               spread_by: str | None = None) -> DataFrame:
     """The Parquet table ``name`` under ``data_dir``.
 
     Spark pushes later filters and column selections into this scan, so jobs
-    read only the columns and row groups they use.
+    read only the columns and row groups they use.  With ``spread_by``, a
+    scan that would run in fewer tasks than the session's shuffle
+    parallelism (a small table stored as one row group) is hash-partitioned
+    on that column first, so row-heavy work such as tokenizing runs on every
+    core; a deduplication on the same column then reuses that partitioning.
+    Large tables already scan in many tasks and are left as they are.
     """
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if spread_by is None:
+        return df
+    target = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, spread_by)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
