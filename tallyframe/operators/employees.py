@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import MINUS_INT_PATTERN, parse_int_text
+from tallyframe.functions.once import computed_once
 
 MAX_DEPARTMENT_CHARS = 50
 OK, MISSING, BAD_FIELD_COUNT, BAD_NUMBER = "ok", "missing", "bad_field_count", "bad_number"
@@ -46,11 +47,12 @@ def parse_employee_lines(df: DataFrame, value: str = "value") -> DataFrame:
               .otherwise(OK))
     parsed = df.withColumn("status", status)
     ok = F.col("status") == OK
-    return parsed.withColumns({
+    out = parsed.withColumns({
         "emp_id": F.when(ok, emp_id).cast("bigint"),
         "emp_department": F.when(ok & (dept_text != "null"), dept_text),
         "salary": F.when(ok, salary).cast("int"),
     })
+    return computed_once(out, ["status", "emp_id", "emp_department", "salary"])
 
 
 def violations(rows: DataFrame, target: DataFrame, line: str = "line_id") -> DataFrame:

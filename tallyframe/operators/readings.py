@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.functions.numbers import is_decimal_text, is_float_text, parse_float32
+from tallyframe.functions.once import computed_once
 from tallyframe.functions.text import whitespace_fields
 
 HOT, COLD = "Hot", "Cold"
@@ -41,22 +42,24 @@ def parse_readings(df: DataFrame, value: str = "value", allow_specials: bool = T
     the first field of lines with at least two fields.  ``temperature`` is
     set for 'ok' lines only.
     """
-    fields = whitespace_fields(F.col(value))
-    n_fields = F.size(fields)
-    second = F.get(fields, 1)
-    numeric = is_float_text(second) if allow_specials else is_decimal_text(second)
+    # Each step is its own projection so the split runs once per line;
+    # Catalyst keeps projections apart when merging them would repeat it.
+    fields = df.withColumn("_fields", whitespace_fields(F.col(value)))
+    fields = fields.withColumns({"_n": F.size("_fields"), "_second": F.get("_fields", 1)})
+    numeric = is_float_text(F.col("_second")) if allow_specials else is_decimal_text(F.col("_second"))
     status = (F.when(F.col(value).isNull(), MISSING)
-              .when(n_fields < 2, SHORT)
+              .when(F.col("_n") < 2, SHORT)
               .when(~numeric, BAD_NUMBER)
               .otherwise(OK))
-    parsed = df.withColumns({
-        "_status": status,
-        "label": F.when(n_fields >= 2, F.get(fields, 0)),
+    parsed = fields.withColumns({
+        "status": status,
+        "label": F.when(F.col("_n") >= 2, F.get("_fields", 0)),
     })
     parsed = parsed.withColumn("temperature",
-                               F.when(F.col("_status") == OK, parse_float32(second)))
-    return (parsed.withColumn("band", band_of(F.col("temperature"), cold, hot))
-            .withColumnRenamed("_status", "status"))
+                               F.when(F.col("status") == OK, parse_float32(F.col("_second"))))
+    parsed = (parsed.withColumn("band", band_of(F.col("temperature"), cold, hot))
+              .drop("_fields", "_n", "_second"))
+    return computed_once(parsed, ["status", "label", "temperature", "band"])
 
 
 def band_counts(parsed: DataFrame, by: list | None = None, name: str = "n") -> DataFrame:
