@@ -99,6 +99,8 @@ def test_resume_finishes_without_redoing(spark):
     nxt = plan.where("request_id = 4").first()
     with open(fc._part_name(nxt["dst_path"], 4), "wb") as fh:
         fh.write(FILES[nxt["src"]][:3])
+    markers = glob.glob(work.removeprefix("file:") + "/done/*.json")
+    assert len(markers) == first.count()
     out = file_jobs.copy_direction(spark, requests, "ingest", mapping, work)
     fresh = file_jobs.copy_direction(spark, requests, "ingest",
                                      _setup(spark)[1], fresh_dir(spark, "work"))
