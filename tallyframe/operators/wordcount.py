@@ -100,14 +100,24 @@ def distinct_word_estimate(words: DataFrame, word: str = "word",
                      .alias("distinct_words"))
 
 
-def frequent_words(counts: DataFrame, min_share: float = 0.001,
-                   word: str = "word", n: str = "n") -> DataFrame:
+def frequent_words(words: DataFrame, min_share: float = 0.001, word: str = "word") -> DataFrame:
     """``(word, n_est)``: words making up at least ``min_share`` of all tokens.
 
-    The counts come from the distributed word count, so the reported counts
-    are exact and no word near the threshold is misclassified; the total is
-    a scalar subquery over the counts, evaluated once.
+    One pass keeps a bounded frequent-items summary per task (Spark's
+    ``freqItems``, at most ``1 / support`` counters each, merged without a
+    shuffle of distinct words); with support a little below ``min_share``
+    it holds every word that can qualify.  A second pass counts just those
+    candidates and the token total, so reported counts are exact and the
+    only shuffle carries at most one row per candidate per task.
     """
-    total = counts.select(F.sum(n)).scalar()
-    return (counts.where(F.col(n) >= F.lit(min_share) * total)
-            .select(word, F.col(n).cast("bigint").alias("n_est")))
+    support = min_share * 0.9
+    found = words.stat.freqItems([word], support)
+    candidates = found.select(F.explode(f"{word}_freqItems").alias(word)).distinct()
+    # At most 1/support words, so the candidate list is safe to broadcast.
+    flagged = words.select(word).join(
+        F.broadcast(candidates.withColumn("_candidate", F.lit(True))), word, "left")
+    counted = flagged.groupBy(F.when(F.col("_candidate"), F.col(word)).alias(word)).agg(
+        F.count(F.lit(1)).alias("_n"))
+    total = counted.select(F.sum("_n")).scalar()
+    return (counted.where(F.col(word).isNotNull() & (F.col("_n") >= F.lit(min_share) * total))
+            .select(word, F.col("_n").cast("bigint").alias("n_est")))

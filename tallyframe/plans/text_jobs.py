@@ -91,8 +91,8 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_words(spark: SparkSession, data_dir: str,
                           min_share: float = 0.001) -> DataFrame:
     """Words making up at least ``min_share`` of all space-split tokens."""
-    counts = wc.word_count(_text(spark, data_dir, "value"), "space")
-    return wc.frequent_words(counts, min_share)
+    words = wc.tokens(_text(spark, data_dir, "value"), "space")
+    return wc.frequent_words(words, min_share)
 
 
 def text_lines_split(spark: SparkSession, data_dir: str) -> DataFrame:
