@@ -62,7 +62,7 @@ def train_and_predict(features: DataFrame, is_held_out: Column, key: str = "pati
         VectorAssembler(inputCols=["age", "age_sq", "age_missing", "_gender", "_symptoms"],
                         outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
-                           maxIter=200, regParam=0.001),
+                           maxIter=50, regParam=0.001),
     ])
     model = pipeline.fit(train)
     labels = model.stages[0].labels

@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     if spread_by is None:
         return df
-    target = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    target = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, spread_by)
