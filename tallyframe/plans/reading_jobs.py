@@ -4,9 +4,9 @@
 the same ``reading_id``) and one station holding about a tenth of all rows.
 The line-count job counts every delivered line, as the weather job over
 text files does; the per-station and per-day jobs count each reading once.
-Deduplication filters first and then keeps one row per ``reading_id``, so
-only candidate rows are shuffled, spread by reading id rather than by the
-hot station.
+Deduplication filters first and then keeps distinct rows (copies are
+identical), so only candidate rows are shuffled, spread by reading id rather
+than by the hot station.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ def _readings(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
 
 
 def _once(df: DataFrame) -> DataFrame:
-    # Copies of a reading are identical rows, so any one of them stands for all.
-    return df.dropDuplicates(["reading_id"])
+    # Copies of a reading are identical rows, so distinct rows are distinct
+    # readings.  Grouping on every selected column keeps the aggregation a
+    # hash aggregate, and a partitioning on reading_id already satisfies it.
+    return df.distinct()
 
 
 def temperature_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,9 @@ def _text(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
 
 
 def _distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Rows sharing a line_id are identical copies; keep one per id.
-    return read_table(spark, data_dir, "text_lines", spread_by="line_id").dropDuplicates(["line_id"])
+    # Rows sharing a line_id are identical copies, so distinct rows keep one
+    # per id (as a hash aggregate over the columns).
+    return read_table(spark, data_dir, "text_lines", spread_by="line_id").distinct()
 
 
 def counts_to_text(counts: DataFrame, spark: SparkSession, label: str) -> DataFrame:
