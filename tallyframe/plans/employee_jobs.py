@@ -134,6 +134,42 @@ def export_into_table(spark: SparkSession, lines: DataFrame, table: str, work_di
     return spark.table(table).select("emp_id", "emp_department", "salary")
 
 
+def import_table(spark: SparkSession, url: str, table: str, path: str, split_by: str = "emp_id",
+                 partitions: int = 1, properties: dict | None = None) -> None:
+    """Import a database table over JDBC into a new folder of delimited lines.
+
+    The table is read in ``partitions`` parallel range queries on
+    ``split_by``; rows that cannot be written unambiguously go to
+    ``path + "_rejects"``.
+    """
+    from tallyframe.sources import jdbc
+
+    source = jdbc.read_table_parallel(spark, url, table, split_by, partitions, properties)
+    import_rows_to_text(source, path, path.rstrip("/") + "_rejects")
+
+
+def export_table(spark: SparkSession, path: str, url: str, table: str, work_dir: str,
+                 partitions: int = 1, properties: dict | None = None) -> None:
+    """Load delimited employee files into an existing database table, insert only.
+
+    The target's schema is read first (a missing table fails).  Lines are
+    parsed and checked against the target's keys; unloadable lines are
+    written with their reason to ``work_dir/quarantine`` and the rest are
+    inserted from ``partitions`` parallel tasks.
+    """
+    from tallyframe.sources import jdbc
+
+    jdbc.table_schema(spark, url, table, properties)
+    target = spark.read.jdbc(url, table, properties=dict(properties or {}))
+    # Number the lines once; every check below refers to the same numbering.
+    lines = spark.read.text(path).withColumn(
+        "line_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    rows, quarantine = emp.loadable_rows(emp.parse_employee_lines(lines), target)
+    quarantine.write.mode("errorifexists").parquet(work_dir.rstrip("/") + "/quarantine")
+    jdbc.append_rows(rows.select("emp_id", "emp_department", "salary"), url, table, partitions,
+                     properties)
+
+
 # Reference SQL (DuckDB dialect) over views export_lines and employee.
 
 _PARSE_EXPORT_SQL = r"""

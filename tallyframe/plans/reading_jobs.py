@@ -95,6 +95,29 @@ def reading_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return rd.arrival_lateness(rows)
 
 
+def band_counts_in_files(spark: SparkSession, input_path: str, output_path: str,
+                         cold: float = 10.0, hot: float = 30.0,
+                         quarantine_path: str | None = None) -> DataFrame:
+    """Temperature band counts from text files to a new folder of ``band<TAB>n`` lines.
+
+    Every line counts.  A line whose temperature field is not a number fails
+    the job, as a strict reader would, unless ``quarantine_path`` is given;
+    then such lines are written there and left out.
+    """
+    from tallyframe.sources.tables import read_text_lines
+
+    parsed = rd.parse_readings(read_text_lines(spark, input_path), cold=cold, hot=hot)
+    bad = parsed.where(F.col("status") == rd.BAD_NUMBER).select("value")
+    if quarantine_path is None:
+        first_bad = bad.limit(1).collect()
+        if first_bad:
+            raise ValueError(f"temperature field is not a number: {first_bad[0]['value']!r}")
+    else:
+        bad.write.mode("errorifexists").text(quarantine_path)
+    write_key_value_text(rd.band_counts(parsed), "band", "n", output_path)
+    return read_key_value_text(spark, output_path, key="band", value="n")
+
+
 # Reference SQL (DuckDB dialect) over a view named reading_lines.
 
 _PARSE_SQL = r"""

@@ -203,3 +203,18 @@ WITH l AS (SELECT line_id, sub_no, line FROM (""" + TEXT_LINES_SPLIT_SQL + r""")
                   END AS toks FROM l)
 SELECT line_id, sub_no, generate_subscripts(toks, 1)::INTEGER AS token_no, unnest(toks) AS token
 FROM t"""
+
+
+def count_words_in_files(spark: SparkSession, input_path: str, output_path: str,
+                         mode: str = "space") -> DataFrame:
+    """Word count from text files to a new folder of ``word<TAB>n`` lines.
+
+    ``input_path`` is a file, folder or glob of text files; ``mode`` is
+    ``space``, ``whitespace`` or ``space_raw``.  An existing output folder is
+    refused.  Returns the counts read back from the written files.
+    """
+    from tallyframe.sources.tables import read_text_lines
+
+    counts = wc.word_count(read_text_lines(spark, input_path), mode)
+    write_key_value_text(counts, "word", "n", output_path)
+    return read_key_value_text(spark, output_path)
