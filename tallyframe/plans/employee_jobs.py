@@ -170,6 +170,23 @@ def export_table(spark: SparkSession, path: str, url: str, table: str, work_dir:
                      properties)
 
 
+def department_salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department as stored: employees, salaries known, and their total, mean, min and max.
+
+    Departments are not cleaned (spelling variants stay separate); NULL is
+    its own group.  A department holding a large share of the rows is
+    pre-aggregated in every task before the shuffle.
+    """
+    employees = read_table(spark, data_dir, "employee")
+    return employees.groupBy("emp_department").agg(
+        F.count(F.lit(1)).alias("employees"),
+        F.count("salary").alias("salaries"),
+        F.sum("salary").cast("bigint").alias("total_salary"),
+        F.avg("salary").alias("mean_salary"),
+        F.min("salary").alias("min_salary"),
+        F.max("salary").alias("max_salary"))
+
+
 # Reference SQL (DuckDB dialect) over views export_lines and employee.
 
 _PARSE_EXPORT_SQL = r"""
@@ -232,3 +249,9 @@ ok2 AS (SELECT NOT EXISTS (SELECT 1 FROM b2 WHERE emp_id IS NULL OR length(emp_d
 SELECT emp_id, emp_department, salary FROM b1 WHERE (SELECT ok FROM ok1)
 UNION ALL
 SELECT emp_id, emp_department, salary FROM b2 WHERE (SELECT ok FROM ok2)"""
+
+DEPARTMENT_SALARY_SUMMARY_SQL = """
+SELECT emp_department, count(*)::BIGINT AS employees, count(salary)::BIGINT AS salaries,
+       sum(salary)::BIGINT AS total_salary, avg(salary) AS mean_salary,
+       min(salary) AS min_salary, max(salary) AS max_salary
+FROM employee GROUP BY emp_department"""

@@ -147,3 +147,14 @@ def test_distributed_power_iteration(spark):
            for r in largest_singular_values(spark, cells, local_max_nnz=0, max_iter=200).collect()}
     for p, w in want.items():
         assert abs(got[p] - w) <= 1e-6 * w
+
+
+def test_product_check_passes_and_catches_errors(spark, sf001):
+    report = matrix_jobs.matmul_product_check(spark, sf001).collect()
+    assert report and all(r["ok"] for r in report)
+    a = spark.createDataFrame([(1, 0, 0, 2.0), (1, 0, 1, 1.0)], "pair_id long, i long, j long, av double")
+    b = spark.createDataFrame([(1, 0, 0, 3.0), (1, 1, 0, 4.0)], "pair_id long, j long, k long, bv double")
+    right = spark.createDataFrame([(1, 0, 0, 10.0)], "pair_id long, row_idx long, col_idx long, value double")
+    wrong = spark.createDataFrame([(1, 0, 0, 11.0)], "pair_id long, row_idx long, col_idx long, value double")
+    assert mx.verify_products(a, b, right).first()["ok"]
+    assert not mx.verify_products(a, b, wrong).first()["ok"]
