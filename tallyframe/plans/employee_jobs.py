@@ -17,7 +17,7 @@ from tallyframe.operators import employees as emp
 from tallyframe.operators.ordering import with_positions
 from tallyframe.session import fresh_dir
 from tallyframe.sources import catalog
-from tallyframe.sources.fs import committed
+from tallyframe.sources.fs import attempt_name, first_committed_attempt
 from tallyframe.sources.tables import read_table
 
 
@@ -114,20 +114,24 @@ def export_into_table(spark: SparkSession, lines: DataFrame, table: str, work_di
 
     Unloadable lines (parse failures and key or length violations against
     the target as it was before this load) are written with their reason to
-    ``work_dir/quarantine``.  The rows to insert are recorded durably in
-    ``work_dir/plan`` before anything is inserted.  A rerun with the same
-    ``work_dir`` reuses that plan and inserts only planned rows whose key is
-    not in the table yet, so a load that stopped part way is finished
-    without inserting a row twice or rejecting rows it already loaded.
+    ``work_dir/attempt-*/quarantine``.  The rows to insert are recorded
+    durably in ``work_dir/attempt-*/plan`` before anything is inserted.  A
+    rerun with the same ``work_dir`` reuses the first finished plan and
+    inserts only planned rows whose key is not in the table yet, so a load
+    that stopped part way is finished without inserting a row twice or
+    rejecting rows it already loaded.  Nothing under ``work_dir`` is ever
+    deleted or replaced.
     Returns the whole table afterwards.
     """
     target = catalog.require_table(spark, table)
-    plan_path = work_dir.rstrip("/") + "/plan"
-    if not committed(spark, plan_path):
+    plan_path = first_committed_attempt(spark, work_dir, "plan")
+    if plan_path is None:
+        attempt = f"{work_dir.rstrip('/')}/{attempt_name()}"
         parsed = emp.parse_employee_lines(lines)
         rows, quarantine = emp.loadable_rows(parsed, target)
-        quarantine.write.mode("overwrite").parquet(work_dir.rstrip("/") + "/quarantine")
-        rows.write.mode("overwrite").parquet(plan_path)
+        quarantine.write.mode("errorifexists").parquet(attempt + "/quarantine")
+        plan_path = attempt + "/plan"
+        rows.write.mode("errorifexists").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     pending = plan.join(spark.table(table).select("emp_id"), "emp_id", "left_anti")
     catalog.append_rows(pending.select("emp_id", "emp_department", "salary"), table)

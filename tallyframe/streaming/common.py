@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -33,12 +35,24 @@ def event_time(df: DataFrame, col: str) -> DataFrame:
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch_id`` of ``folder``.
+    """Write one micro-batch's rows under ``folder`` exactly once.
 
-    The partition is replaced, so replaying the batch after a restart
-    leaves exactly one copy of its rows.
+    Each attempt writes its own ``batch_id=<id>/attempt=<name>`` folder and
+    then claims the batch by creating ``_commits/<id>.json``, which fails if
+    an earlier attempt already did.  A replayed batch whose claim exists is
+    skipped; readers keep only claimed attempts, so a replay after a restart
+    leaves exactly one copy of the batch's rows and nothing is overwritten.
     """
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={int(batch_id)}")
+    from tallyframe.sources.fs import attempt_name, create_exclusive, exists
+
+    spark = df.sparkSession
+    folder = folder.rstrip("/")
+    claim = f"{folder}/_commits/{int(batch_id)}.json"
+    if exists(spark, claim):
+        return
+    attempt = attempt_name()
+    df.write.mode("errorifexists").parquet(f"{folder}/batch_id={int(batch_id)}/attempt={attempt}")
+    create_exclusive(spark, claim, json.dumps({"batch_id": int(batch_id), "attempt": attempt}))
 
 
 def start(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
@@ -68,6 +82,9 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All micro-batch partitions written so far under ``folder`` (empty if none)."""
     from tallyframe.sources.fs import exists
 
-    if not exists(spark, folder):
+    folder = folder.rstrip("/")
+    if not exists(spark, folder + "/_commits"):
         return spark.createDataFrame([], schema + ", batch_id BIGINT")
-    return spark.read.parquet(folder)
+    claims = spark.read.schema("batch_id BIGINT, attempt STRING").json(folder + "/_commits")
+    rows = spark.read.parquet(folder)
+    return rows.join(claims, ["batch_id", "attempt"], "left_semi").drop("attempt")

@@ -12,7 +12,7 @@ STATUS_SCHEMA = "request_id BIGINT, src STRING, dst STRING, status STRING, n_byt
 
 
 def start_file_ingest(stream: DataFrame, mapping: list, status_dir: str, work_dir: str,
-                      checkpoint: str, partitions: int = 8, **trigger):
+                      checkpoint: str, partitions: int | None = None, **trigger):
     """Copy each micro-batch's ingest requests and append their outcomes.
 
     A batch's copy plan and finished-copy markers live under

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import uuid
 
 import pytest
@@ -11,6 +12,7 @@ from tallyframe.operators import employees as emp
 from tallyframe.plans import employee_jobs
 from tallyframe.session import fresh_dir
 from tallyframe.sources import catalog
+from tallyframe.sources.fs import attempt_name
 
 SCHEMA = "emp_id long, emp_department string, salary int"
 
@@ -75,7 +77,9 @@ def test_export_inserts_only_loadable_lines(spark):
     out = employee_jobs.export_into_table(spark, data, table, work)
     got = sorted(tuple(r) for r in out.collect())
     assert got == [(10, "HR", 10000), (20, "MR", 20000), (40, "", None)]
-    reasons = sorted((r["line_id"], r["reason"]) for r in spark.read.parquet(work + "/quarantine").collect())
+    quarantine = glob.glob(work.removeprefix("file:") + "/attempt-*/quarantine")
+    assert len(quarantine) == 1
+    reasons = sorted((r["line_id"], r["reason"]) for r in spark.read.parquet(quarantine[0]).collect())
     assert reasons == [(2, "key_in_target"), (3, "repeated_key"), (4, "repeated_key"),
                        (6, "bad_field_count")]
     # Running again with the same work folder inserts nothing twice.
@@ -89,8 +93,10 @@ def test_export_resumes_after_partial_load(spark):
     data = lines(spark, ["20,MR,20000", "30,a,1", "40,b,2"])
     parsed = emp.parse_employee_lines(data)
     rows, _ = emp.loadable_rows(parsed, spark.table(table))
-    rows.write.parquet(work + "/plan")
-    catalog.append_rows(spark.read.parquet(work + "/plan").where("line_id = 2")
+    # An earlier run recorded its plan and loaded one of its rows.
+    plan_dir = f"{work}/{attempt_name()}/plan"
+    rows.write.parquet(plan_dir)
+    catalog.append_rows(spark.read.parquet(plan_dir).where("line_id = 2")
                         .select("emp_id", "emp_department", "salary"), table)
     out = employee_jobs.export_into_table(spark, data, table, work)
     assert sorted(tuple(r) for r in out.collect()) == [

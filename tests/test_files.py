@@ -10,6 +10,7 @@ import os
 from tallyframe.plans import file_jobs
 from tallyframe.session import fresh_dir
 from tallyframe.sources import filecopy as fc
+from tallyframe.sources.fs import attempt_name
 
 FILES = {
     "/landing/empty.bin": b"",
@@ -91,13 +92,15 @@ def test_resume_finishes_without_redoing(spark):
     requests = _requests(spark, INGEST)
     work = fresh_dir(spark, "work")
     located = file_jobs.locate(requests.drop("direction"), mapping)
-    fc.plan_copies(located, "ingest", 2).write.parquet(work + "/plan")
-    plan = spark.read.parquet(work + "/plan")
+    plan_dir = f"{work}/{attempt_name()}/plan"
+    fc.plan_copies(located, "ingest", 2).write.parquet(plan_dir)
+    plan = spark.read.parquet(plan_dir)
     first = plan.where("run AND request_id <= 3")
     fc.run_copies(spark, first, "ingest", work, 2)
     # A copy that stopped half way leaves only its hidden part file.
     nxt = plan.where("request_id = 4").first()
-    with open(fc._part_name(nxt["dst_path"], 4), "wb") as fh:
+    stale = fc._part_name(nxt["dst_path"], 4, "stopped")
+    with open(stale, "wb") as fh:
         fh.write(FILES[nxt["src"]][:3])
     markers = glob.glob(work.removeprefix("file:") + "/done/*.json")
     assert len(markers) == first.count()
@@ -107,7 +110,8 @@ def test_resume_finishes_without_redoing(spark):
     assert sorted((r["request_id"], r["status"], r["n_bytes"]) for r in out.collect()) == sorted(
         (r["request_id"], r["status"], r["n_bytes"]) for r in fresh.collect())
     assert _read(root, "hdfs:///in/" + nxt["src"].rsplit("/", 1)[1]) == FILES[nxt["src"]]
-    assert not glob.glob(root + "/**/.*.part-*", recursive=True)
+    # Only the stopped attempt's part file is left; it is never published.
+    assert glob.glob(root + "/**/.*.part-*", recursive=True) == [stale]
 
 
 def test_audit_matches_every_target(spark):
