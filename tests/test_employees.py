@@ -17,6 +17,9 @@ from tallyframe.sources.fs import attempt_name
 SCHEMA = "emp_id long, emp_department string, salary int"
 
 
+# Employee rows and delimited lines below are made up for the tests.
+
+
 def lines(spark, values):
     rows = [(i + 1, "f.txt", i + 1, v) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, "line_id long, file_name string, line_no long, value string")

@@ -12,6 +12,7 @@ from tallyframe.session import fresh_dir
 from tallyframe.sources import filecopy as fc
 from tallyframe.sources.fs import attempt_name
 
+# File names and contents are made up for the tests.
 FILES = {
     "/landing/empty.bin": b"",
     "/landing/all_bytes.bin": bytes(range(256)),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import readings as rd
 from tallyframe.plans import reading_jobs
 
+# Reading lines are made up for the tests.
 # Lines covering the bounds, short lines, NaN, 32-bit rounding, shifted
 # fields and infinity.
 LINES = ["d1 35.5", "d2 30", "d3 10", "d4 9.9", "d5\t-4 extra", "d6", "d7 ", "",
