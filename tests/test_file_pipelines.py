@@ -1,4 +1,4 @@
-"""Jobs that read text files and write text folders, as the original programs did."""
+"""Jobs that read text files and write text folders."""
 
 from __future__ import annotations
 

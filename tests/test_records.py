@@ -10,7 +10,7 @@ from tallyframe.operators import records as rec
 from tallyframe.operators.classify import patient_features, train_and_predict
 from tallyframe.plans import record_jobs
 
-# The four students, patients and marks rows of the original R frames.
+# Four students and their marks, made up for the tests.
 STUDENTS = [("Alice", 101.0, 20.0, 85.0), ("Bob", 102.0, 21.0, 90.0),
             ("Charlie", 103.0, 22.0, 88.0), ("David", 104.0, 23.0, 95.0)]
 MARKS = [(1, "Alice", 85.0, 88.0), (2, "Bob", 92.0, 85.0), (3, "Charlie", 78.0, 91.0),
