@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyframe.plans import file_jobs
 from tallyframe.streaming.common import read_batches, start, write_batch
