@@ -78,13 +78,72 @@ def run_until_idle(query: StreamingQuery, timeout_s: float = 600) -> None:
         raise query.exception()
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All micro-batch partitions written so far under ``folder`` (empty if none)."""
+def _claimed_batches(spark: SparkSession, folder: str) -> DataFrame | None:
     from tallyframe.sources.fs import exists
 
-    folder = folder.rstrip("/")
     if not exists(spark, folder + "/_commits"):
-        return spark.createDataFrame([], schema + ", batch_id BIGINT")
+        return None
     claims = spark.read.schema("batch_id BIGINT, attempt STRING").json(folder + "/_commits")
     rows = spark.read.parquet(folder)
     return rows.join(claims, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
+def _latest_snapshot(spark: SparkSession, folder: str):
+    from pyspark.sql import functions as F
+
+    from tallyframe.sources.fs import exists
+
+    if not exists(spark, folder + "/_snapshot_claims"):
+        return None
+    claims = spark.read.schema("upto BIGINT, path STRING").json(folder + "/_snapshot_claims")
+    return claims.orderBy(F.col("upto").desc()).first()
+
+
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Every claimed micro-batch's rows under ``folder`` (empty if none).
+
+    When the folder has been compacted, the latest snapshot stands for all
+    batches up to it and only later batches are read individually.
+    """
+    from pyspark.sql import functions as F
+
+    folder = folder.rstrip("/")
+    batches = _claimed_batches(spark, folder)
+    snapshot = _latest_snapshot(spark, folder)
+    if snapshot is None:
+        if batches is None:
+            return spark.createDataFrame([], schema + ", batch_id BIGINT")
+        return batches
+    base = spark.read.parquet(snapshot["path"]).withColumn(
+        "batch_id", F.lit(snapshot["upto"]).cast("bigint"))
+    if batches is None:
+        return base
+    return base.unionByName(batches.where(F.col("batch_id") > F.lit(snapshot["upto"])))
+
+
+def compact_batches(spark: SparkSession, folder: str, merge) -> int | None:
+    """Fold every claimed batch so far into one snapshot; returns the last batch id folded.
+
+    ``merge`` turns the current rows (with ``batch_id``) into the rows the
+    snapshot keeps, e.g. summing partial counts per key.  The snapshot is
+    written to a fresh folder and claimed like a batch; readers then read it
+    instead of the batches it covers.  Nothing is deleted, and running it
+    while the stream keeps writing is safe: later batches stay separate.
+    """
+    from pyspark.sql import functions as F
+
+    from tallyframe.sources.fs import attempt_name, create_exclusive
+
+    folder = folder.rstrip("/")
+    batches = _claimed_batches(spark, folder)
+    if batches is None:
+        return None
+    upto = batches.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    current = read_batches(spark, folder, "").where(F.col("batch_id") <= F.lit(upto))
+    path = f"{folder}/_snapshots/{attempt_name('upto-' + str(upto))}"
+    merge(current).drop("batch_id").write.mode("errorifexists").parquet(path)
+    create_exclusive(spark, f"{folder}/_snapshot_claims/{int(upto)}.json",
+                     json.dumps({"upto": int(upto), "path": path}))
+    return int(upto)

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import readings as rd
-from tallyframe.streaming.common import event_time, read_batches, start, write_batch
+from tallyframe.streaming.common import (
+    compact_batches,
+    event_time,
+    read_batches,
+    start,
+    write_batch,
+)
 
 BAND_SCHEMA = "band STRING, n BIGINT"
 QUARANTINE_SCHEMA = "reading_id BIGINT, value STRING, status STRING"
@@ -29,10 +35,18 @@ def start_band_count(stream: DataFrame, out_dir: str, quarantine_dir: str, check
     return start(stream.select("reading_id", "value"), handle, checkpoint, **trigger)
 
 
+def _band_sums(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("band").agg(F.sum("n").cast("bigint").alias("n"))
+
+
 def band_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current Hot and Cold line counts."""
-    parts = read_batches(spark, out_dir, BAND_SCHEMA)
-    return parts.groupBy("band").agg(F.sum("n").cast("bigint").alias("n"))
+    return _band_sums(read_batches(spark, out_dir, BAND_SCHEMA))
+
+
+def compact_band_counts(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold the per-batch band counts written so far into one snapshot."""
+    return compact_batches(spark, out_dir, _band_sums)
 
 
 def _distinct_readings(stream: DataFrame, redelivery_window: str) -> DataFrame:
@@ -65,13 +79,21 @@ def start_station_daily_bands(stream: DataFrame, out_dir: str, checkpoint: str,
     return start(distinct, handle, checkpoint, **trigger)
 
 
-def station_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current per (station, day) counts."""
-    parts = read_batches(spark, out_dir, DAILY_SCHEMA)
+def _daily_sums(parts: DataFrame) -> DataFrame:
     return parts.groupBy("station_id", "day").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("readings", "hot", "cold")])
 
 
+def station_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current per (station, day) counts."""
+    return _daily_sums(read_batches(spark, out_dir, DAILY_SCHEMA))
+
+
+def compact_station_daily(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold the per-batch station-day counts written so far into one snapshot."""
+    return compact_batches(spark, out_dir, _daily_sums)
+
+
 def start_reading_ingest(stream: DataFrame, table_dir: str, quarantine_dir: str, checkpoint: str,
                          redelivery_window: str = "1 hour", **trigger):
     """Land each distinct reading once: 'ok' rows in the table, the rest quarantined."""

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators import wordcount as wc
-from tallyframe.streaming.common import event_time, read_batches, start, write_batch
+from tallyframe.streaming.common import (
+    compact_batches,
+    event_time,
+    read_batches,
+    start,
+    write_batch,
+)
 
 COUNT_SCHEMA = "word STRING, n BIGINT"
 LINE_SCHEMA = "line_id BIGINT, file_name STRING, line_no BIGINT, value STRING, loaded_at TIMESTAMP_NTZ"
@@ -28,6 +34,12 @@ def word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return wc.merge_counts(read_batches(spark, out_dir, COUNT_SCHEMA).select("word", "n"))
 
 
+def compact_word_counts(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold the partial counts written so far into one snapshot of totals."""
+    return compact_batches(spark, out_dir,
+                           lambda rows: wc.merge_counts(rows.select("word", "n")))
+
+
 def start_line_ingest(stream: DataFrame, table_dir: str, checkpoint: str,
                       redelivery_window: str = "1 hour", **trigger):
     """Append each distinct ``line_id`` to the line table once.
@@ -50,6 +62,11 @@ def landed_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_batches(spark, table_dir, LINE_SCHEMA).drop("batch_id")
 
 
+def compact_lines(spark: SparkSession, table_dir: str) -> int | None:
+    """Rewrite the line table's batches written so far as one snapshot (fewer files)."""
+    return compact_batches(spark, table_dir, lambda rows: rows)
+
+
 # Reference SQL (DuckDB dialect) over a view text_lines: the final line table.
 TEXT_LINES_STREAM_INGEST_SQL = """
 SELECT DISTINCT line_id, file_name, line_no, value, loaded_at FROM text_lines"""

@@ -49,7 +49,19 @@ def test_word_count_stream_survives_restart(spark):
         arriving_table(spark, landing, spark.createDataFrame([], TEXT_SCHEMA).schema), out, ckpt))
     got = {r["word"]: r["n"] for r in text_streams.word_counts(spark, out).collect()}
     batch = spark.createDataFrame(first + second, TEXT_SCHEMA)
-    assert got == {r["word"]: r["n"] for r in wc.word_count(batch, "space").collect()}
+    want = {r["word"]: r["n"] for r in wc.word_count(batch, "space").collect()}
+    assert got == want
+    # Folding the batches into a snapshot keeps the totals, and later
+    # batches add on top of it.
+    assert text_streams.compact_word_counts(spark, out) is not None
+    assert {r["word"]: r["n"] for r in text_streams.word_counts(spark, out).collect()} == want
+    third = _text_rows(80, 10)
+    _land(spark, spark.createDataFrame(third, TEXT_SCHEMA), landing, "c")
+    run_until_idle(text_streams.start_word_count(
+        arriving_table(spark, landing, spark.createDataFrame([], TEXT_SCHEMA).schema), out, ckpt))
+    everything = spark.createDataFrame(first + second + third, TEXT_SCHEMA)
+    assert {r["word"]: r["n"] for r in text_streams.word_counts(spark, out).collect()} == {
+        r["word"]: r["n"] for r in wc.word_count(everything, "space").collect()}
 
 
 def test_line_ingest_stores_each_line_once(spark):
