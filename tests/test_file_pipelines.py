@@ -54,3 +54,18 @@ def test_matrix_product_from_files(spark):
     _write(src, "bad.txt", b"A,x,0,1\n")
     with pytest.raises(ValueError):
         matrix_jobs.multiply_files(spark, src, fresh_dir(spark, "mm-out"), "double")
+
+
+def test_command_line_jobs(spark):
+    from tallyframe.cli import main
+
+    src = fresh_dir(spark, "cli-in").removeprefix("file:")
+    _write(src, "t.txt", b"x y x\n")
+    out = fresh_dir(spark, "cli-out")
+    assert main(["wordcount", src, out], spark=spark) == 0
+    assert sorted(r["value"] for r in spark.read.text(out).collect()) == ["x\t2", "y\t1"]
+    lines = fresh_dir(spark, "cli-m").removeprefix("file:")
+    _write(lines, "m.txt", b"A,0,0,2\nB,0,0,3\n")
+    out = fresh_dir(spark, "cli-mm")
+    assert main(["matmul", lines, out, "--cell-type", "int", "--shape", "1", "1"], spark=spark) == 0
+    assert [r["value"] for r in spark.read.text(out).collect()] == ["0,0\t6"]
