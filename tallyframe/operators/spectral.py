@@ -5,10 +5,10 @@ Problems up to ``local_max_nnz`` entries are solved exactly, one problem per
 matrix is compacted to the rows and columns it uses and the largest
 eigenvalue of its smaller Gram matrix is taken (a dense symmetric
 eigensolver for moderate sizes, a sparse power iteration beyond that).
-Larger problems are solved by distributed power iteration on A-transpose-A:
-each step is two sparse matrix-vector products written as joins and sums,
-every problem still active advances together, and a problem stops once its
-Rayleigh quotient settles.
+Larger problems are solved by a distributed Lanczos iteration on
+A-transpose-A: each step is two sparse matrix-vector products written as
+joins and sums, every problem still active advances together, and a problem
+stops once its largest Ritz value settles.
 """
 
 from __future__ import annotations
@@ -78,52 +78,85 @@ def _cut(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def _distributed_sigma(spark: SparkSession, cells: DataFrame, tol: float, max_iter: int) -> DataFrame:
-    """Power iteration over many problems at once; one row per problem.
+def _top_ritz_value(alphas: list, betas: list) -> float:
+    """Largest eigenvalue of the Lanczos tridiagonal matrix."""
+    k = len(alphas)
+    t = np.diag(np.asarray(alphas, dtype=float))
+    if k > 1:
+        off = np.asarray(betas[: k - 1], dtype=float)
+        t += np.diag(off, 1) + np.diag(off, -1)
+    return float(np.linalg.eigvalsh(t)[-1])
+
 
-    The loop state (the current vectors and the still-active problems) is
-    written to the scratch folder every step, so plans stay small however
-    many steps run.  Only one estimate per active problem reaches the driver
-    per step.
+def _distributed_sigma(spark: SparkSession, cells: DataFrame, tol: float, max_iter: int) -> DataFrame:
+    """Lanczos iteration on A-transpose-A over many problems at once.
+
+    Each step applies A and then A-transpose as joins and sums, and one
+    aggregate per problem yields the step's two Lanczos coefficients; the
+    small tridiagonal eigenproblem is solved on the driver, one per active
+    problem.  The largest Ritz value converges far faster than a power
+    iteration when the top singular values are close, and it never exceeds
+    the true value.  The vectors are written to the scratch folder every
+    step, so plans stay small however many steps run.
     """
-    work = fresh_dir(spark, "power_iteration")
+    work = fresh_dir(spark, "lanczos")
     a = _cut(cells.select(KEY, F.col("row_idx").alias("i"), F.col("col_idx").alias("j"),
-                          F.col("value").alias("v")), f"{work}/a0")
-    # Start from a positive vector with per-index variation so it is not
+                          F.col("value").alias("a")), f"{work}/a0")
+    # A positive start vector with per-index variation, so it is not
     # orthogonal to the top singular vector.
     start = F.lit(1.0) + (F.abs(F.xxhash64(KEY, "j")) % 1000) / F.lit(1000.0)
-    x = a.select(KEY, "j").distinct().withColumn("x", start)
-    x = _cut(x.join(x.groupBy(KEY).agg(F.sqrt(F.sum(F.col("x") ** 2)).alias("_nx")), KEY).select(
-        KEY, "j", (F.col("x") / F.col("_nx")).alias("x")), f"{work}/x0")
+    v = a.select(KEY, "j").distinct().withColumn("v", start)
+    v = _cut(v.join(v.groupBy(KEY).agg(F.sqrt(F.sum(F.col("v") ** 2)).alias("_n")), KEY).select(
+        KEY, "j", (F.col("v") / F.col("_n")).alias("v"), F.lit(0.0).alias("vp")), f"{work}/v0")
+    alphas: dict = {}
+    betas: dict = {}
+    estimate: dict = {}
     done: dict = {}
-    prev: dict = {}
     for step_no in range(1, max_iter + 1):
-        y = a.join(x, [KEY, "j"]).groupBy(KEY, "i").agg(F.sum(F.col("v") * F.col("x")).alias("y"))
-        z = a.join(y, [KEY, "i"]).groupBy(KEY, "j").agg(F.sum(F.col("v") * F.col("y")).alias("z"))
-        z = _cut(z, f"{work}/z{step_no}")
-        rho = y.groupBy(KEY).agg(F.sum(F.col("y") ** 2).alias("rho"))
-        norms = z.groupBy(KEY).agg(F.sqrt(F.sum(F.col("z") ** 2)).alias("_nz"))
+        av = a.join(v.select(KEY, "j", "v"), [KEY, "j"]).groupBy(KEY, "i").agg(
+            F.sum(F.col("a") * F.col("v")).alias("y"))
+        u = a.join(av, [KEY, "i"]).groupBy(KEY, "j").agg(F.sum(F.col("a") * F.col("y")).alias("u"))
+        prev_beta = spark.createDataFrame(
+            [(k, (betas[k][-1] if betas.get(k) else 0.0)) for k in estimate or
+             [r[KEY] for r in v.select(KEY).distinct().collect()]],
+            f"{KEY} BIGINT, _bp DOUBLE")
+        w = (v.join(u, [KEY, "j"], "left").join(F.broadcast(prev_beta), KEY)
+             .select(KEY, "j", "v", (F.coalesce(F.col("u"), F.lit(0.0))
+                                     - F.col("_bp") * F.col("vp")).alias("w")))
+        w = _cut(w, f"{work}/w{step_no}")
+        sums = w.groupBy(KEY).agg(F.sum(F.col("w") * F.col("v")).alias("alpha"),
+                                  F.sum(F.col("w") * F.col("w")).alias("ww")).collect()
         active = []
-        for row in rho.join(norms, KEY, "left").collect():
-            key, r, nz = row[KEY], float(row["rho"]), row["_nz"]
-            if not nz or (key in prev and abs(r - prev[key]) <= tol * r):
-                done[key] = float(np.sqrt(max(r, 0.0)))
+        for row in sums:
+            key, alpha = row[KEY], float(row["alpha"])
+            beta = float(np.sqrt(max(float(row["ww"]) - alpha * alpha, 0.0)))
+            alphas.setdefault(key, []).append(alpha)
+            betas.setdefault(key, []).append(beta)
+            theta = _top_ritz_value(alphas[key], betas[key])
+            settled = key in estimate and abs(theta - estimate[key]) <= tol * max(abs(theta), 1e-300)
+            estimate[key] = theta
+            if settled or beta <= 1e-12 * max(abs(theta), 1e-300):
+                done[key] = float(np.sqrt(max(theta, 0.0)))
             else:
-                active.append((key, float(nz)))
-            prev[key] = r
+                active.append((key, alpha, beta))
+        for key in list(estimate):
+            if key not in done and key not in {k for k, _, _ in active}:
+                done[key] = float(np.sqrt(max(estimate[key], 0.0)))
         if not active:
             break
-        scale = spark.createDataFrame(active, f"{KEY} BIGINT, _nz DOUBLE")
-        x = _cut(z.join(F.broadcast(scale), KEY).select(
-            KEY, "j", (F.col("z") / F.col("_nz")).alias("x")), f"{work}/x{step_no}")
-        a = a.join(F.broadcast(scale.select(KEY)), KEY, "left_semi")
-    for key, r in prev.items():
-        done.setdefault(key, float(np.sqrt(max(r, 0.0))))
+        coeffs = spark.createDataFrame(active, f"{KEY} BIGINT, _alpha DOUBLE, _beta DOUBLE")
+        v = _cut(w.join(F.broadcast(coeffs), KEY).select(
+            KEY, "j", ((F.col("w") - F.col("_alpha") * F.col("v")) / F.col("_beta")).alias("v"),
+            F.col("v").alias("vp")), f"{work}/v{step_no}")
+        a = a.join(F.broadcast(coeffs.select(KEY)), KEY, "left_semi")
+        estimate = {k: estimate[k] for k, _, _ in active}
+    for key, theta in estimate.items():
+        done.setdefault(key, float(np.sqrt(max(theta, 0.0))))
     return spark.createDataFrame(sorted(done.items()), f"{KEY} BIGINT, sigma DOUBLE")
 
 
 def largest_singular_values(spark: SparkSession, cells: DataFrame, local_max_nnz: int = 2_000_000,
-                            tol: float = 1e-13, max_iter: int = 2000) -> DataFrame:
+                            tol: float = 1e-12, max_iter: int = 300) -> DataFrame:
     """``(pair_id, sigma)`` for every problem in ``cells (pair_id, row_idx, col_idx, value)``."""
     sizes = cells.groupBy(KEY).agg(F.count(F.lit(1)).alias("_nnz"))
     small_keys = sizes.where(F.col("_nnz") <= local_max_nnz).select(KEY)

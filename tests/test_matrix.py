@@ -134,7 +134,7 @@ def test_singular_values_match_numpy(spark, sf001):
         assert abs(got[p] - want) <= 1e-9 * max(1.0, want)
 
 
-def test_distributed_power_iteration(spark):
+def test_distributed_lanczos(spark):
     rng = np.random.default_rng(3)
     rows, want = [], {}
     for p in range(2):
@@ -142,11 +142,17 @@ def test_distributed_power_iteration(spark):
         m[0, 0] += 8.0
         want[p] = np.linalg.norm(m, 2)
         rows += [(p, i, j, float(m[i, j])) for i in range(5) for j in range(4)]
+    # Close top singular values, where a plain power iteration crawls.
+    q1, _ = np.linalg.qr(rng.standard_normal((12, 12)))
+    q2, _ = np.linalg.qr(rng.standard_normal((10, 10)))
+    close = q1[:, :10] @ np.diag([10.0, 9.999, 9.99, 5, 4, 3, 2, 1, 0.5, 0.1]) @ q2.T
+    want[2] = np.linalg.norm(close, 2)
+    rows += [(2, i, j, float(close[i, j])) for i in range(12) for j in range(10)]
     cells = spark.createDataFrame(rows, "pair_id long, row_idx long, col_idx long, value double")
     got = {r["pair_id"]: r["sigma"]
-           for r in largest_singular_values(spark, cells, local_max_nnz=0, max_iter=200).collect()}
+           for r in largest_singular_values(spark, cells, local_max_nnz=0).collect()}
     for p, w in want.items():
-        assert abs(got[p] - w) <= 1e-6 * w
+        assert abs(got[p] - w) <= 1e-9 * w
 
 
 def test_product_check_passes_and_catches_errors(spark, sf001):
