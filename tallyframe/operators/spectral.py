@@ -4,7 +4,7 @@ Problems up to ``local_max_nnz`` entries are solved exactly, one problem per
 ``applyInPandas`` group: the size check bounds what any group holds.  The
 matrix is compacted to the rows and columns it uses and the largest
 eigenvalue of its smaller Gram matrix is taken (a dense symmetric
-eigensolver for moderate sizes, a sparse power iteration beyond that).
+eigensolver for moderate sizes, a sparse Lanczos iteration beyond that).
 Larger problems are solved by a distributed Lanczos iteration on
 A-transpose-A: each step is two sparse matrix-vector products written as
 joins and sums, every problem still active advances together, and a problem
@@ -25,7 +25,17 @@ from tallyframe.session import fresh_dir, ship_by_value
 ship_by_value(sys.modules[__name__])
 
 KEY = "pair_id"
-DENSE_MAX_DIM = 3000
+DENSE_MAX_DIM = 300
+
+
+def _top_ritz_value(alphas: list, betas: list) -> float:
+    """Largest eigenvalue of the Lanczos tridiagonal matrix."""
+    k = len(alphas)
+    t = np.diag(np.asarray(alphas, dtype=float))
+    if k > 1:
+        off = np.asarray(betas[: k - 1], dtype=float)
+        t += np.diag(off, 1) + np.diag(off, -1)
+    return float(np.linalg.eigvalsh(t)[-1])
 
 
 def _sigma_dense(rows, cols, vals, n_rows, n_cols) -> float:
@@ -36,23 +46,29 @@ def _sigma_dense(rows, cols, vals, n_rows, n_cols) -> float:
     return float(np.sqrt(max(top, 0.0)))
 
 
-def _sigma_power(rows, cols, vals, n_rows, n_cols, tol=1e-15, max_iter=200_000) -> float:
+def _sigma_lanczos(rows, cols, vals, n_rows, n_cols, tol=1e-14, max_iter=3000) -> float:
+    """Largest singular value by Lanczos on A-transpose-A with sparse products."""
     rng = np.random.default_rng(12345)
-    x = rng.random(n_cols) + 0.5
-    x /= np.linalg.norm(x)
-    prev = -1.0
+    v = rng.random(n_cols) + 0.5
+    v /= np.linalg.norm(v)
+    v_prev = np.zeros(n_cols)
+    alphas, betas = [], []
+    beta, theta_prev = 0.0, None
     for _ in range(max_iter):
-        y = np.bincount(rows, weights=vals * x[cols], minlength=n_rows)
-        rho = float(y @ y)
-        z = np.bincount(cols, weights=vals * y[rows], minlength=n_cols)
-        norm = np.linalg.norm(z)
-        if norm == 0.0:
-            return 0.0
-        x = z / norm
-        if abs(rho - prev) <= tol * rho:
+        y = np.bincount(rows, weights=vals * v[cols], minlength=n_rows)
+        w = np.bincount(cols, weights=vals * y[rows], minlength=n_cols) - beta * v_prev
+        alpha = float(w @ v)
+        w -= alpha * v
+        beta = float(np.linalg.norm(w))
+        alphas.append(alpha)
+        betas.append(beta)
+        theta = _top_ritz_value(alphas, betas)
+        if beta <= 1e-12 * max(abs(theta), 1e-300) or (
+                theta_prev is not None and abs(theta - theta_prev) <= tol * abs(theta)):
             break
-        prev = rho
-    return float(np.sqrt(rho))
+        theta_prev = theta
+        v_prev, v = v, w / beta
+    return float(np.sqrt(max(theta, 0.0)))
 
 
 def problem_sigma(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -68,7 +84,7 @@ def problem_sigma(pdf: pd.DataFrame) -> pd.DataFrame:
     if min(n_rows, n_cols) <= DENSE_MAX_DIM and n_rows * n_cols <= 40_000_000:
         sigma = _sigma_dense(rows, cols, vals, n_rows, n_cols)
     else:
-        sigma = _sigma_power(rows, cols, vals, n_rows, n_cols)
+        sigma = _sigma_lanczos(rows, cols, vals, n_rows, n_cols)
     return pd.DataFrame({KEY: [key], "sigma": [sigma]})
 
 
@@ -78,16 +94,6 @@ def _cut(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def _top_ritz_value(alphas: list, betas: list) -> float:
-    """Largest eigenvalue of the Lanczos tridiagonal matrix."""
-    k = len(alphas)
-    t = np.diag(np.asarray(alphas, dtype=float))
-    if k > 1:
-        off = np.asarray(betas[: k - 1], dtype=float)
-        t += np.diag(off, 1) + np.diag(off, -1)
-    return float(np.linalg.eigvalsh(t)[-1])
-
-
 def _distributed_sigma(spark: SparkSession, cells: DataFrame, tol: float, max_iter: int) -> DataFrame:
     """Lanczos iteration on A-transpose-A over many problems at once.
 
