@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tallyframe.session import checkpointed
 
 _PART, _MONO = "_part", "_mono"
 
@@ -27,7 +28,7 @@ def sorted_snapshot(df: DataFrame, order_by: list, group_by: list | None = None)
     return (df.sort(*(group_by + list(order_by)))
             .withColumn(_PART, F.spark_partition_id())
             .withColumn(_MONO, F.monotonically_increasing_id())
-            .checkpoint(eager=True))
+            .transform(checkpointed))
 
 
 def number_snapshot(snapshot: DataFrame, group_by: list | None = None,

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.session import fresh_dir, ship_by_value
+from tallyframe.session import checkpointed, fresh_dir, ship_by_value
 
 ship_by_value(sys.modules[__name__])
 
@@ -166,7 +166,7 @@ def largest_singular_values(spark: SparkSession, cells: DataFrame, local_max_nnz
     """``(pair_id, sigma)`` for every problem in ``cells (pair_id, row_idx, col_idx, value)``."""
     sizes = cells.groupBy(KEY).agg(F.count(F.lit(1)).alias("_nnz"))
     small_keys = sizes.where(F.col("_nnz") <= local_max_nnz).select(KEY)
-    big_keys = sizes.where(F.col("_nnz") > local_max_nnz).select(KEY).checkpoint(eager=True)
+    big_keys = sizes.where(F.col("_nnz") > local_max_nnz).select(KEY).transform(checkpointed)
     small = cells.join(small_keys, KEY, "left_semi").groupBy(KEY).applyInPandas(
         problem_sigma, f"{KEY} BIGINT, sigma DOUBLE")
     if big_keys.limit(1).count() == 0:

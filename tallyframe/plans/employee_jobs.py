@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import employees as emp
 from tallyframe.operators.ordering import with_positions
-from tallyframe.session import fresh_dir
+from tallyframe.session import checkpointed, fresh_dir
 from tallyframe.sources import catalog
 from tallyframe.sources.fs import attempt_name, first_committed_attempt
 from tallyframe.sources.tables import read_table
@@ -167,7 +167,7 @@ def export_table(spark: SparkSession, path: str, url: str, table: str, work_dir:
     target = spark.read.jdbc(url, table, properties=dict(properties or {}))
     # Number the lines once; every check below refers to the same numbering.
     lines = spark.read.text(path).withColumn(
-        "line_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+        "line_id", F.monotonically_increasing_id()).transform(checkpointed)
     rows, quarantine = emp.loadable_rows(emp.parse_employee_lines(lines), target)
     quarantine.write.mode("errorifexists").parquet(work_dir.rstrip("/") + "/quarantine")
     jdbc.append_rows(rows.select("emp_id", "emp_department", "salary"), url, table, partitions,

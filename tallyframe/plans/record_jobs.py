@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import records as rec
 from tallyframe.operators.classify import patient_features, train_and_predict
-from tallyframe.session import fresh_dir
+from tallyframe.session import checkpointed, fresh_dir
 from tallyframe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -60,10 +60,10 @@ def patient_status_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     logged.
     """
     patients = read_table(spark, data_dir, "patients")
-    features = patient_features(patients).checkpoint(eager=True)
+    features = patient_features(patients).transform(checkpointed)
     held_out = F.pmod(F.col("patient_id"), F.lit(5)) == 0
     predictions, accuracy = train_and_predict(features, held_out)
-    predictions = predictions.checkpoint(eager=True)
+    predictions = predictions.transform(checkpointed)
     report = accuracy.collect()[0]
     accuracy.write.mode("errorifexists").parquet(fresh_dir(spark, "patient_status_accuracy"))
     log.info("patient status held-out accuracy %s of %s", report["accuracy"], report["held_out"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -32,6 +32,17 @@ def scratch_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder and read back.
+
+    Cuts the lineage (a retried task re-reads the saved rows instead of
+    recomputing them) and pins the partitioning for later reads.  Use with
+    ``df.transform(checkpointed)``.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ship_by_value(module) -> None:
     """Serialize ``module``'s functions into each task instead of importing it there.
 
