@@ -43,10 +43,14 @@ def number_snapshot(snapshot: DataFrame, group_by: list | None = None,
         Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, *group_by, "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    numbered = snapshot.join(offsets, [_PART, *group_by], "inner")
+    # Join null-safely so rows whose group value is NULL keep their position.
+    right = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in [_PART, *group_by]],
+                           "_first", "_offset")
+    cond = [snapshot[c].eqNullSafe(right[f"_o_{c}"]) for c in [_PART, *group_by]]
+    numbered = snapshot.join(right, cond, "inner")
     position = F.col("_offset") + (F.col(_MONO) - F.col("_first")) + 1
     return numbered.withColumn(name, position.cast("bigint")).drop(
-        _PART, _MONO, "_offset", "_first")
+        _PART, _MONO, "_offset", "_first", *[f"_o_{c}" for c in [_PART, *group_by]])
 
 
 def with_positions(df: DataFrame, order_by: list, group_by: list | None = None,

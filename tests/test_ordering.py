@@ -23,3 +23,10 @@ def test_positions_without_groups(spark):
     rows = with_positions(df, ["k"]).orderBy("position").collect()
     assert [r["position"] for r in rows] == list(range(1, 1001))
     assert [r["k"] for r in rows] == sorted(r["k"] for r in rows)
+
+
+def test_positions_with_null_groups(spark):
+    df = spark.createDataFrame([(None, 3), (None, 1), ("a", 2), ("a", 1), (None, 2)],
+                               "g string, k int").repartition(3)
+    got = {(r["g"], r["k"], r["position"]) for r in with_positions(df, ["k"], ["g"]).collect()}
+    assert got == {(None, 1, 1), (None, 2, 2), (None, 3, 3), ("a", 1, 1), ("a", 2, 2)}
