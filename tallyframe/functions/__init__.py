@@ -6,6 +6,7 @@ from tallyframe.functions.numbers import (
     parse_float32,
     parse_int_text,
 )
+from tallyframe.functions.once import computed_once
 from tallyframe.functions.text import (
     line_array,
     raw_space_tokens,
@@ -15,6 +16,7 @@ from tallyframe.functions.text import (
 )
 
 __all__ = [
+    "computed_once",
     "is_decimal_text",
     "is_float_text",
     "parse_float32",
