@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import readings as rd
-from tallyframe.session import fresh_dir
+from tallyframe.session import checkpointed, fresh_dir
 from tallyframe.sources.tables import read_table
-from tallyframe.sources.textio import read_key_value_text, write_key_value_text
+from tallyframe.sources.textio import write_key_value_text
 
 
 def _readings(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -42,8 +42,9 @@ def temperature_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     (parsed.where(F.col("status") == rd.BAD_NUMBER)
      .select("reading_id", "value", "status")
      .write.mode("errorifexists").parquet(out + "/quarantine"))
-    write_key_value_text(rd.band_counts(parsed), "band", "n", out + "/bands")
-    return read_key_value_text(spark, out + "/bands", key="band", value="n")
+    counts = rd.band_counts(parsed).transform(checkpointed)
+    write_key_value_text(counts, "band", "n", out + "/bands")
+    return counts
 
 
 def reading_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +115,9 @@ def band_counts_in_files(spark: SparkSession, input_path: str, output_path: str,
             raise ValueError(f"temperature field is not a number: {first_bad[0]['value']!r}")
     else:
         bad.write.mode("errorifexists").text(quarantine_path)
-    write_key_value_text(rd.band_counts(parsed), "band", "n", output_path)
-    return read_key_value_text(spark, output_path, key="band", value="n")
+    counts = rd.band_counts(parsed).transform(checkpointed)
+    write_key_value_text(counts, "band", "n", output_path)
+    return counts
 
 
 # Reference SQL (DuckDB dialect) over a view named reading_lines.

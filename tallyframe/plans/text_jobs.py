@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import wordcount as wc
 from tallyframe.operators.ordering import number_snapshot, sorted_snapshot
-from tallyframe.session import fresh_dir
+from tallyframe.session import checkpointed, fresh_dir
 from tallyframe.sources.tables import read_table
-from tallyframe.sources.textio import read_key_value_text, write_key_value_text
+from tallyframe.sources.textio import write_key_value_text
 
 
 def _text(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -29,14 +29,15 @@ def _distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counts_to_text(counts: DataFrame, spark: SparkSession, label: str) -> DataFrame:
-    """Write ``word<TAB>n`` lines to a new folder and read them back.
+    """Write ``word<TAB>n`` lines to a new folder; return the counts written.
 
-    Returning the read-back rows proves the sink round trip and lets the
-    caller's action reuse the written result instead of recounting.
+    The counts are saved once (checkpoint) and both the text sink and the
+    caller read that saved copy, so the words are not counted twice and the
+    returned rows are exactly the rows written.
     """
-    out = fresh_dir(spark, label)
-    write_key_value_text(counts, "word", "n", out)
-    return read_key_value_text(spark, out)
+    saved = counts.transform(checkpointed)
+    write_key_value_text(saved, "word", "n", fresh_dir(spark, label))
+    return saved
 
 
 def word_count_space(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,10 +212,10 @@ def count_words_in_files(spark: SparkSession, input_path: str, output_path: str,
 
     ``input_path`` is a file, folder or glob of text files; ``mode`` is
     ``space``, ``whitespace`` or ``space_raw``.  An existing output folder is
-    refused.  Returns the counts read back from the written files.
+    refused.  Returns the counts that were written.
     """
     from tallyframe.sources.tables import read_text_lines
 
-    counts = wc.word_count(read_text_lines(spark, input_path), mode)
+    counts = wc.word_count(read_text_lines(spark, input_path), mode).transform(checkpointed)
     write_key_value_text(counts, "word", "n", output_path)
-    return read_key_value_text(spark, output_path)
+    return counts
