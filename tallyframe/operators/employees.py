@@ -9,50 +9,38 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallyframe.functions.numbers import MINUS_INT_PATTERN, parse_int_text
-from tallyframe.functions.once import computed_once
+from tallyframe.sources import delimited
+from tallyframe.sources.delimited import BAD_FIELD_COUNT, BAD_NUMBER, MISSING, OK
+
+__all__ = [
+    "BAD_FIELD_COUNT", "BAD_NUMBER", "MISSING", "OK", "EMPLOYEE_SCHEMA", "MAX_DEPARTMENT_CHARS",
+    "parse_employee_lines", "violations", "loadable_rows", "delimited_line", "has_delimiter",
+    "batch_is_loadable",
+]
 
 MAX_DEPARTMENT_CHARS = 50
-OK, MISSING, BAD_FIELD_COUNT, BAD_NUMBER = "ok", "missing", "bad_field_count", "bad_number"
 NULL_KEY, REPEATED_KEY, KEY_IN_TARGET, DEPARTMENT_TOO_LONG = (
     "null_key", "repeated_key", "key_in_target", "department_too_long")
-# Characters that cannot appear inside an unquoted delimited field.
-DELIMITER_CHARS = (",", "\r", "\n")
 
 
-def _numeric_field(text: Column, width: str) -> tuple[Column, Column]:
-    """(value, ok) for a numeric field: 'null' and '' are NULL, else strict digits."""
-    is_null = (text == "null") | (text == "")
-    value = parse_int_text(text, width, MINUS_INT_PATTERN)
-    return F.when(~is_null, value), is_null | value.isNotNull()
+EMPLOYEE_SCHEMA = T.StructType([
+    T.StructField("emp_id", T.LongType()),
+    T.StructField("emp_department", T.StringType()),
+    T.StructField("salary", T.IntegerType()),
+])
 
 
 def parse_employee_lines(df: DataFrame, value: str = "value") -> DataFrame:
     """``df`` plus ``emp_id, emp_department, salary, status`` parsed from ``value``.
 
-    One trailing CR is removed.  ``status`` is 'missing' for NULL,
-    'bad_field_count' unless there are exactly three comma fields,
+    The delimited format is typed by the employee table's schema (see
+    :func:`tallyframe.sources.delimited.parse_delimited`): 'missing' for
+    NULL, 'bad_field_count' unless there are exactly three comma fields,
     'bad_number' when an id or salary is not an integer in range, else 'ok'.
-    Parsed values are NULL unless the status is 'ok'.
     """
-    text = F.regexp_replace(F.col(value), r"\r\z", "")
-    fields = F.split(text, ",", -1)
-    emp_id, id_ok = _numeric_field(F.get(fields, 0), "bigint")
-    salary, salary_ok = _numeric_field(F.get(fields, 2), "int")
-    dept_text = F.get(fields, 1)
-    status = (F.when(F.col(value).isNull(), MISSING)
-              .when(F.size(fields) != 3, BAD_FIELD_COUNT)
-              .when(~(id_ok & salary_ok), BAD_NUMBER)
-              .otherwise(OK))
-    parsed = df.withColumn("status", status)
-    ok = F.col("status") == OK
-    out = parsed.withColumns({
-        "emp_id": F.when(ok, emp_id).cast("bigint"),
-        "emp_department": F.when(ok & (dept_text != "null"), dept_text),
-        "salary": F.when(ok, salary).cast("int"),
-    })
-    return computed_once(out, ["status", "emp_id", "emp_department", "salary"])
+    return delimited.parse_delimited(df, EMPLOYEE_SCHEMA, value)
 
 
 def violations(rows: DataFrame, target: DataFrame, line: str = "line_id") -> DataFrame:
@@ -95,13 +83,12 @@ def loadable_rows(parsed: DataFrame, target: DataFrame, line: str = "line_id"):
 
 def delimited_line(emp_id: Column, department: Column, salary: Column) -> Column:
     """``id,department,salary`` with NULL written as ``null``."""
-    parts = [F.coalesce(c.cast("string"), F.lit("null")) for c in (emp_id, department, salary)]
-    return F.concat_ws(",", *parts)
+    return delimited.delimited_line(emp_id, department, salary)
 
 
 def has_delimiter(text: Column) -> Column:
     """True when text holds a comma, CR or LF (NULL counts as false)."""
-    return F.coalesce(text.rlike("[,\r\n]"), F.lit(False))
+    return delimited.has_delimiter(text)
 
 
 def batch_is_loadable(batch: DataFrame, table: DataFrame) -> bool:

@@ -124,3 +124,18 @@ def test_create_and_append_refuses_a_bad_batch(spark):
 def test_exact_median(spark):
     df = spark.createDataFrame([(v,) for v in [5, 1, 9, 3, None]], "v long")
     assert employee_jobs.exact_median(df, "v") == 4.0
+
+
+def test_generic_delimited_parse_by_schema(spark):
+    from pyspark.sql import types as T
+
+    from tallyframe.sources.delimited import parse_delimited
+
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType()),
+                           T.StructField("c", T.LongType())])
+    df = spark.createDataFrame([(1, "1,x,2"), (2, ",,"), (3, "9999999999,x,1"), (4, "1,null,-3\r")],
+                               "line_id long, value string")
+    got = {r["line_id"]: (r["status"], r["a"], r["b"], r["c"])
+           for r in parse_delimited(df, schema).collect()}
+    assert got == {1: ("ok", 1, "x", 2), 2: ("ok", None, "", None), 3: ("bad_number", None, None, None),
+                   4: ("ok", 1, None, -3)}
