@@ -127,11 +127,15 @@ def export_into_table(spark: SparkSession, lines: DataFrame, table: str, work_di
     plan_path = first_committed_attempt(spark, work_dir, "plan")
     if plan_path is None:
         attempt = f"{work_dir.rstrip('/')}/{attempt_name()}"
-        parsed = emp.parse_employee_lines(lines)
-        rows, quarantine = emp.loadable_rows(parsed, target)
-        quarantine.write.mode("errorifexists").parquet(attempt + "/quarantine")
-        plan_path = attempt + "/plan"
-        rows.write.mode("errorifexists").parquet(plan_path)
+        # Cached for its two uses: the quarantine and the plan.
+        parsed = emp.parse_employee_lines(lines).persist()
+        try:
+            rows, quarantine = emp.loadable_rows(parsed, target)
+            quarantine.write.mode("errorifexists").parquet(attempt + "/quarantine")
+            plan_path = attempt + "/plan"
+            rows.write.mode("errorifexists").parquet(plan_path)
+        finally:
+            parsed.unpersist()
     plan = spark.read.parquet(plan_path)
     pending = plan.join(spark.table(table).select("emp_id"), "emp_id", "left_anti")
     catalog.append_rows(pending.select("emp_id", "emp_department", "salary"), table)

@@ -37,12 +37,16 @@ def temperature_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines whose temperature field is not a number are written to a
     quarantine folder beside the result instead of failing the job.
     """
-    parsed = rd.parse_readings(_readings(spark, data_dir, "reading_id", "value"))
+    # Cached for its two uses: the quarantine and the counts.
+    parsed = rd.parse_readings(_readings(spark, data_dir, "reading_id", "value")).persist()
     out = fresh_dir(spark, "temperature_bands")
-    (parsed.where(F.col("status") == rd.BAD_NUMBER)
-     .select("reading_id", "value", "status")
-     .write.mode("errorifexists").parquet(out + "/quarantine"))
-    counts = rd.band_counts(parsed).transform(checkpointed)
+    try:
+        (parsed.where(F.col("status") == rd.BAD_NUMBER)
+         .select("reading_id", "value", "status")
+         .write.mode("errorifexists").parquet(out + "/quarantine"))
+        counts = rd.band_counts(parsed).transform(checkpointed)
+    finally:
+        parsed.unpersist()
     write_key_value_text(counts, "band", "n", out + "/bands")
     return counts
 
