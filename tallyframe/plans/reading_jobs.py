@@ -124,6 +124,18 @@ def band_counts_in_files(spark: SparkSession, input_path: str, output_path: str,
     return counts
 
 
+def reading_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and parse status, how many distinct readings arrived.
+
+    A feed-quality report: how many readings per station parse, are short,
+    carry a non-numeric temperature or have no text, so a station sending
+    bad lines stands out before its readings are quarantined.
+    """
+    rows = _once(_readings(spark, data_dir, "reading_id", "station_id", "value"))
+    parsed = rd.parse_readings(rows)
+    return parsed.groupBy("station_id", "status").agg(F.count(F.lit(1)).alias("readings"))
+
+
 # Reference SQL (DuckDB dialect) over a view named reading_lines.
 
 _PARSE_SQL = r"""
@@ -186,3 +198,16 @@ SELECT station_id, count(*)::BIGINT AS readings,
        count(*) FILTER (WHERE lag < 0)::BIGINT AS early,
        floor(max(lag) / 1000000)::BIGINT AS max_lag_seconds
 FROM l GROUP BY station_id"""
+
+READING_STATUS_COUNTS_SQL = r"""
+WITH d AS (SELECT DISTINCT reading_id, station_id, value FROM reading_lines),
+p AS (SELECT *, CASE WHEN value IS NULL THEN NULL ELSE
+                 string_split_regex(regexp_replace(value, '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]+')
+                 END AS f FROM d)
+SELECT station_id,
+       CASE WHEN value IS NULL THEN 'missing' WHEN len(f) < 2 THEN 'short'
+            WHEN regexp_matches(f[2], '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+                 OR f[2] IN ('NaN', 'Infinity', '-Infinity') THEN 'ok'
+            ELSE 'bad_number' END AS status,
+       count(*)::BIGINT AS readings
+FROM p GROUP BY ALL"""
