@@ -164,3 +164,23 @@ def test_product_check_passes_and_catches_errors(spark, sf001):
     wrong = spark.createDataFrame([(1, 0, 0, 11.0)], "pair_id long, row_idx long, col_idx long, value double")
     assert mx.verify_products(a, b, right).first()["ok"]
     assert not mx.verify_products(a, b, wrong).first()["ok"]
+
+
+def test_local_solver_paths_match_numpy():
+    import pandas as pd
+
+    from tallyframe.operators.spectral import problem_sigma
+
+    rng = np.random.default_rng(21)
+    # Above the dense size bound, so the sparse Lanczos path runs.
+    q1, _ = np.linalg.qr(rng.standard_normal((420, 420)))
+    q2, _ = np.linalg.qr(rng.standard_normal((350, 350)))
+    s = np.linspace(20.0, 1.0, 350)
+    s[1] = 19.9995
+    m = q1[:, :350] @ np.diag(s) @ q2.T
+    i, j = np.nonzero(m)
+    pdf = pd.DataFrame({"pair_id": 9, "row_idx": i + 5, "col_idx": j * 2, "value": m[i, j]})
+    got = problem_sigma(pdf)["sigma"].iloc[0]
+    assert abs(got - np.linalg.norm(m, 2)) <= 1e-9 * np.linalg.norm(m, 2)
+    zeros = pd.DataFrame({"pair_id": [1, 1], "row_idx": [0, 3], "col_idx": [0, 1], "value": [0.0, 0.0]})
+    assert problem_sigma(zeros)["sigma"].iloc[0] == 0.0
