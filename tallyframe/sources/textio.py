@@ -19,18 +19,23 @@ def key_value_line(key: Column, value: Column) -> Column:
 
 
 def write_key_value_text(df: DataFrame, key: str, value: str, path: str,
-                         sort: bool = True) -> None:
+                         sort: bool = True, single_file: bool = False) -> None:
     """Write ``key<TAB>value`` lines into a new folder ``path``.
 
     With ``sort`` the lines are ordered by the key's UTF-8 bytes across the
     part files (Spark compares strings by their bytes); the sort is a
-    distributed range sort, not a single task.
+    distributed range sort, not a single task.  ``single_file`` writes one
+    file by reading the sorted partitions in order through one writer task,
+    for consumers that expect a single result file.
     """
     lines = df.select(F.col(key).cast("string").alias("_k"),
                       key_value_line(F.col(key), F.col(value)).alias("value"))
     if sort:
         lines = lines.sort("_k")
-    lines.select("value").write.mode("errorifexists").text(path)
+    out = lines.select("value")
+    if single_file:
+        out = out.coalesce(1)
+    out.write.mode("errorifexists").text(path)
 
 
 def read_key_value_text(spark: SparkSession, path: str, key: str = "word",

@@ -184,3 +184,11 @@ def test_local_solver_paths_match_numpy():
     assert abs(got - np.linalg.norm(m, 2)) <= 1e-9 * np.linalg.norm(m, 2)
     zeros = pd.DataFrame({"pair_id": [1, 1], "row_idx": [0, 3], "col_idx": [0, 1], "value": [0.0, 0.0]})
     assert problem_sigma(zeros)["sigma"].iloc[0] == 0.0
+
+
+def test_matmul_with_a_shape(spark):
+    a = spark.createDataFrame([(1, 0, 0, 2.0)], "pair_id long, i long, j long, av double")
+    b = spark.createDataFrame([(1, 1, 0, 3.0)], "pair_id long, j long, k long, bv double")
+    got = {(r["row_idx"], r["col_idx"]): r["value"] for r in mx.matmul(a, b, shape=(2, 2)).collect()}
+    assert got == {(0, 0): 0.0, (0, 1): 0.0, (1, 0): 0.0}
+    assert mx.matmul(a, b).count() == 0

@@ -121,3 +121,17 @@ def test_empty_and_null_only_input(spark):
     df = spark.createDataFrame([(None,), ("",)], "value string")
     assert wc.word_count(df, "space").count() == 0
     assert {r["word"]: r["n"] for r in wc.word_count(df, "whitespace").collect()} == {"": 1}
+
+
+def test_single_sorted_file(spark, six):
+    import glob
+
+    out = fresh_dir(spark, "single-file")
+    write_key_value_text(wc.word_count(six, "whitespace").repartition(4), "word", "n", out,
+                         single_file=True)
+    files = glob.glob(out.removeprefix("file:") + "/part-*")
+    assert len(files) == 1
+    with open(files[0], encoding="utf-8") as fh:
+        keys = [line.rsplit("\t", 1)[0] for line in fh.read().split("\n") if line]
+    assert keys == sorted(keys, key=lambda k: k.encode("utf-8"))
+    assert keys[0] == ""
