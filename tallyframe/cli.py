@@ -7,6 +7,7 @@ tallyframe`` locally:
     python -m tallyframe wordcount INPUT OUTPUT [--mode space|whitespace|space_raw]
     python -m tallyframe bands INPUT OUTPUT [--cold 10] [--hot 30] [--quarantine PATH]
     python -m tallyframe matmul INPUT OUTPUT [--cell-type double|int] [--shape ROWS COLS]
+                                             [--other drop|b] [--on-error fail|skip]
     python -m tallyframe copy REQUESTS --direction ingest|export --work WORK_DIR
     python -m tallyframe import-table URL TABLE OUTPUT [--split-by COL] [--partitions N]
     python -m tallyframe export-table INPUT URL TABLE --work WORK_DIR [--partitions N]
@@ -47,6 +48,8 @@ def _parser() -> argparse.ArgumentParser:
     mm.add_argument("output")
     mm.add_argument("--cell-type", default="double", choices=["double", "int"])
     mm.add_argument("--shape", type=int, nargs=2, metavar=("ROWS", "COLS"))
+    mm.add_argument("--other", choices=["drop", "b"])
+    mm.add_argument("--on-error", default="fail", choices=["fail", "skip"])
 
     cp = sub.add_parser("copy", help="copy files between local disks and a store")
     cp.add_argument("requests")
@@ -92,7 +95,7 @@ def main(argv: list | None = None, spark: SparkSession | None = None) -> int:
         from tallyframe.plans.matrix_jobs import multiply_files
 
         multiply_files(spark, args.input, args.output, args.cell_type,
-                       tuple(args.shape) if args.shape else None)
+                       tuple(args.shape) if args.shape else None, args.other, args.on_error)
     elif args.command == "copy":
         from tallyframe.sources.filecopy import copy_files
 

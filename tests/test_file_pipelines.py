@@ -51,9 +51,13 @@ def test_matrix_product_from_files(spark):
                                                           "1,1\t50.0"]
     ints = matrix_jobs.multiply_files(spark, src, fresh_dir(spark, "mm-out"), "int")
     assert sorted(r["value"] for r in ints.collect()) == ["0,0\t19", "0,1\t22", "1,0\t43", "1,1\t50"]
-    _write(src, "bad.txt", b"A,x,0,1\n")
+    _write(src, "bad.txt", b"A,x,0,1\nC,0,0,1\n")
     with pytest.raises(ValueError):
         matrix_jobs.multiply_files(spark, src, fresh_dir(spark, "mm-out"), "double")
+    skipped = matrix_jobs.multiply_files(spark, src, fresh_dir(spark, "mm-out"), "int",
+                                         on_error="skip", other="drop")
+    assert sorted(r["value"] for r in skipped.collect()) == ["0,0\t19", "0,1\t22", "1,0\t43",
+                                                             "1,1\t50"]
 
 
 def test_command_line_jobs(spark):
