@@ -46,7 +46,8 @@ def parse_readings(df: DataFrame, value: str = "value", allow_specials: bool = T
     # Catalyst keeps projections apart when merging them would repeat it.
     fields = df.withColumn("_fields", whitespace_fields(F.col(value)))
     fields = fields.withColumns({"_n": F.size("_fields"), "_second": F.get("_fields", 1)})
-    numeric = is_float_text(F.col("_second")) if allow_specials else is_decimal_text(F.col("_second"))
+    second = F.col("_second")
+    numeric = is_float_text(second) if allow_specials else is_decimal_text(second)
     status = (F.when(F.col(value).isNull(), MISSING)
               .when(F.col("_n") < 2, SHORT)
               .when(~numeric, BAD_NUMBER)
@@ -127,6 +128,6 @@ def approx_quantiles(valid: DataFrame, key: str = "station_id", temperature: str
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     sketched = valid.groupBy(key).agg(
         F.percentile_approx(t, list(quantiles), accuracy).alias("_values"))
-    zipped = sketched.select(key, F.explode(F.arrays_zip(qs.alias("q"), F.col("_values").alias("v")))
-                             .alias("_z"))
+    pairs = F.arrays_zip(qs.alias("q"), F.col("_values").alias("v"))
+    zipped = sketched.select(key, F.explode(pairs).alias("_z"))
     return zipped.select(key, F.col("_z.q").alias("q"), F.col("_z.v").alias(temperature))

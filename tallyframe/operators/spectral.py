@@ -94,7 +94,8 @@ def _cut(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def _distributed_sigma(spark: SparkSession, cells: DataFrame, tol: float, max_iter: int) -> DataFrame:
+def _distributed_sigma(spark: SparkSession, cells: DataFrame, tol: float,
+                       max_iter: int) -> DataFrame:
     """Lanczos iteration on A-transpose-A over many problems at once.
 
     Each step applies A and then A-transpose as joins and sums, and one
@@ -139,7 +140,8 @@ def _distributed_sigma(spark: SparkSession, cells: DataFrame, tol: float, max_it
             alphas.setdefault(key, []).append(alpha)
             betas.setdefault(key, []).append(beta)
             theta = _top_ritz_value(alphas[key], betas[key])
-            settled = key in estimate and abs(theta - estimate[key]) <= tol * max(abs(theta), 1e-300)
+            scale = max(abs(theta), 1e-300)
+            settled = key in estimate and abs(theta - estimate[key]) <= tol * scale
             estimate[key] = theta
             if settled or beta <= 1e-12 * max(abs(theta), 1e-300):
                 done[key] = float(np.sqrt(max(theta, 0.0)))

@@ -109,7 +109,8 @@ def employee_table_create_append(spark: SparkSession, data_dir: str) -> DataFram
     return create_and_append(spark, read_table(spark, data_dir, "employee"), database, location)
 
 
-def export_into_table(spark: SparkSession, lines: DataFrame, table: str, work_dir: str) -> DataFrame:
+def export_into_table(spark: SparkSession, lines: DataFrame, table: str,
+                      work_dir: str) -> DataFrame:
     """Load delimited employee lines into existing ``table``, insert only.
 
     Unloadable lines (parse failures and key or length violations against

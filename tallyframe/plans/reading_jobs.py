@@ -62,7 +62,8 @@ def reading_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_bands_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot and Cold counts of distinct readings per station."""
     parsed = rd.parse_readings(_readings(spark, data_dir, "reading_id", "station_id", "value"))
-    banded = _once(parsed.where(F.col("band").isNotNull()).select("reading_id", "station_id", "band"))
+    banded = _once(parsed.where(F.col("band").isNotNull())
+                   .select("reading_id", "station_id", "band"))
     return rd.band_counts(banded, by=["station_id"])
 
 
@@ -80,7 +81,8 @@ def _valid_finite(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     parsed = rd.parse_readings(_readings(spark, data_dir, "reading_id", "station_id", "value"),
                                allow_specials=False)
     t = F.col("temperature")
-    valid = parsed.where((F.col("status") == rd.OK) & ~F.isnan(t) & (F.abs(t) != F.lit(float("inf"))))
+    finite = ~F.isnan(t) & (F.abs(t) != F.lit(float("inf")))
+    valid = parsed.where((F.col("status") == rd.OK) & finite)
     return _once(valid.select("reading_id", "station_id", "temperature"))
 
 
@@ -96,7 +98,8 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def reading_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: how many distinct readings arrived late, very late or early."""
-    rows = _once(_readings(spark, data_dir, "reading_id", "station_id", "observed_at", "arrived_at"))
+    rows = _once(_readings(spark, data_dir, "reading_id", "station_id", "observed_at",
+                           "arrived_at"))
     return rd.arrival_lateness(rows)
 
 

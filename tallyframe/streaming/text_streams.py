@@ -14,7 +14,8 @@ from tallyframe.streaming.common import (
 )
 
 COUNT_SCHEMA = "word STRING, n BIGINT"
-LINE_SCHEMA = "line_id BIGINT, file_name STRING, line_no BIGINT, value STRING, loaded_at TIMESTAMP_NTZ"
+LINE_SCHEMA = ("line_id BIGINT, file_name STRING, line_no BIGINT, value STRING, "
+               "loaded_at TIMESTAMP_NTZ")
 
 
 def start_word_count(stream: DataFrame, out_dir: str, checkpoint: str, **trigger):
