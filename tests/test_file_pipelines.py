@@ -73,3 +73,27 @@ def test_command_line_jobs(spark):
     out = fresh_dir(spark, "cli-mm")
     assert main(["matmul", lines, out, "--cell-type", "int", "--shape", "1", "1"], spark=spark) == 0
     assert [r["value"] for r in spark.read.text(out).collect()] == ["0,0\t6"]
+
+
+def test_command_line_copy_and_bands(spark):
+    import datetime as dt
+
+    from tallyframe.cli import main
+
+    root = fresh_dir(spark, "cli-copy").removeprefix("file:")
+    _write(root + "/src", "a.bin", bytes(range(256)))
+    requests = spark.createDataFrame(
+        [(1, dt.datetime(2026, 1, 1), root + "/src/a.bin", root + "/dst/a.bin"),
+         (2, dt.datetime(2026, 1, 2), root + "/src/a.bin", root + "/dst/a.bin")],
+        "request_id long, requested_at timestamp_ntz, src string, dst string")
+    req_path = fresh_dir(spark, "cli-requests")
+    requests.write.parquet(req_path)
+    assert main(["copy", req_path, "--direction", "ingest", "--work",
+                 fresh_dir(spark, "cli-work")], spark=spark) == 0
+    with open(root + "/dst/a.bin", "rb") as fh:
+        assert fh.read() == bytes(range(256))
+    src = fresh_dir(spark, "cli-bands").removeprefix("file:")
+    _write(src, "r.txt", b"d 35\nd 5\nd 20\n")
+    out = fresh_dir(spark, "cli-bands-out")
+    assert main(["bands", src, out], spark=spark) == 0
+    assert sorted(r["value"] for r in spark.read.text(out).collect()) == ["Cold\t1", "Hot\t1"]
