@@ -25,12 +25,14 @@ from tallyframe.session import checkpointed
 from tallyframe.sources.tables import read_table
 
 SHINGLE = 5
-ORDERED = 2
+ORDERED = 3
 TABLES = 20
 SIMILARITY = 0.8
 #: All texts of a bucket up to this size are compared with each other, those of a larger one with
 #: its two leaders; what the leaders leave apart meets again in the next round.
-SMALL_BUCKET = 16
+SMALL_BUCKET = 4
+#: How often the members of large buckets meet, with other leaders each time.
+ROUNDS = 2
 
 _SKETCH = "struct<n_words: int, digest: array<bigint>, buckets: array<bigint>>"
 _TABLE_SEEDS = mix(np.arange(1, TABLES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -159,27 +161,26 @@ def _linked(classes: DataFrame, texts: DataFrame) -> DataFrame | None:
                  .select("doc", F.arrow_udf(_sequence, "binary").asNondeterministic()("text").alias("words"))
                  .transform(checkpointed))
     alike = F.arrow_udf(_alike, "boolean")
-    links, roots, turn = None, None, 0
-    while True:
+    links, roots = None, None
+    for turn in range(ROUNDS):
         pairs = _pairs(postings, turn)
         if links is not None:
             pairs = pairs.join(links, ["a", "b"], "left_anti")
         found = (pairs.join(sequences.toDF("a", "words_a"), "a").join(sequences.toDF("b", "words_b"), "b")
                  .where(alike("words_a", "words_b")).select("a", "b").transform(checkpointed))
         if found.isEmpty():
-            return roots
+            break
         links = found if links is None else links.union(found)
         roots = components(links)
-        # What the leaders of large buckets left apart meets again, each component by one member.
-        again = postings.where("large").drop("large")
-        one = F.min(F.struct(F.xxhash64("member", F.lit(turn)).alias("draw"), "member", "n_words"))
-        postings = (again.join(roots.withColumnRenamed("node", "member"), "member", "left")
-                    .groupBy("bucket", F.coalesce("component", "member").alias("component"))
-                    .agg(one.alias("one")).select("one.member", "one.n_words", "bucket")
-                    .transform(_shared).transform(checkpointed))
+        # What the leaders of large buckets left apart meets again, each component as its smallest member.
+        again = (postings.where("large").select("member", "bucket")
+                 .join(roots.withColumnRenamed("node", "member"), "member", "left")
+                 .select(F.coalesce("component", "member").alias("member"), "bucket").distinct())
+        postings = (again.join(classes.select("member", "n_words"), "member")
+                    .select("member", "n_words", "bucket").transform(_shared).transform(checkpointed))
         if postings.isEmpty():
-            return roots
-        turn += 1
+            break
+    return roots
 
 
 def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
