@@ -77,7 +77,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _power(name: str, base: int, n: int) -> np.ndarray:
-    if len(_powers.get(name, ())) < n:
+    if len(_powers.get(name, ())) < max(n, 1):
         steps = np.full(max(n, CHUNK_BYTES + 1), base, np.uint64)
         steps[0] = 1
         _powers[name] = np.cumprod(steps, dtype=np.uint64)

@@ -44,7 +44,7 @@ def _labelled_shingles(owner: np.ndarray, first: np.ndarray, word: np.ndarray) -
     shingle = np.zeros(len(word), np.uint64)
     for k in range(SHINGLE):
         part = np.zeros(len(word), np.uint64)
-        part[:len(word) - k] = word[k:]
+        part[:max(len(word) - k, 0)] = word[k:]
         shingle = mix(shingle + np.where(left > k, part, np.uint64(k)))
     keyed = mix(shingle + owner.astype(np.uint64))
     order = np.argsort(keyed, kind="stable")
