@@ -34,6 +34,12 @@ INLINE_WHITESPACE = r"[ \t\x0B\f]+"
 # ASCII whitespace of a whole value: space, tab, LF, VT, FF, CR.
 ASCII_WHITESPACE = r"[ \t\n\x0B\f\r]+"
 
+# The same at the end of the text.  A match starts only where a run does and
+# never gives characters back, so long inner runs are scanned once.
+FINAL_INLINE_WHITESPACE = r"(?<![ \t\x0B\f])[ \t\x0B\f]++\z"
+FINAL_ASCII_WHITESPACE = r"(?<![ \t\n\x0B\f\r])[ \t\n\x0B\f\r]++\z"
+FINAL_SPACES = r"(?<! ) ++\z"
+
 
 def line_array(value: Column) -> Column:
     """The lines of a text value as an array; NULL for a NULL value."""
@@ -52,7 +58,7 @@ def space_tokens_of_value(value: Column) -> Column:
 
 def whitespace_tokens(line: Column) -> Column:
     """Whitespace-split tokens of one line (see the module rules)."""
-    trimmed_end = F.regexp_replace(line, INLINE_WHITESPACE + r"\z", "")
+    trimmed_end = F.regexp_replace(line, FINAL_INLINE_WHITESPACE, "")
     return F.when(
         line.rlike(r"^" + INLINE_WHITESPACE + r"\z"), F.array().cast("array<string>")
     ).otherwise(F.split(trimmed_end, INLINE_WHITESPACE, -1))
@@ -60,7 +66,7 @@ def whitespace_tokens(line: Column) -> Column:
 
 def raw_space_tokens(line: Column) -> Column:
     """Single-space tokens of one line, keeping interior empty tokens."""
-    trimmed_end = F.regexp_replace(line, r" +\z", "")
+    trimmed_end = F.regexp_replace(line, FINAL_SPACES, "")
     return F.when(line.rlike(r"^ +\z"), F.array().cast("array<string>")).otherwise(
         F.split(trimmed_end, " ", -1)
     )
@@ -72,5 +78,5 @@ def whitespace_fields(value: Column) -> Column:
     A leading run yields an empty first field and a trailing run none, so a
     whitespace-only or empty value has the single field ''.
     """
-    trimmed_end = F.regexp_replace(value, ASCII_WHITESPACE + r"\z", "")
+    trimmed_end = F.regexp_replace(value, FINAL_ASCII_WHITESPACE, "")
     return F.split(trimmed_end, ASCII_WHITESPACE, -1)

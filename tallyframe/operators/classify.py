@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.records import list_items
 
-STATUSES = ("Admitted", "Discharged", "Under Observation", "Critical")
-
 
 def normalized_gender(gender: Column) -> Column:
     """'male', 'female', 'other' or 'unknown' from loose spellings such as 'F' or ' Female'."""

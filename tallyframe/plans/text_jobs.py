@@ -53,14 +53,12 @@ def word_count_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_whitespace_combined(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whitespace word count summed from per-file partial counts; written as text.
+    """Whitespace word count summed from the partial counts of each input split; written as text.
 
-    The per-file counts are the partial results a combiner would emit per
-    input split; merging them gives the same rows as the direct count.
+    Spark's aggregation counts within each split before the only shuffle.
     """
-    partial = wc.word_count(_text(spark, data_dir, "file_name", "value"), "whitespace",
-                            by=["file_name"])
-    return counts_to_text(wc.merge_counts(partial), spark, "word_count_whitespace_combined")
+    counts = wc.word_count(_text(spark, data_dir, "value"), "whitespace")
+    return counts_to_text(counts, spark, "word_count_whitespace_combined")
 
 
 def word_count_space_raw(spark: SparkSession, data_dir: str) -> DataFrame:

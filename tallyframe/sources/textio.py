@@ -42,7 +42,7 @@ def read_key_value_text(spark: SparkSession, path: str, key: str = "word",
                         value: str = "n") -> DataFrame:
     """Read ``key<TAB>count`` lines back, splitting each at its last tab."""
     raw = spark.read.text(path)
-    pattern = r"^(.*)\t(-?[0-9]+)\z"
+    pattern = r"(?s)^(.*)\t(-?[0-9]+)\z"
     return raw.select(
         F.regexp_extract("value", pattern, 1).alias(key),
         F.regexp_extract("value", pattern, 2).cast("bigint").alias(value),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import readings as rd
 from tallyframe.streaming.common import (
     compact_batches,
-    event_time,
+    first_deliveries,
     read_batches,
     start,
     write_batch,
@@ -49,15 +49,8 @@ def compact_band_counts(spark: SparkSession, out_dir: str) -> int | None:
     return compact_batches(spark, out_dir, _band_sums)
 
 
-def _distinct_readings(stream: DataFrame, redelivery_window: str) -> DataFrame:
-    # Re-deliveries are identical rows, arrival time included.
-    return (event_time(stream, "arrived_at").withWatermark("_event_time", redelivery_window)
-            .dropDuplicatesWithinWatermark(["reading_id"]).drop("_event_time"))
-
-
 def start_station_daily_bands(stream: DataFrame, out_dir: str, checkpoint: str,
-                              max_lateness_hours: int = 72, redelivery_window: str = "1 hour",
-                              **trigger):
+                              max_lateness_hours: int = 72, **trigger):
     """Per (station, observation day) counts of distinct, timely, valid readings.
 
     Readings without an observation time or arriving more than
@@ -66,17 +59,20 @@ def start_station_daily_bands(stream: DataFrame, out_dir: str, checkpoint: str,
     lag = rd.lag_micros(F.col("arrived_at"), F.col("observed_at"))
     timely = stream.where(F.col("observed_at").isNotNull()
                           & (lag <= F.lit(max_lateness_hours * HOUR_MICROS)))
-    distinct = _distinct_readings(timely, redelivery_window)
+    ids_dir = f"{out_dir.rstrip('/')}/_ids"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = rd.parse_readings(batch).where(F.col("status") == rd.OK)
+        fresh = first_deliveries(batch, ids_dir, batch_id, "reading_id", "arrived_at").persist()
+        parsed = rd.parse_readings(fresh).where(F.col("status") == rd.OK)
         daily = parsed.groupBy("station_id", rd.utc_day(parsed, "observed_at").alias("day")).agg(
             F.count(F.lit(1)).alias("readings"),
             F.count(F.when(F.col("band") == rd.HOT, 1)).alias("hot"),
             F.count(F.when(F.col("band") == rd.COLD, 1)).alias("cold"))
         write_batch(daily, out_dir, batch_id)
+        write_batch(fresh.select("reading_id", "arrived_at"), ids_dir, batch_id)
+        fresh.unpersist()
 
-    return start(distinct, handle, checkpoint, **trigger)
+    return start(timely, handle, checkpoint, **trigger)
 
 
 def _daily_sums(parts: DataFrame) -> DataFrame:
@@ -95,12 +91,13 @@ def compact_station_daily(spark: SparkSession, out_dir: str) -> int | None:
 
 
 def start_reading_ingest(stream: DataFrame, table_dir: str, quarantine_dir: str, checkpoint: str,
-                         redelivery_window: str = "1 hour", **trigger):
+                         **trigger):
     """Land each distinct reading once: 'ok' rows in the table, the rest quarantined."""
-    distinct = _distinct_readings(stream, redelivery_window)
+    ids_dir = f"{table_dir.rstrip('/')}/_ids"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = rd.parse_readings(batch).withColumn(
+        fresh = first_deliveries(batch, ids_dir, batch_id, "reading_id", "arrived_at")
+        parsed = rd.parse_readings(fresh).withColumn(
             "status", F.when(F.col("status") == rd.MISSING, rd.SHORT).otherwise(F.col("status")))
         parsed = parsed.persist()
         write_batch(parsed.where(F.col("status") == rd.OK).select(
@@ -108,9 +105,10 @@ def start_reading_ingest(stream: DataFrame, table_dir: str, quarantine_dir: str,
             table_dir, batch_id)
         write_batch(parsed.where(F.col("status") != rd.OK).select("reading_id", "value", "status"),
                     quarantine_dir, batch_id)
+        write_batch(parsed.select("reading_id", "arrived_at"), ids_dir, batch_id)
         parsed.unpersist()
 
-    return start(distinct, handle, checkpoint, **trigger)
+    return start(stream, handle, checkpoint, **trigger)
 
 
 def landed_readings(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe.operators import wordcount as wc
 from tallyframe.streaming.common import (
     compact_batches,
-    event_time,
+    first_deliveries,
     read_batches,
     start,
     write_batch,
@@ -41,21 +41,17 @@ def compact_word_counts(spark: SparkSession, out_dir: str) -> int | None:
                            lambda rows: wc.merge_counts(rows.select("word", "n")))
 
 
-def start_line_ingest(stream: DataFrame, table_dir: str, checkpoint: str,
-                      redelivery_window: str = "1 hour", **trigger):
-    """Append each distinct ``line_id`` to the line table once.
-
-    Copies of a row are identical, including ``loaded_at``, so deduplication
-    within a watermark on ``loaded_at`` catches them while keeping state
-    bounded.
-    """
-    distinct = (event_time(stream, "loaded_at").withWatermark("_event_time", redelivery_window)
-                .dropDuplicatesWithinWatermark(["line_id"]))
+def start_line_ingest(stream: DataFrame, table_dir: str, checkpoint: str, **trigger):
+    """Append each distinct ``line_id`` to the line table once, however late it arrives."""
+    ids_dir = f"{table_dir.rstrip('/')}/_ids"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.drop("_event_time"), table_dir, batch_id)
+        lines = first_deliveries(batch, ids_dir, batch_id, "line_id", "loaded_at").persist()
+        write_batch(lines.select(*batch.columns), table_dir, batch_id)
+        write_batch(lines.select("line_id", "loaded_at"), ids_dir, batch_id)
+        lines.unpersist()
 
-    return start(distinct, handle, checkpoint, **trigger)
+    return start(stream, handle, checkpoint, **trigger)
 
 
 def landed_lines(spark: SparkSession, table_dir: str) -> DataFrame:

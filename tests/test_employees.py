@@ -26,11 +26,11 @@ def lines(spark, values):
 
 
 def test_parse_statuses_and_values(spark):
-    values = ["10,HR,10000", "40,,", "30,null,null\r", "1,a,b,c", "", None, "45k,x,1",
+    values = ["10,Dyes,4150", "40,,", "30,null,null\r", "1,a,b,c", "", None, "45k,x,1",
               "2, HR,3", "3,x,45k", " 5,x,1", "6,x,99999999999", "null,x,1"]
     got = {r["line_id"]: (r["status"], r["emp_id"], r["emp_department"], r["salary"])
            for r in emp.parse_employee_lines(lines(spark, values)).collect()}
-    assert got[1] == ("ok", 10, "HR", 10000)
+    assert got[1] == ("ok", 10, "Dyes", 4150)
     assert got[2] == ("ok", 40, "", None)
     assert got[3] == ("ok", 30, None, None)
     assert got[4][0] == "bad_field_count" and got[5][0] == "bad_field_count"
@@ -44,7 +44,7 @@ def test_parse_statuses_and_values(spark):
 def test_one_violation_of_each_kind(spark):
     parsed = emp.parse_employee_lines(lines(spark, [
         "null,a,1", "7,b,1", "7,c,1", "10,d,1", "11," + "x" * 51 + ",1", "12," + "é" * 50 + ",1"]))
-    target = spark.createDataFrame([(10, "HR", 1)], SCHEMA)
+    target = spark.createDataFrame([(10, "Dyes", 1)], SCHEMA)
     got = sorted((r["line_id"], r["violation"]) for r in emp.violations(
         parsed.where(F.col("status") == "ok"), target).collect())
     assert got == [(1, "null_key"), (2, "repeated_key"), (3, "repeated_key"),
@@ -52,12 +52,12 @@ def test_one_violation_of_each_kind(spark):
 
 
 def test_import_lines_round_trip(spark):
-    rows = [(10, "HR", 10000), (20, "MR", 20000), (30, None, None), (50, "a,b", 1)]
+    rows = [(10, "Dyes", 4150), (20, "Looms", 3975), (30, None, None), (50, "a,b", 1)]
     out = fresh_dir(spark, "import-test")
     employee_jobs.import_rows_to_text(spark.createDataFrame(rows, SCHEMA), out + "/lines",
                                       out + "/rejects")
     got = {r["emp_id"]: r["line"] for r in employee_jobs.read_imported_lines(spark, out + "/lines").collect()}
-    assert got == {10: "10,HR,10000", 20: "20,MR,20000", 30: "30,null,null"}
+    assert got == {10: "10,Dyes,4150", 20: "20,Looms,3975", 30: "30,null,null"}
     assert [r["emp_id"] for r in spark.read.parquet(out + "/rejects").collect()] == [50]
     with pytest.raises(Exception):
         employee_jobs.import_rows_to_text(spark.createDataFrame(rows, SCHEMA), out + "/lines",
@@ -74,12 +74,12 @@ def _target(spark, rows):
 
 
 def test_export_inserts_only_loadable_lines(spark):
-    table = _target(spark, [(10, "HR", 10000)])
+    table = _target(spark, [(10, "Dyes", 4150)])
     work = fresh_dir(spark, "export-test")
-    data = lines(spark, ["20,MR,20000", "10,XX,1", "30,a,1", "30,b,2", "40,,", "bad"])
+    data = lines(spark, ["20,Looms,3975", "10,XX,1", "30,a,1", "30,b,2", "40,,", "bad"])
     out = employee_jobs.export_into_table(spark, data, table, work)
     got = sorted(tuple(r) for r in out.collect())
-    assert got == [(10, "HR", 10000), (20, "MR", 20000), (40, "", None)]
+    assert got == [(10, "Dyes", 4150), (20, "Looms", 3975), (40, "", None)]
     quarantine = glob.glob(work.removeprefix("file:") + "/attempt-*/quarantine")
     assert len(quarantine) == 1
     reasons = sorted((r["line_id"], r["reason"]) for r in spark.read.parquet(quarantine[0]).collect())
@@ -91,9 +91,9 @@ def test_export_inserts_only_loadable_lines(spark):
 
 
 def test_export_resumes_after_partial_load(spark):
-    table = _target(spark, [(10, "HR", 10000)])
+    table = _target(spark, [(10, "Dyes", 4150)])
     work = fresh_dir(spark, "resume-test")
-    data = lines(spark, ["20,MR,20000", "30,a,1", "40,b,2"])
+    data = lines(spark, ["20,Looms,3975", "30,a,1", "40,b,2"])
     parsed = emp.parse_employee_lines(data)
     rows, _ = emp.loadable_rows(parsed, spark.table(table))
     # An earlier run recorded its plan and loaded one of its rows.
@@ -103,7 +103,7 @@ def test_export_resumes_after_partial_load(spark):
                         .select("emp_id", "emp_department", "salary"), table)
     out = employee_jobs.export_into_table(spark, data, table, work)
     assert sorted(tuple(r) for r in out.collect()) == [
-        (10, "HR", 10000), (20, "MR", 20000), (30, "a", 1), (40, "b", 2)]
+        (10, "Dyes", 4150), (20, "Looms", 3975), (30, "a", 1), (40, "b", 2)]
 
 
 def test_export_requires_existing_table(spark):

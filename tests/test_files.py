@@ -126,3 +126,17 @@ def test_audit_matches_every_target(spark):
     assert all(r["matches"] for r in audit.values())
     assert audit["/out/crlf.txt"]["src"] == "hdfs:///store/existing.txt"
     assert audit["/out/crlf.txt"]["n_bytes"] == 12
+
+
+def test_a_target_taken_after_planning_is_reported_and_kept(spark):
+    root, mapping = _setup(spark)
+    requests = _requests(spark, [("ingest", "/landing/crlf.txt", "hdfs:///in/taken.txt")])
+    work = fresh_dir(spark, "work")
+    located = file_jobs.locate(requests.drop("direction"), mapping)
+    fc.plan_copies(located, "ingest", 1).write.parquet(f"{work}/{attempt_name()}/plan")
+    os.makedirs(root + "/store/in", exist_ok=True)
+    with open(root + "/store/in/taken.txt", "wb") as fh:
+        fh.write(b"another writer's bytes")
+    row = file_jobs.copy_direction(spark, requests, "ingest", mapping, work).first()
+    assert (row["status"], row["n_bytes"]) == ("target_exists", None)
+    assert _read(root, "hdfs:///in/taken.txt") == b"another writer's bytes"

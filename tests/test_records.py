@@ -10,11 +10,9 @@ from tallyframe.operators import records as rec
 from tallyframe.operators.classify import patient_features, train_and_predict
 from tallyframe.plans import record_jobs
 
-# Four students and their marks, made up for the tests.
-STUDENTS = [("Alice", 101.0, 20.0, 85.0), ("Bob", 102.0, 21.0, 90.0),
-            ("Charlie", 103.0, 22.0, 88.0), ("David", 104.0, 23.0, 95.0)]
-MARKS = [(1, "Alice", 85.0, 88.0), (2, "Bob", 92.0, 85.0), (3, "Charlie", 78.0, 91.0),
-         (4, "David", 90.0, 83.0)]
+# Students and their marks, made up for the tests.
+STUDENTS = [("Ilse", 7.0, 31.0, 12.5), ("Tomek", 19.0, 18.5, 64.0), ("Noor", 23.0, 44.0, 71.25)]
+MARKS = [(1, "Ilse", 12.5, 40.0), (2, "Tomek", 64.0, 33.5), (3, "Noor", 71.25, 58.0)]
 
 
 def test_projection_keeps_values(spark):
@@ -29,7 +27,7 @@ def test_bar_and_scatter_series(spark):
                                "student_id long, name string, marks_math double, marks_science double")
     bars = {r["student_id"]: (r["position"], r["label"], r["height"])
             for r in rec.bar_series(df, "student_id", "name", "marks_math").collect()}
-    assert bars[1] == (1, "Alice", 85.0) and bars[5] == (5, None, None)
+    assert bars[1] == (1, "Ilse", 12.5) and bars[5] == (4, None, None)
     points = rec.scatter_series(df, "student_id", "marks_math", "marks_science", "name").collect()
     assert sorted((r["x"], r["y"], r["label"]) for r in points) == sorted(
         (m, s, n) for _, n, m, s in MARKS)

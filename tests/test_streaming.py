@@ -11,7 +11,12 @@ from tallyframe.operators import readings as rd
 from tallyframe.operators import wordcount as wc
 from tallyframe.session import fresh_dir
 from tallyframe.streaming import reading_streams, text_streams
-from tallyframe.streaming.common import arriving_table, run_until_idle
+from tallyframe.streaming.common import (
+    arriving_table,
+    read_batches,
+    run_until_idle,
+    write_batch,
+)
 
 TEXT_SCHEMA = "line_id long, file_name string, line_no long, value string, loaded_at timestamp_ntz"
 READING_SCHEMA = ("reading_id long, station_id long, observed_at timestamp_ntz, "
@@ -93,3 +98,31 @@ def test_band_stream_equals_batch_count(spark):
     batch = rd.band_counts(rd.parse_readings(spark.createDataFrame(rows, READING_SCHEMA)))
     assert got == {r["band"]: r["n"] for r in batch.collect()}
     assert spark.read.parquet(quarantine).count() == 6
+
+
+def test_late_lines_land_and_later_redeliveries_do_not(spark):
+    landing = fresh_dir(spark, "landing").removeprefix("file:")
+    out, ckpt = fresh_dir(spark, "lines"), fresh_dir(spark, "ckpt")
+    schema = spark.createDataFrame([], TEXT_SCHEMA).schema
+    first = _text_rows(300, 5)
+    late = _text_rows(0, 1)
+    assert first[-1][4] - late[0][4] > dt.timedelta(hours=3)
+    for name, rows in (("a", first), ("b", late + first[:2]), ("c", late)):
+        _land(spark, spark.createDataFrame(rows, TEXT_SCHEMA), landing, name)
+        run_until_idle(text_streams.start_line_ingest(arriving_table(spark, landing, schema), out, ckpt))
+    got = sorted(r[0] for r in text_streams.landed_lines(spark, out).select("line_id").collect())
+    assert got == [0, 300, 301, 302, 303, 304]
+
+
+def test_a_stop_during_a_batch_write_loses_and_repeats_nothing(spark):
+    out = fresh_dir(spark, "batches")
+    rows = spark.createDataFrame([("x", 1), ("y", 2)], "word string, n long")
+    # Stopped while writing: rows are there, Spark's mark of a finished write is not.
+    rows.write.parquet(f"{out}/batch_id=0/attempt=attempt-0")
+    os.rename(f"{out}/batch_id=0/attempt=attempt-0/_SUCCESS".removeprefix("file:"),
+              f"{out}/batch_id=0/attempt=attempt-0/_unfinished".removeprefix("file:"))
+    assert read_batches(spark, out, "word string, n long").count() == 0
+    write_batch(rows, out, 0)
+    # Stopped after writing: the replay finds the finished attempt.
+    write_batch(rows, out, 0)
+    assert sorted(tuple(r) for r in read_batches(spark, out, "").select("word", "n").collect()) == [("x", 1), ("y", 2)]

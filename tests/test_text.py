@@ -135,3 +135,24 @@ def test_single_sorted_file(spark, six):
         keys = [line.rsplit("\t", 1)[0] for line in fh.read().split("\n") if line]
     assert keys == sorted(keys, key=lambda k: k.encode("utf-8"))
     assert keys[0] == ""
+
+
+def test_long_inner_whitespace_splits_in_linear_time(spark):
+    import time
+
+    from tallyframe.functions import text
+
+    df = spark.createDataFrame([("a" + " " * 40_000 + "b",)], "value string")
+    df.select(text.whitespace_tokens(F.lit("a b"))).collect()
+    start = time.perf_counter()
+    row = df.select(text.whitespace_tokens(F.col("value")), F.size(text.raw_space_tokens(F.col("value"))),
+                    text.whitespace_fields(F.col("value"))).first()
+    assert time.perf_counter() - start < 2
+    assert row[0] == ["a", "b"] and row[1] == 40_001 and row[2] == ["a", "b"]
+
+
+def test_keys_with_unicode_line_separators_read_back(spark):
+    words = ["a\u2028b", "c\u2029", "\u0085d"]
+    out = fresh_dir(spark, "separators")
+    write_key_value_text(spark.createDataFrame([(w, 1) for w in words], "word string, n long"), "word", "n", out)
+    assert {r["word"] for r in read_key_value_text(spark, out).collect()} == set(words)
