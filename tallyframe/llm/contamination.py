@@ -24,7 +24,7 @@ from tallyframe.sources.tables import read_table
 
 #: Consecutive words that make a match; a shorter item matches as a whole.
 WINDOW = 10
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 21
 #: Benchmark words per search pass, which bounds what is sent to the executors at once.
 BLOCK_WORDS = 500_000
 

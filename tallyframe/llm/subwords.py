@@ -28,7 +28,7 @@ from tallyframe.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SAMPLES = 2
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 3 << 18
 
 _SEGMENTATIONS = "array<struct<pieces: array<int>, log_inclusion: double>>"
 _SPACE = 32
