@@ -13,10 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 19
+BATCH_ROWS = 1000
 
 _BYTES = np.arange(256)
 IS_UPPER = (_BYTES >= 65) & (_BYTES <= 90)
@@ -37,6 +38,16 @@ class _Cache(dict):
 _powers = _Cache()
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send whole texts to Python a thousand rows at a time, unless the session asks for fewer.
+
+    Spark's own limit suits short values; with texts its buffers would take much of an executor.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, BATCH_ROWS)
+
+
 class Words(NamedTuple):
     """``first[i]:first[i + 1]`` are text ``i``'s words; ``start``/``end`` are byte positions."""
 

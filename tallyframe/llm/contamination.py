@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.byte_words import chunks, count_words, hashed_words
+from tallyframe.llm.byte_words import chunks, count_words, hashed_words, limit_batches
 from tallyframe.llm.columns import unused
 from tallyframe.sources.tables import read_table
 
@@ -159,6 +159,7 @@ def matches(benchmark: DataFrame, text: Column) -> Column:
 
     Null and empty texts and items match nothing, and items without an id are left out.
     """
+    limit_batches(benchmark.sparkSession)
     context = benchmark.sparkSession.sparkContext
     passes = [_search(context.broadcast(block)) for block in item_blocks(benchmark)]
     return F.concat(F.array().cast(_MATCHES), *[search(text) for search in passes])

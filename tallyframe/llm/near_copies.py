@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.alignment import edits_within
-from tallyframe.llm.byte_words import chunks, hashed_words, mix
+from tallyframe.llm.byte_words import chunks, hashed_words, limit_batches, mix
 from tallyframe.llm.components import components
 from tallyframe.session import checkpointed
 from tallyframe.sources.tables import read_table
@@ -190,6 +190,7 @@ def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     without words (null, empty, only punctuation) is in a group of its own.  Rows that share a
     key share a group; rows with a null key are left out.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text"))
     sketches = (texts.withColumn("sketch", F.arrow_udf(_sketch, _SKETCH).asNondeterministic()("text"))
                 .select("doc", "sketch.*").transform(checkpointed))

@@ -26,6 +26,7 @@ from tallyframe.llm.byte_words import (
     LOWER,
     SpanHasher,
     chunks,
+    limit_batches,
     mix,
     utf8,
     words,
@@ -173,6 +174,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, grade: str, rows: int = SA
 def fit_labelled(docs: DataFrame, labels: DataFrame, grade: str, rows: int = SAMPLE_ROWS,
                  key: str = "doc_id", text: str = "text") -> OrdinalModel | None:
     """A model of ``grade`` fitted on a bounded sample; None where no text has a grade."""
+    limit_batches(docs.sparkSession)
     sample = training_rows(docs, labels, grade, rows, key, text).toArrow().combine_chunks()
     if not sample.num_rows:
         return None

@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.byte_words import SpanHasher, chunks, mix, utf8
+from tallyframe.llm.byte_words import SpanHasher, chunks, limit_batches, mix, utf8
 from tallyframe.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -365,6 +365,7 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, samples: in
     ``model_file`` defaults to the byte-pair model in the folder that TOKENIZER_DIR names.  The
     driver reads the vocabulary, some tens of thousands of pieces, and sends it to the executors.
     """
+    limit_batches(docs.sparkSession)
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
     pieces = docs.sparkSession.sparkContext.broadcast(load_pieces(model_file))
     encoded = docs.select("doc_id", "text", encoder(pieces, samples)("text", F.xxhash64("doc_id")).alias("segmentations"))
