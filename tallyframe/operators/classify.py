@@ -15,7 +15,7 @@ from pyspark.ml.feature import CountVectorizer, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.operators.records import list_items
+from tallyframe.operators.records import items_of
 
 
 def normalized_gender(gender: Column) -> Column:
@@ -27,20 +27,15 @@ def normalized_gender(gender: Column) -> Column:
 
 def patient_features(patients: DataFrame, key: str = "patient_id") -> DataFrame:
     """``(key, age, age_missing, age_sq, gender_norm, symptom_set, patient_status)``."""
-    symptoms = list_items(patients.select(key, "symptoms"), key, "symptoms", "symptom")
-    sets = symptoms.groupBy(key).agg(F.collect_set("symptom").alias("symptom_set"))
     mean_age = patients.select(F.avg("patient_age")).scalar()
-    base = patients.select(
+    return patients.select(
         key,
         F.coalesce(F.col("patient_age"), mean_age).alias("age"),
         F.col("patient_age").isNull().cast("double").alias("age_missing"),
         "patient_status",
-        normalized_gender(F.col("gender")).alias("gender_norm"))
-    with_sets = base.join(sets, key, "left")
-    return with_sets.withColumns({
-        "age_sq": F.col("age") * F.col("age") / F.lit(100.0),
-        "symptom_set": F.coalesce(F.col("symptom_set"), F.array().cast("array<string>")),
-    })
+        normalized_gender(F.col("gender")).alias("gender_norm"),
+        F.array_distinct(items_of(F.col("symptoms"))).alias("symptom_set"),
+    ).withColumn("age_sq", F.col("age") * F.col("age") / F.lit(100.0))
 
 
 def train_and_predict(features: DataFrame, is_held_out: Column, key: str = "patient_id",

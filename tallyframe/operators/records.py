@@ -7,7 +7,7 @@ bar positions come from a distributed sort rather than a single-task window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.operators.ordering import with_positions
@@ -31,11 +31,15 @@ def scatter_series(df: DataFrame, key: str, x: str, y: str, label: str) -> DataF
         key, F.col(x).alias("x"), F.col(y).alias("y"), F.col(label).alias("label"))
 
 
+def items_of(text: Column) -> Column:
+    """The non-empty items of a comma-separated list, trimmed and lower-cased; none for NULL."""
+    items = F.transform(F.split(F.coalesce(text, F.lit("")), ",", -1), lambda item: F.lower(F.trim(item)))
+    return F.filter(items, lambda item: item != "")
+
+
 def list_items(df: DataFrame, key: str, text: str, item: str = "item") -> DataFrame:
     """Distinct ``(key, item)`` from comma-separated lists, trimmed and lower-cased."""
-    items = df.select(key, F.explode(F.split(F.col(text), ",", -1)).alias("_raw"))
-    cleaned = items.select(key, F.lower(F.trim(F.col("_raw"))).alias(item))
-    return cleaned.where(F.col(item) != "").distinct()
+    return df.select(key, F.explode(items_of(F.col(text))).alias(item)).distinct()
 
 
 def items_per_key(df: DataFrame, key: str, text: str, item: str, name: str) -> DataFrame:

@@ -8,7 +8,9 @@ eigensolver for moderate sizes, a sparse Lanczos iteration beyond that).
 Larger problems are solved by a distributed Lanczos iteration on
 A-transpose-A: each step is two sparse matrix-vector products written as
 joins and sums, every problem still active advances together, and a problem
-stops once its largest Ritz value settles.
+stops once its largest Ritz value settles.  At any size a matrix with a NaN
+has NaN, one with an infinite cell infinity, and a value that doesn't settle
+is an error.
 """
 
 from __future__ import annotations
@@ -68,16 +70,15 @@ def _sigma_lanczos(rows, cols, vals, n_rows, n_cols, tol=1e-14, max_iter=3000) -
             break
         theta_prev = theta
         v_prev, v = v, w / beta
+    else:
+        raise RuntimeError(f"no settled singular value after {max_iter} steps")
     return float(np.sqrt(max(theta, 0.0)))
 
 
 def problem_sigma(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Largest singular value of one problem's cells (``row_idx, col_idx, value``)."""
+    """Largest singular value of one problem's finite cells (``row_idx, col_idx, value``)."""
     key = int(pdf[KEY].iloc[0])
     vals = pdf["value"].to_numpy(dtype=float)
-    if not np.all(np.isfinite(vals)):
-        sigma = float("nan") if np.isnan(vals).any() else float("inf")
-        return pd.DataFrame({KEY: [key], "sigma": [sigma]})
     _, rows = np.unique(pdf["row_idx"].to_numpy(), return_inverse=True)
     _, cols = np.unique(pdf["col_idx"].to_numpy(), return_inverse=True)
     n_rows, n_cols = int(rows.max()) + 1, int(cols.max()) + 1
@@ -158,19 +159,21 @@ def _distributed_sigma(spark: SparkSession, cells: DataFrame, tol: float,
             F.col("v").alias("vp")), f"{work}/v{step_no}")
         a = a.join(F.broadcast(coeffs.select(KEY)), KEY, "left_semi")
         estimate = {k: estimate[k] for k, _, _ in active}
-    for key, theta in estimate.items():
-        done.setdefault(key, float(np.sqrt(max(theta, 0.0))))
+    else:
+        raise RuntimeError(f"no settled singular value for {len(active)} problems after {max_iter} steps")
     return spark.createDataFrame(sorted(done.items()), f"{KEY} BIGINT, sigma DOUBLE")
 
 
 def largest_singular_values(spark: SparkSession, cells: DataFrame, local_max_nnz: int = 2_000_000,
                             tol: float = 1e-12, max_iter: int = 300) -> DataFrame:
     """``(pair_id, sigma)`` for every problem in ``cells (pair_id, row_idx, col_idx, value)``."""
-    sizes = cells.groupBy(KEY).agg(F.count(F.lit(1)).alias("_nnz"))
-    small_keys = sizes.where(F.col("_nnz") <= local_max_nnz).select(KEY)
-    big_keys = sizes.where(F.col("_nnz") > local_max_nnz).select(KEY).transform(checkpointed)
+    # Spark orders NaN above infinity.
+    sizes = cells.groupBy(KEY).agg(F.count(F.lit(1)).alias("_nnz"), F.max(F.abs("value")).alias("sigma"))
+    finite = F.col("sigma") < float("inf")
+    small_keys = sizes.where(finite & (F.col("_nnz") <= local_max_nnz)).select(KEY)
+    big_keys = sizes.where(finite & (F.col("_nnz") > local_max_nnz)).select(KEY).transform(checkpointed)
     small = cells.join(small_keys, KEY, "left_semi").groupBy(KEY).applyInPandas(
-        problem_sigma, f"{KEY} BIGINT, sigma DOUBLE")
+        problem_sigma, f"{KEY} BIGINT, sigma DOUBLE").unionByName(sizes.where(~finite).select(KEY, "sigma"))
     if big_keys.limit(1).count() == 0:
         return small
     big = cells.join(big_keys, KEY, "left_semi")

@@ -94,6 +94,27 @@ def test_salted_join_matches_plain_join(spark):
     assert "CartesianProduct" not in salted._jdf.queryExecution().executedPlan().toString()
 
 
+def test_hot_key_with_one_row_on_a_side_is_split(spark):
+    one = spark.createDataFrame([(1, 0, 0, 2.0)], "pair_id long, i long, j long, av double")
+    many = spark.range(5000).selectExpr("1L AS pair_id", "0L AS j", "id AS k", "CAST(id AS double) AS bv")
+    sizes = mx._salts(one, many, ["pair_id", "j"], 100).first()
+    assert (sizes["_lefts"], sizes["_rights"]) == (1, 50)
+    joined = mx.salted_join(one, many, ["pair_id", "j"], "i", "k", 100)
+    assert joined.count() == joined.select("k").distinct().count() == 5000
+    swapped = mx.salted_join(many, one, ["pair_id", "j"], "k", "i", 100)
+    assert swapped.count() == swapped.select("k").distinct().count() == 5000
+
+
+def test_shape_limits_the_products(spark):
+    a = spark.range(30).selectExpr("1L AS pair_id", "id - 5 AS i", "0L AS j", "1.0D AS av")
+    b = spark.range(40).selectExpr("1L AS pair_id", "0L AS j", "id - 5 AS k", "id + 1.0D AS bv")
+    left, right = mx.shaped_operands(a, b, F.lit(2), F.lit(3))
+    # 30 rows by 3 columns inside, and 2 rows inside by the other 37 columns.
+    assert left.join(right, ["pair_id", "j", "part"]).count() == 30 * 3 + 2 * 37
+    cells = {(r["row_idx"], r["col_idx"]): r["value"] for r in mx.matmul(a, b, shape=(2, 3)).collect()}
+    assert cells == {(i, k): k + 6.0 for i in range(-5, 25) for k in range(-5, 35) if 0 <= i < 2 or 0 <= k < 3}
+
+
 def test_products_match_numpy(spark):
     rng = np.random.default_rng(7)
     a = np.where(rng.random((6, 5)) < 0.5, rng.integers(-9, 9, (6, 5)), 0)
@@ -106,7 +127,7 @@ def test_products_match_numpy(spark):
         assert v == want[i, k]
 
 
-def test_gram_is_symmetric_and_power_matches(spark, sf001):
+def test_gram_is_symmetric(spark, sf001):
     gram = {(r["pair_id"], r["row_idx"], r["col_idx"]): r["value"]
             for r in matrix_jobs.gram_matrix(spark, sf001).collect()}
     for (p, i, k), v in gram.items():
@@ -155,6 +176,22 @@ def test_distributed_lanczos(spark):
         assert abs(got[p] - w) <= 1e-9 * w
 
 
+@pytest.mark.parametrize("most", [0, 100])
+def test_singular_values_of_odd_matrices(spark, most):
+    rows = [(1, 0, 0, float("nan")), (1, 0, 1, float("inf")), (2, 0, 0, float("-inf")), (2, 1, 1, 1.0), (3, 0, 0, -4.0)]
+    cells = spark.createDataFrame(rows, "pair_id long, row_idx long, col_idx long, value double")
+    got = {r["pair_id"]: r["sigma"] for r in largest_singular_values(spark, cells, local_max_nnz=most).collect()}
+    assert np.isnan(got[1]) and got[2] == float("inf") and abs(got[3] - 4.0) < 1e-12
+
+
+def test_unsettled_singular_value_is_an_error(spark):
+    rng = np.random.default_rng(5)
+    rows = [(1, i, j, float(v)) for (i, j), v in np.ndenumerate(rng.random((9, 9)))]
+    cells = spark.createDataFrame(rows, "pair_id long, row_idx long, col_idx long, value double")
+    with pytest.raises(RuntimeError, match="no settled"):
+        largest_singular_values(spark, cells, local_max_nnz=0, max_iter=2)
+
+
 def test_product_check_passes_and_catches_errors(spark, sf001):
     report = matrix_jobs.matmul_product_check(spark, sf001).collect()
     assert report and all(r["ok"] for r in report)
