@@ -169,7 +169,7 @@ def export_table(spark: SparkSession, path: str, url: str, table: str, work_dir:
     from tallyframe.sources import jdbc
 
     jdbc.table_schema(spark, url, table, properties)
-    target = spark.read.jdbc(url, table, properties=dict(properties or {}))
+    target = jdbc.read_table_parallel(spark, url, table, "emp_id", partitions, properties)
     # Number the lines once; every check below refers to the same numbering.
     lines = spark.read.text(path).withColumn(
         "line_id", F.monotonically_increasing_id()).transform(checkpointed)
