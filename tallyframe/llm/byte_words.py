@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 19
 BATCH_ROWS = 1000
+BATCH_BYTES = 8 << 20
 
 _BYTES = np.arange(256)
 IS_UPPER = (_BYTES >= 65) & (_BYTES <= 90)
@@ -39,13 +40,15 @@ _powers = _Cache()
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Send whole texts to Python a thousand rows at a time, unless the session asks for fewer.
+    """Send whole texts to Python a thousand rows or 8 MB at a time, unless the session sets less.
 
-    Spark's own limit suits short values; with texts its buffers would take much of an executor.
+    Spark's own limits suit short values; with texts its buffers would take much of an executor.
     """
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
-        spark.conf.set(key, BATCH_ROWS)
+    rows, size = (f"spark.sql.execution.arrow.{name}" for name in ("maxRecordsPerBatch", "maxBytesPerBatch"))
+    if not 0 < int(spark.conf.get(rows)) <= BATCH_ROWS:
+        spark.conf.set(rows, BATCH_ROWS)
+    if spark.conf.get(size) in ("67108864b", "-1b"):
+        spark.conf.set(size, BATCH_BYTES)
 
 
 class Words(NamedTuple):
