@@ -40,6 +40,9 @@ def edits_within(a: Sequence[int], b: Sequence[int], most: int) -> int | None:
         right_down = same & up
         if j <= len(a) - band:
             distance += not same & corner
+            # It never falls along the diagonal, and by one at most for each column after it.
+            if distance - (len(b) - len(a) + band) > most:
+                return None
         else:
             row >>= 1
             distance += bool(right_up & row) - bool(right_down & row)

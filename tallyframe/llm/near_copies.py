@@ -1,12 +1,14 @@
-"""Near-duplicate documents by Order MinHash, verified by banded alignment.
-
-Each document's five-word shingles are labelled with their occurrence number.
-For each of ``TABLES`` hash functions the sketch keeps the ``ORDERED`` labelled
-shingles with the smallest hashes, in the order in which they stand in the
-text (Marcais et al., 2019).  Two texts agree on a table only if they share
-these shingles in the same order, so agreement follows edit similarity.  Texts
-that agree on a table are compared word by word; those with an edit similarity
-of at least ``SIMILARITY`` are linked, and linked documents form a group.
+"""Near-duplicate documents by their rarest shared word runs, verified by banded alignment.
+
+Each document's four-word shingles are labelled with their occurrence number, and
+the sketch keeps the ``KEPT`` with the smallest hashes.  Texts that differ in a
+fifth of their words still share many of these.  Short texts also keep all their
+word pairs, one of which stays whole in any two short texts alike enough.
+
+Texts that share a shingle which few others have are all compared.  Of those that
+share a common one, each is compared with a few leaders.  Counts of words rule out nearly all pairs before any alignment, and never a pair with an
+edit similarity of at least ``SIMILARITY``.  Such pairs are linked, and linked
+documents form a group.
 """
 
 from __future__ import annotations
@@ -24,25 +26,25 @@ from tallyframe.llm.components import components
 from tallyframe.session import checkpointed
 from tallyframe.sources.tables import read_table
 
-SHINGLE = 5
-ORDERED = 3
-TABLES = 20
+SHINGLE = 4
+#: Of evenly scattered changes to a fifth of the words, this many shingles miss less than one pair in a hundred.
+KEPT = 40
+#: Texts of at most so many words are also found by their word pairs.
+SHORT = 40
 SIMILARITY = 0.8
-#: All texts of a bucket up to this size are compared with each other, those of a larger one with
-#: its two leaders; what the leaders leave apart meets again in the next round.
-SMALL_BUCKET = 4
-#: How often the members of large buckets meet, with other leaders each time.
-ROUNDS = 2
+#: All texts that share a shingle are compared in one join if there are no more than this.
+SMALL_BUCKET = 32
+#: Words are counted in this many slots, up to 255 each.
+SLOTS = 128
 
-_SKETCH = "struct<n_words: int, digest: array<bigint>, buckets: array<bigint>>"
-_TABLE_SEEDS = mix(np.arange(1, TABLES + 1, dtype=np.uint64)) | np.uint64(1)
+_SKETCH = "struct<n_words: int, digest: array<bigint>, buckets: array<bigint>, slots: binary>"
 
 
-def _labelled_shingles(owner: np.ndarray, first: np.ndarray, word: np.ndarray) -> np.ndarray:
+def _labelled_shingles(owner: np.ndarray, first: np.ndarray, word: np.ndarray, length: int) -> np.ndarray:
     """For each word the hash of the shingle that starts there, and of how many like it came before."""
     left = first[owner + 1] - np.arange(len(word))
     shingle = np.zeros(len(word), np.uint64)
-    for k in range(SHINGLE):
+    for k in range(length):
         part = np.zeros(len(word), np.uint64)
         part[:max(len(word) - k, 0)] = word[k:]
         shingle = mix(shingle + np.where(left > k, part, np.uint64(k)))
@@ -55,47 +57,39 @@ def _labelled_shingles(owner: np.ndarray, first: np.ndarray, word: np.ndarray) -
     return mix(shingle ^ (repeat * np.uint64(0x9E3779B97F4A7C15)))
 
 
-def _smallest(shingles: np.ndarray) -> np.ndarray:
-    """For each table one text's ``ORDERED`` shingles of the smallest hashes, in text order."""
-    if len(shingles) <= ORDERED:
-        return np.tile(np.pad(shingles, (0, ORDERED - len(shingles))), (TABLES, 1))
-    found = []
-    step = max(1, (1 << 21) // len(shingles))
-    for at in range(0, TABLES, step):
-        rank = shingles[None, :] * _TABLE_SEEDS[at:at + step, None]
-        rank ^= rank >> np.uint64(32)
-        found.append(np.sort(np.argpartition(rank, ORDERED - 1, axis=1)[:, :ORDERED], axis=1))
-    return shingles[np.concatenate(found)]
-
-
 def sketch_texts(texts: pa.Array) -> pa.Array:
-    """Word count, a digest of the word sequence, and the buckets of each text (none without words)."""
+    """Word count, a digest of the word sequence, the buckets (none without words) and word counts of each text."""
     found, word = hashed_words(texts)
     count = np.diff(found.first)
     owner = np.repeat(np.arange(len(count)), count)
     place = (np.arange(len(word)) - found.first[owner]).astype(np.uint64)
     digest = np.zeros((len(count), 2), np.uint64)
     filled = np.flatnonzero(count)
-    kept = np.zeros((len(filled), TABLES, ORDERED), np.uint64)
+    buckets = [np.zeros(0, np.uint64)] * len(count)
+    slots = np.zeros((len(count), SLOTS), np.uint8)
     if len(filled):
         for k, salt in enumerate((np.uint64(1), np.uint64(1 << 40))):
             digest[filled, k] = np.add.reduceat(mix(word ^ mix(place + salt)), found.first[filled])
-        shingles = _labelled_shingles(owner, found.first, word)
-        # A text has its shingles' number of starts; a shorter one is a single shingle.
-        for i, text in enumerate(filled):
-            at = found.first[text]
-            kept[i] = _smallest(shingles[at:at + max(1, count[text] - SHINGLE + 1)])
-    buckets = np.tile(_TABLE_SEEDS, (len(filled), 1))
-    for k in range(ORDERED):
-        buckets = mix(buckets + kept[:, :, k])
-    sizes = np.where(count > 0, TABLES, 0)
+        shingles = mix(_labelled_shingles(owner, found.first, word, SHINGLE))
+        pairs = _labelled_shingles(owner, found.first, word, 2)
+        slot = (word % np.uint64(SLOTS)).astype(np.int64)
+        for text in filled:
+            at, n = found.first[text], count[text]
+            # A text has its shingles' number of starts; a shorter one is a single shingle.
+            kept = shingles[at:at + max(1, n - SHINGLE + 1)]
+            if len(kept) > KEPT:
+                kept = np.partition(kept, KEPT - 1)[:KEPT]
+            buckets[text] = kept if n > SHORT else np.concatenate([kept, pairs[at:at + max(1, n - 1)]])
+            slots[text] = np.minimum(np.bincount(slot[at:at + n], minlength=SLOTS), 255)
+    ends = np.cumsum([0, *map(len, buckets)])
     return pa.StructArray.from_arrays([
         pa.array(count, pa.int32()),
         pa.ListArray.from_arrays(pa.array(np.arange(len(count) + 1) * 2, pa.int32()),
                                  pa.array(digest.ravel().view(np.int64))),
-        pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
-                                 pa.array(buckets.ravel().view(np.int64))),
-    ], ["n_words", "digest", "buckets"])
+        pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                 pa.array(np.concatenate([np.zeros(0, np.uint64), *buckets]).view(np.int64))),
+        pa.array([row.tobytes() for row in slots], pa.binary()),
+    ], ["n_words", "digest", "buckets", "slots"])
 
 
 def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -115,72 +109,84 @@ def _sequence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(rows, pa.binary())
 
 
+def _most_edits(longest):
+    return np.floor((1 - SIMILARITY) * longest + 1e-9)
+
+
+def _may_match(slots_a: np.ndarray, slots_b: np.ndarray, longest: np.ndarray) -> np.ndarray:
+    """Whether the word counts of each pair of texts allow the edit similarity."""
+    low = np.minimum(slots_a, slots_b)
+    # A full slot may stand for any number of words.
+    return (low.sum(axis=1, dtype=np.int64) >= longest - _most_edits(longest)) | (low == 255).any(axis=1)
+
+
+def _slots(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SLOTS)
+
+
+def _countable(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for left, right, longest in batches:
+        yield pa.array(_may_match(_slots(left), _slots(right), longest.to_numpy(zero_copy_only=False)), pa.bool_())
+
+
 def _alike(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Whether two word sequences have the edit similarity."""
     for left, right in batches:
         result = []
         for one, other in zip(left, right):
-            a, b = (np.frombuffer(x.as_py(), np.uint32).tolist() for x in (one, other))
-            most = int((1 - SIMILARITY) * max(len(a), len(b)) + 1e-9)
-            result.append(edits_within(a, b, most) is not None)
+            a, b = (np.frombuffer(x.as_py(), np.uint32) for x in (one, other))
+            longest = max(len(a), len(b))
+            most = int(_most_edits(longest))
+            shared = np.minimum(*(np.bincount(x & 4095, minlength=4096) for x in (a, b))).sum()
+            result.append(bool(shared >= longest - most) and edits_within(a.tolist(), b.tolist(), most) is not None)
         yield pa.array(result, pa.bool_())
 
 
-def _pairs(postings: DataFrame, turn: int) -> DataFrame:
-    """Pairs to compare: all within a small bucket, each member with two leaders in a large one.
+def _pairs(postings: DataFrame, slots: DataFrame) -> DataFrame:
+    """Pairs that may match: all within a small bucket, each member of large ones with the leaders of two.
 
-    Pairs whose word counts rule out the similarity are left out.
+    These are the member's rarest large bucket and its commonest.
     """
-    mine = F.struct(F.xxhash64("member", "bucket", F.lit(turn)).alias("draw"), "member", "n_words")
-    leaders = (postings.where("large").groupBy("bucket")
-               .agg(F.array(F.min(mine), F.max(mine)).alias("leaders")))
-    led = (postings.where("large").join(leaders, "bucket")
-           .select(F.col("member").alias("a"), F.col("n_words").alias("n_a"), F.explode("leaders").alias("leader"))
-           .select("a", "n_a", F.col("leader.member").alias("b"), F.col("leader.n_words").alias("n_b")))
-    small = postings.where("not large").select("bucket", "member", "n_words")
+    small = postings.where(f"size <= {SMALL_BUCKET}").select("bucket", "member", "n_words")
     every = (small.toDF("bucket", "a", "n_a").join(small.toDF("bucket", "b", "n_b"), "bucket")
              .where("a < b").drop("bucket"))
+    large = postings.where(f"size > {SMALL_BUCKET}")
+    mine, by_size = F.struct(F.xxhash64("member").alias("draw"), "member", "n_words"), F.struct("size", "bucket")
+    leaders = (large.groupBy("bucket").agg(F.array(F.min(mine), F.max(mine)).alias("leaders"))
+               .select("bucket", F.explode("leaders").alias("leader"))
+               .select("bucket", F.col("leader.member").alias("b"), F.col("leader.n_words").alias("n_b")))
+    led = (large.groupBy(F.col("member").alias("a"), F.col("n_words").alias("n_a"))
+           .agg(F.array_distinct(F.array(F.min(by_size), F.max(by_size))).alias("chosen"))
+           .select("a", "n_a", F.explode("chosen.bucket").alias("bucket"))
+           .join(leaders, "bucket").where("a <> b").select("a", "n_a", "b", "n_b"))
     longest, shortest = F.greatest("n_a", "n_b"), F.least("n_a", "n_b")
-    return (every.union(led.where("a <> b")).where(shortest >= longest * SIMILARITY - 1e-9)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-
-def _shared(postings: DataFrame) -> DataFrame:
-    """``postings`` of the buckets with several members, with the mark ``large``."""
-    sizes = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return postings.join(sizes, "bucket").select("member", "n_words", "bucket",
-                                                 (F.col("size") > SMALL_BUCKET).alias("large"))
-
-
-def _linked(classes: DataFrame, texts: DataFrame) -> DataFrame | None:
-    """The components that verified links between classes form; None without any link."""
-    postings = (classes.select("member", "n_words", F.explode("buckets").alias("bucket"))
-                .transform(_shared).transform(checkpointed))
-    sequences = (texts.join(postings.select(F.col("member").alias("doc")).distinct(), "doc")
-                 .dropDuplicates(["doc"])
-                 .select("doc", F.arrow_udf(_sequence, "binary").asNondeterministic()("text").alias("words"))
-                 .transform(checkpointed))
-    alike = F.arrow_udf(_alike, "boolean")
-    links, roots = None, None
-    for turn in range(ROUNDS):
-        pairs = _pairs(postings, turn)
-        if links is not None:
-            pairs = pairs.join(links, ["a", "b"], "left_anti")
-        found = (pairs.join(sequences.toDF("a", "words_a"), "a").join(sequences.toDF("b", "words_b"), "b")
-                 .where(alike("words_a", "words_b")).select("a", "b").transform(checkpointed))
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        roots = components(links)
-        # What the leaders of large buckets left apart meets again, each component as its smallest member.
-        again = (postings.where("large").select("member", "bucket")
-                 .join(roots.withColumnRenamed("node", "member"), "member", "left")
-                 .select(F.coalesce("component", "member").alias("member"), "bucket").distinct())
-        postings = (again.join(classes.select("member", "n_words"), "member")
-                    .select("member", "n_words", "bucket").transform(_shared).transform(checkpointed))
-        if postings.isEmpty():
-            break
-    return roots
+    pairs = (every.union(led).where(shortest >= longest * SIMILARITY - 1e-9)
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), longest.alias("longest")).distinct())
+    return (pairs.join(slots.toDF("a", "slots_a"), "a").join(slots.toDF("b", "slots_b"), "b")
+            .where(F.arrow_udf(_countable, "boolean")("slots_a", "slots_b", "longest")).select("a", "b"))
+
+
+def _shared(classes: DataFrame) -> DataFrame:
+    """A row for each member of a bucket that has several, with the bucket's ``size``."""
+    postings = classes.select("member", "n_words", F.explode("buckets").alias("bucket"))
+    return postings.join(postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
+
+
+def _linked(classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The components that verified links between classes form."""
+    postings = classes.transform(_shared).transform(checkpointed)
+    slots = classes.select("member", "slots")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.transform(checkpointed)
+        met = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+        sequences = (texts.join(met, "doc").dropDuplicates(["doc"])
+                     .select("doc", F.arrow_udf(_sequence, "binary").asNondeterministic()("text").alias("words"))
+                     .transform(checkpointed))
+        return (pairs.join(sequences.toDF("a", "words_a"), "a").join(sequences.toDF("b", "words_b"), "b")
+                .where(F.arrow_udf(_alike, "boolean")("words_a", "words_b")).select("a", "b").transform(checkpointed))
+
+    return components(verified(_pairs(postings, slots)))
 
 
 def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -188,7 +194,7 @@ def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
     Documents with the same words are one group from the start and are compared once.  A text
     without words (null, empty, only punctuation) is in a group of its own.  Rows that share a
-    key share a group; rows with a null key are left out.
+    key share a group; rows with a null key are left out.  Keys are integers.
     """
     limit_batches(docs.sparkSession)
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text"))
@@ -196,12 +202,11 @@ def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                 .select("doc", "sketch.*").transform(checkpointed))
     worded = sketches.where("n_words > 0")
     classes = (worded.groupBy("digest", "n_words")
-               .agg(F.min("doc").alias("member"), F.any_value("buckets").alias("buckets"))
+               .agg(F.min("doc").alias("member"), F.any_value("buckets").alias("buckets"),
+                    F.any_value("slots").alias("slots"))
                .transform(checkpointed))
-    roots = _linked(classes, texts)
-    if roots is not None:
-        classes = (classes.join(roots.withColumnRenamed("node", "member"), "member", "left")
-                   .withColumn("member", F.coalesce("component", "member")))
+    roots = _linked(classes, texts).withColumnRenamed("node", "member")
+    classes = classes.join(roots, "member", "left").withColumn("member", F.coalesce("component", "member"))
     group = (worded.join(classes.select("digest", "n_words", "member"), ["digest", "n_words"])
              .select("doc", "member").union(sketches.where("n_words = 0").select("doc", "doc")))
     return group.groupBy(F.col("doc").alias(key)).agg(F.min("member").alias("class_id"))

@@ -61,6 +61,20 @@ def test_near_copies_are_grouped_and_others_left_alone(spark):
     assert {r.doc_id for r in kept.collect()} == {0, 3, 4, 5, 6, 8}
 
 
+@pytest.mark.parametrize("changed", [0.05, 0.1, 0.15, 0.19])
+def test_near_copies_are_found_down_to_the_similarity(spark, changed):
+    draw, texts = random.Random(8), []
+    for i in range(100):
+        base = _prose(1000 + i, draw.choice([10, 30, 100, 300]))
+        near = base[:]
+        for at in draw.sample(range(len(base)), int(changed * len(base))):
+            near[at] = f"new{at}"
+        texts += [" ".join(base), " ".join(near)]
+    got = {r.doc_id: r.class_id for r in near_copies.copy_groups(_docs(spark, texts)).collect()}
+    assert sum(got[i + 1] == i for i in range(0, 200, 2)) >= 98
+    assert all(got[i] == i for i in range(0, 200, 2))
+
+
 def test_no_documents(spark):
     assert near_copies.copy_groups(_docs(spark, [])).count() == 0
 
