@@ -6,7 +6,9 @@ fifth of their words still share many of these.  Short texts also keep all their
 word pairs, one of which stays whole in any two short texts alike enough.
 
 Texts that share a shingle which few others have are all compared.  Of those that
-share a common one, each is compared with a few leaders.  Counts of words rule out nearly all pairs before any alignment, and never a pair with an
+share a common one, each is first compared with a few leaders; then all that are not
+in one group yet are compared with each other, a block of texts at a time.  Counts
+of words rule out nearly all pairs before any alignment, and never a pair with an
 edit similarity of at least ``SIMILARITY``.  Such pairs are linked, and linked
 documents form a group.
 """
@@ -34,6 +36,8 @@ SHORT = 40
 SIMILARITY = 0.8
 #: All texts that share a shingle are compared in one join if there are no more than this.
 SMALL_BUCKET = 32
+#: How many texts of a larger bucket a task compares with as many others at once.
+BLOCK = 512
 #: Words are counted in this many slots, up to 255 each.
 SLOTS = 128
 
@@ -142,6 +146,25 @@ def _alike(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.array(result, pa.bool_())
 
 
+def _across(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The pairs between two blocks of texts that are in different groups and may match."""
+    for left, right in batches:
+        rows = []
+        for one, other in zip(left, right):
+            a, b = one.values, other.values
+            (id_a, n_a, group_a), (id_b, n_b, group_b) = (
+                [x.field(name).to_numpy(zero_copy_only=False) for name in ("member", "n_words", "component")] for x in (a, b))
+            slots_a, slots_b = _slots(a.field("slots")), _slots(b.field("slots"))
+            found = []
+            for i in range(len(id_a)):
+                longest = np.maximum(n_a[i], n_b)
+                j = np.flatnonzero((group_b != group_a[i]) & (np.minimum(n_a[i], n_b) >= longest - _most_edits(longest)))
+                j = j[_may_match(slots_a[i][None, :], slots_b[j], longest[j])]
+                found += [{"a": min(id_a[i], x), "b": max(id_a[i], x)} for x in id_b[j]]
+            rows.append(found)
+        yield pa.array(rows, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+
 def _pairs(postings: DataFrame, slots: DataFrame) -> DataFrame:
     """Pairs that may match: all within a small bucket, each member of large ones with the leaders of two.
 
@@ -166,6 +189,22 @@ def _pairs(postings: DataFrame, slots: DataFrame) -> DataFrame:
             .where(F.arrow_udf(_countable, "boolean")("slots_a", "slots_b", "longest")).select("a", "b"))
 
 
+def _pairs_left(postings: DataFrame, slots: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of a large bucket that may match and are not in one group of ``roots`` yet."""
+    placed = (postings.where(f"size > {SMALL_BUCKET}").join(roots.withColumnRenamed("node", "member"), "member", "left")
+              .withColumn("component", F.coalesce("component", "member")))
+    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("bucket"))
+    blocks = (placed.join(mixed, "bucket").join(slots, "member")
+              .groupBy("bucket", F.expr(f"pmod(xxhash64(member), ceil(size / {BLOCK}))").alias("block"))
+              .agg(F.collect_list(F.struct("member", "n_words", "component", "slots")).alias("texts"))
+              .transform(checkpointed))
+    met = (blocks.toDF("bucket", "block_a", "a").join(blocks.toDF("bucket", "block_b", "b"), "bucket")
+           .where("block_a <= block_b").select("a", "b"))
+    across = F.arrow_udf(_across, "array<struct<a: bigint, b: bigint>>").asNondeterministic()
+    return met.select(F.inline(across("a", "b"))).distinct()
+
+
 def _shared(classes: DataFrame) -> DataFrame:
     """A row for each member of a bucket that has several, with the bucket's ``size``."""
     postings = classes.select("member", "n_words", F.explode("buckets").alias("bucket"))
@@ -186,7 +225,10 @@ def _linked(classes: DataFrame, texts: DataFrame) -> DataFrame:
         return (pairs.join(sequences.toDF("a", "words_a"), "a").join(sequences.toDF("b", "words_b"), "b")
                 .where(F.arrow_udf(_alike, "boolean")("words_a", "words_b")).select("a", "b").transform(checkpointed))
 
-    return components(verified(_pairs(postings, slots)))
+    links = verified(_pairs(postings, slots))
+    roots = components(links).transform(checkpointed)
+    more = verified(_pairs_left(postings, slots, roots))
+    return roots if more.isEmpty() else components(links.union(more))
 
 
 def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

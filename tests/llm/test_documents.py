@@ -75,6 +75,17 @@ def test_near_copies_are_found_down_to_the_similarity(spark, changed):
     assert all(got[i] == i for i in range(0, 200, 2))
 
 
+def test_copies_among_many_texts_with_a_common_passage(spark):
+    passage, texts = _prose(50, 60), []
+    for i in range(60):
+        # Two families that share the passage only, and texts with nothing else in common.
+        own = _prose(51 + i % 2, 40) if i < 40 else _prose(100 + i, 40)
+        own[i % 40] = f"own{i}"
+        texts.append(" ".join(passage + own))
+    got = {r.doc_id: r.class_id for r in near_copies.copy_groups(_docs(spark, texts)).collect()}
+    assert got == {i: i % 2 if i < 40 else i for i in range(60)}
+
+
 def test_no_documents(spark):
     assert near_copies.copy_groups(_docs(spark, [])).count() == 0
 
