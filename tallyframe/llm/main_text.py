@@ -5,9 +5,9 @@ path the operator adds up the length of its texts and their punctuation, as
 ratios to the number of nodes, and multiplies the two after smoothing them over
 neighbouring paths (Wu et al., 2013).  Menus and notices have many short texts
 without punctuation, articles few long ones with it.  Paths above the page's
-threshold are content.  The smallest element that holds nearly all of their
-text is the article, and all text blocks in it are returned, short headings
-included, but for the parts that are marked as something else.
+threshold are content.  The article is the smallest element that holds all of
+them and the headings and paragraphs beside them.  All text blocks in it are
+returned, but for the parts that are marked as something else.
 """
 
 from __future__ import annotations
@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 
 from tallyframe.sources.tables import read_table
 
-#: The share of the content's text that the article's element must hold.
-HELD = 0.9
-
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub"
               " sup time tt u var".split())
@@ -41,6 +38,8 @@ _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "for
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = {"ul", "ol", "dl", "table"}
+#: An element that directly holds one of these beside the content belongs to the article.
+_OWN = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "blockquote", "pre"}
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
 
 
@@ -124,6 +123,24 @@ def _content_paths(blocks: list[tuple[tuple, str, bool]]) -> set[tuple]:
     return {path for path, ratio in zip(paths, fused) if ratio >= min(fused.std(), fused.max())}
 
 
+def _article(blocks: list[tuple[tuple, str, bool]]) -> tuple:
+    """The path of the element that holds the whole article."""
+    content = _content_paths(blocks)
+    found = [(path, text) for path, text, _ in blocks if tuple(tag for tag, _ in path) in content]
+    # A menu can share the path of the article's lists; its texts have no punctuation.
+    paths = [path for path, text in found if _PUNCTUATION.search(text)] or [path for path, _ in found]
+    first, last = min(paths), max(paths)
+    depth = next((i for i, (a, b) in enumerate(zip(first, last)) if a != b), min(len(first), len(last)))
+    around = first[:depth]
+    for name in ("article", "main"):
+        for at in range(depth, 0, -1):
+            if around[at - 1][0] == name:
+                return around[:at]
+    beside = [len(path) - 1 for path, _, _ in blocks
+              if path and path[-1][0] in _OWN and len(path) <= depth + 1 and path[:-1] == around[:len(path) - 1]]
+    return around[:min(beside, default=depth)]
+
+
 def main_text(html: str | None) -> str:
     """The article's text blocks in page order, joined by one space; a null or empty page has none."""
     parser = _Blocks()
@@ -132,18 +149,7 @@ def main_text(html: str | None) -> str:
     blocks = [block for block in parser.blocks if not block[2]]
     if not blocks:
         return ""
-    content = _content_paths(blocks)
-    held: dict[tuple, int] = {}
-    total = 0
-    for path, text, _ in blocks:
-        if tuple(tag for tag, _ in path) in content:
-            total += len(text)
-            for depth in range(len(path) + 1):
-                held[path[:depth]] = held.get(path[:depth], 0) + len(text)
-    article = max((path for path, size in held.items() if size >= HELD * total), key=len)
-    if article and article[-1][0] in ("p", "li", "td", "th", "tr", "dd", "dt", "h1", "h2", "h3", "blockquote", "pre"):
-        # A single block holds most of the text; its neighbours belong to it.
-        article = article[:-1]
+    article = _article(blocks)
     return " ".join(text for path, text, _ in blocks if path[:len(article)] == article)
 
 

@@ -98,6 +98,17 @@ def test_only_the_article_is_extracted():
     assert main_text("just text") == "just text"
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize("inner", ["<div><p>{0}</p><p>{0}</p></div>", "<ul><li>{0}</li><li>{0}</li></ul>",
+                                   "<blockquote><p>{0}</p></blockquote>"])
+def test_title_and_lead_beside_a_long_part_are_kept(wrapper, inner):
+    long = "A long sentence, with commas, goes on; and on. " * 20
+    page = (f"<body><div><ul><li>Home</li><li>About</li></ul></div><{wrapper}><h1>Title</h1><p>Lead</p>"
+            f"{inner.format(long)}<p>End</p></{wrapper}></body>")
+    text = main_text(page)
+    assert text.startswith("Title Lead A long") and text.endswith("on. End")
+
+
 def test_vector_groups_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(60, 16))
