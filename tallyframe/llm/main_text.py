@@ -33,6 +33,9 @@ _MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe"
     r"|menu|nav\w*|breadcrumbs?|sidebar|footer|header|masthead|toolbar|comments?|replies|disqus|related|share|social"
     r"|login|signup|search)(?:$|[\s_-])", re.IGNORECASE)
+#: An element stays in the text in spite of its class or id if it holds more than this share of the content:
+#: one that is named as such a part, and one whose name only mentions it, such as ``has-sidebar``.
+_WRAPS = {True: 0.9, False: 0.5}
 _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
 #: An opening tag ends these open elements, as HTML leaves out their closing tags.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -44,11 +47,16 @@ _PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
 
 
 class _Blocks(HTMLParser):
-    """Collects text blocks: ``path`` of (tag, number) pairs, ``text``, and whether it is set apart."""
+    """Collects text blocks: ``path`` of (tag, number) pairs, ``text``, and the numbers of marked elements around it.
+
+    Texts in elements that are never part of an article are left out.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[tuple, str, bool]] = []
+        self.blocks: list[tuple[tuple, str, set]] = []
+        #: For each element marked by class or id, whether it is named as a part of the layout.
+        self.marked: dict[int, bool] = {}
         self._open: list[tuple[str, int, bool, bool]] = []
         self._text: list[str] = []
         self._number = 0
@@ -56,9 +64,9 @@ class _Blocks(HTMLParser):
     def _flush(self) -> None:
         text = " ".join("".join(self._text).split())
         self._text = []
-        if text:
+        if text and not any(apart for _, _, apart, _ in self._open):
             path = tuple((tag, number) for tag, number, _, _ in self._open if tag not in _INLINE)
-            self.blocks.append((path, text, any(apart for _, _, apart, _ in self._open)))
+            self.blocks.append((path, text, {number for _, number, *_ in self._open if number in self.marked}))
 
     def _close(self, at: int) -> None:
         if any(tag not in _INLINE for tag, *_ in self._open[at:]):
@@ -82,9 +90,11 @@ class _Blocks(HTMLParser):
             return
         names = dict(attrs)
         marks = f"{names.get('class') or ''} {names.get('id') or ''}"
-        apart = (tag in _ASIDE or (names.get("role") or "").lower() in _ROLES or "hidden" in names
-                 or tag not in ("html", "body", "article", "main") and bool(_MARKED.search(marks)))
+        apart = tag in _ASIDE or (names.get("role") or "").lower() in _ROLES or "hidden" in names
         self._number += 1
+        if tag not in ("html", "body", "article", "main") and _MARKED.search(marks):
+            self.marked[self._number] = any(
+                all(_MARKED.search(part) for part in re.split("[-_]+", name)) for name in marks.split())
         self._open.append((tag, self._number, apart, tag in _HIDDEN))
 
     def handle_startendtag(self, tag, attrs):
@@ -105,7 +115,7 @@ class _Blocks(HTMLParser):
         self._flush()
 
 
-def _content_paths(blocks: list[tuple[tuple, str, bool]]) -> set[tuple]:
+def _content_paths(blocks: list[tuple[tuple, str, set]]) -> set[tuple]:
     """The tag paths whose fused ratio reaches the page's threshold."""
     paths: dict[tuple, list[float]] = {}
     for path, text, _ in blocks:
@@ -123,7 +133,7 @@ def _content_paths(blocks: list[tuple[tuple, str, bool]]) -> set[tuple]:
     return {path for path, ratio in zip(paths, fused) if ratio >= min(fused.std(), fused.max())}
 
 
-def _article(blocks: list[tuple[tuple, str, bool]]) -> tuple:
+def _article(blocks: list[tuple[tuple, str, set]]) -> tuple:
     """The path of the element that holds the whole article."""
     content = _content_paths(blocks)
     found = [(path, text) for path, text, _ in blocks if tuple(tag for tag, _ in path) in content]
@@ -141,12 +151,27 @@ def _article(blocks: list[tuple[tuple, str, bool]]) -> tuple:
     return around[:min(beside, default=depth)]
 
 
+def _apart(blocks: list[tuple[tuple, str, set]], marked: dict[int, bool]) -> set[int]:
+    """The marked elements that do not wrap the page's content."""
+    content = _content_paths(blocks)
+    held, total = dict.fromkeys(marked, 0), 0
+    for path, text, marks in blocks:
+        if tuple(tag for tag, _ in path) in content:
+            total += len(text)
+            for number in marks:
+                held[number] += len(text)
+    return {number for number, named in marked.items() if held[number] <= _WRAPS[named] * total}
+
+
 def main_text(html: str | None) -> str:
     """The article's text blocks in page order, joined by one space; a null or empty page has none."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    blocks = [block for block in parser.blocks if not block[2]]
+    blocks = parser.blocks
+    if blocks and parser.marked:
+        apart = _apart(blocks, parser.marked)
+        blocks = [block for block in blocks if not block[2] & apart]
     if not blocks:
         return ""
     article = _article(blocks)

@@ -109,6 +109,13 @@ def test_title_and_lead_beside_a_long_part_are_kept(wrapper, inner):
     assert text.startswith("Title Lead A long") and text.endswith("on. End")
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "page no-sidebar", "with-comments"])
+def test_a_wrapper_that_mentions_a_layout_part_is_kept(name):
+    page = (f'<body><div class="{name}"><h1>Title</h1><p>A long sentence, with commas, goes on.</p><p>More, here.</p>'
+            '<div class="sidebar"><p>Popular: a, b.</p></div></div></body>')
+    assert main_text(page) == "Title A long sentence, with commas, goes on. More, here."
+
+
 def test_vector_groups_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(60, 16))
