@@ -1,7 +1,8 @@
 """Licence notices in documents, by named phrases and by an exact set-similarity join.
 
 A line of text matches a notice if it contains at least ``CONTAINED`` of the
-notice's distinct words.  The join finds every such line with few comparisons:
+notice's distinct words.  Long notices are often wrapped, so they are also looked
+for in overlapping runs of words.  The join finds all matches with few comparisons:
 words are ordered by how many lines have them, rarest first; a match must share
 a word among the first few of both sides (prefix filter), have enough words
 (length filter), and have enough of them left after the shared one (positional
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from tallyframe.sources.tables import read_table
 
 CONTAINED = 0.8
+#: Notices of at least so many distinct words are also found across lines; a few words may meet there by chance.
+WRAPPED = 10
 
 #: Phrases whose words stand one after the other, and their labels.
 PHRASES = {
@@ -89,9 +92,21 @@ def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFra
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
+def _runs(text: Column, vocabulary: Column, length: int) -> Column:
+    """The words of ``vocabulary`` in runs of ``text`` that hold any ``length`` words in a row."""
+    def cut(found: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(found) - length - 1, F.lit(0)), F.lit(length))
+        return F.transform(starts, lambda at: F.array_intersect(vocabulary, F.slice(found, at + 1, 2 * length)))
+
+    return F.flatten(F.transform(F.array(words(text)), cut))
+
+
 def notice_matches(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
                    contained: float = CONTAINED) -> DataFrame:
-    """``(doc_id, line, label, containment)`` for every line that contains a notice's words."""
+    """``(doc_id, line, label, containment)`` for every line that contains a notice's words.
+
+    ``line`` is null for a run of words, which may go over several lines.
+    """
     spark = docs.sparkSession
     vocabulary = sorted({word for _, text in notices for word in text.split()})
     lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "text"))
@@ -107,12 +122,16 @@ def notice_matches(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
                                                F.ceil(F.size("words") * contained - 1e-9).alias("needed"))
     heads = (sized.select("*", F.posexplode("notice_words").alias("notice_at", "word"))
              .where("notice_at <= size - needed"))
-    mine = (lines.select("doc_id", "line", F.array_intersect(F.array(*map(F.lit, order)), F.split("text", _BETWEEN)).alias("mine"))
+    ranked = F.array(*map(F.lit, order))
+    longest = max(len(text.split()) for _, text in notices)
+    runs = docs.select("doc_id", F.lit(None).cast("int").alias("line"),
+                       F.explode(_runs(F.col("text"), ranked, longest)).alias("mine"))
+    mine = (lines.select("doc_id", "line", F.array_intersect(ranked, F.split("text", _BETWEEN)).alias("mine")).union(runs)
             .where(F.size("mine") >= least)
             .select("*", F.posexplode("mine").alias("line_at", "word")))
     overlap = F.size(F.array_intersect("mine", "notice_words"))
     return (mine.join(F.broadcast(heads), "word")
-            .where("size(mine) >= needed")
+            .where(f"size(mine) >= needed and (line is not null or size >= {WRAPPED})")
             .where("least(size - notice_at, size(mine) - line_at) >= needed")
             .where(overlap >= F.col("needed"))
             .select("doc_id", "line", "label", (overlap / F.col("size")).alias("containment")).distinct())
@@ -121,7 +140,7 @@ def notice_matches(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the places of licence phrases, the labels of phrases and notices, and a score.
 
-    The score is the largest share of a notice's words in one line, of at least ``CONTAINED``, or 0.
+    The score is the largest share of a notice's words in one line or run, of at least ``CONTAINED``, or 0.
     Documents with the same id share the labels of notices.
     """
     docs = read_table(spark, data_dir, "documents")

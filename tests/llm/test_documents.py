@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -129,6 +130,15 @@ def test_licences(spark):
     assert places == {0: [("mit", 3)], 1: [("cc-by", 3)]}
 
 
+@pytest.mark.parametrize("before", [0, 20, 45, 200])
+def test_wrapped_licence_notices(spark, before):
+    long = [(label, notice) for label, notice in licenses.NOTICES if len(notice.split()) > 15]
+    texts = [" ".join(_prose(9, before)) + "\n" + "\n".join(textwrap.wrap(notice, 40)) + "\n" + " ".join(_prose(10, before))
+             for _, notice in long]
+    got = {(r.doc_id, r.label) for r in licenses.notice_matches(_docs(spark, texts)).where("containment = 1").collect()}
+    assert got >= {(i, label) for i, (label, _) in enumerate(long)}
+
+
 def test_growing_the_tree_moves_rows_only_to_the_new_shard(spark):
     tree = shards.even_tree(24)
     rows = shards.place_documents(_docs(spark, ["é"] * 3000 + [None]), tree, shards.with_shard(tree)).collect()
