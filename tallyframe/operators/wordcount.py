@@ -89,6 +89,26 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("rank", "word", "n")
 
 
+def distinctive_words(counts: DataFrame, k: int = 10, file_col: str = "file_name") -> DataFrame:
+    """``(file, rank, word, n, score)``: the ``k`` words that set each file apart from the others.
+
+    ``counts`` has one row ``(file, word, n)`` per word of a file.  The score
+    is ``n`` times the natural logarithm of the number of files with words
+    over the number of files with this word, rounded to 6 decimals; words of
+    every file are left out.  Equal scores are ordered by the word's bytes.
+    Spark keeps the best ``k`` of each file in every task before it brings
+    a file's rows together, so a large file is never sorted whole.
+    """
+    files = counts.select(F.count_distinct(file_col)).scalar()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_files"))
+    score = F.round(F.col("n") * F.log(files / F.col("_files")), 6)
+    scored = (counts.join(spread, "word").where(F.col("_files") < files)
+              .select(file_col, "word", "n", score.alias("score")))
+    best = Window.partitionBy(file_col).orderBy(F.col("score").desc(), F.col("word"))
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        file_col, "rank", "word", "n", "score")
+
+
 def distinct_word_estimate(words: DataFrame, word: str = "word",
                            relative_sd: float = 0.01) -> DataFrame:
     """One row ``distinct_words``: HyperLogLog++ estimate of distinct words.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import readings as rd
+from tallyframe.operators.spells import day_spells
 from tallyframe.session import checkpointed, fresh_dir
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.textio import write_key_value_text
@@ -77,6 +78,35 @@ def temperature_bands_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return rd.band_counts(_once(banded), by=["day"])
 
 
+def _banded_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct valid reading with a time: ``reading_id, station_id, day, band`` (NULL between the bands)."""
+    rows = _readings(spark, data_dir, "reading_id", "station_id", "observed_at", "value").where(
+        F.col("observed_at").isNotNull())
+    parsed = rd.parse_readings(rows)
+    return _once(parsed.where(F.col("status") == rd.OK).select(
+        "reading_id", "station_id", rd.utc_day(parsed, "observed_at").alias("day"), "band"))
+
+
+def station_band_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station its hot and cold spells: unbroken runs of days with such readings."""
+    banded = _banded_days(spark, data_dir).where(F.col("band").isNotNull())
+    return day_spells(banded, ["station_id", "band"], count="readings")
+
+
+def station_weekly_band_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and ISO week the share of valid readings that are Hot and that are Cold."""
+    readings = _banded_days(spark, data_dir)
+    # A week belongs to the year of its Thursday.
+    thursday = F.date_add(F.date_trunc("week", "day").cast("date"), 3)
+
+    def share(band: str):
+        return F.avg(F.when(F.col("band") == band, 1.0).otherwise(0.0))
+
+    return readings.groupBy("station_id", F.year(thursday).alias("iso_year"),
+                            F.weekofyear("day").alias("iso_week")).agg(
+        F.count(F.lit(1)).alias("readings"), share(rd.HOT).alias("hot_share"), share(rd.COLD).alias("cold_share"))
+
+
 def _valid_finite(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     parsed = rd.parse_readings(_readings(spark, data_dir, "reading_id", "station_id", "value"),
                                allow_specials=False)
@@ -166,6 +196,22 @@ SELECT CAST(observed_at AS DATE) AS day, band, count(DISTINCT reading_id)::BIGIN
 FROM (""" + _BANDED_SQL + r""") WHERE band IS NOT NULL AND observed_at IS NOT NULL
 GROUP BY day, band"""
 
+STATION_BAND_SPELLS_SQL = r"""
+WITH d AS (SELECT station_id, band, CAST(observed_at AS DATE) AS day, count(DISTINCT reading_id) AS n
+           FROM (""" + _BANDED_SQL + r""") WHERE band IS NOT NULL AND observed_at IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, day - (row_number() OVER (PARTITION BY station_id, band ORDER BY day))::INTEGER AS run FROM d)
+SELECT station_id, band, min(day) AS first_day, max(day) AS last_day, count(*)::BIGINT AS days,
+       sum(n)::BIGINT AS readings
+FROM r GROUP BY station_id, band, run"""
+
+STATION_WEEKLY_BAND_SHARE_SQL = r"""
+WITH d AS (SELECT DISTINCT reading_id, station_id, observed_at, band
+           FROM (""" + _BANDED_SQL + r""") WHERE t IS NOT NULL AND observed_at IS NOT NULL)
+SELECT station_id, isoyear(observed_at)::INTEGER AS iso_year, week(observed_at)::INTEGER AS iso_week,
+       count(*)::BIGINT AS readings, avg((coalesce(band, '') = 'Hot')::INTEGER) AS hot_share,
+       avg((coalesce(band, '') = 'Cold')::INTEGER) AS cold_share
+FROM d GROUP BY ALL"""
+
 READING_PARSE_SQL = r"""
 WITH d AS (SELECT DISTINCT reading_id, station_id, observed_at, value FROM reading_lines),
 p AS (SELECT *, CASE WHEN value IS NULL THEN NULL ELSE

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import records as rec
 from tallyframe.operators.classify import patient_features, train_and_predict
+from tallyframe.operators.itemsets import label_rules
 from tallyframe.session import checkpointed, fresh_dir
 from tallyframe.sources.tables import read_table
 
@@ -47,6 +48,14 @@ def patient_symptom_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                              "symptoms", "symptom", "patients")
 
 
+def symptom_status_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of symptoms that at least one patient in a hundred has together with a status, and how telling they are."""
+    patients = read_table(spark, data_dir, "patients").select(
+        F.array_distinct(rec.items_of(F.col("symptoms"))).alias("symptoms"), "patient_status")
+    rules = label_rules(patients, "symptoms", "patient_status", count="patients")
+    return rules.withColumn("symptoms", F.concat_ws(", ", "symptoms"))
+
+
 def science_marks_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of science marks on mathematics marks."""
     return rec.linear_fit(read_table(spark, data_dir, "students"), "marks_math",

@@ -77,6 +77,13 @@ def word_file_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.word_file_frequency(_text(spark, data_dir, "file_name", "value"))
 
 
+def file_distinctive_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each file apart from the other files, ranked."""
+    # Saved once for the number of files, the files of each word and the scores.
+    counts = wc.word_count(_text(spark, data_dir, "file_name", "value"), "space", by=["file_name"])
+    return wc.distinctive_words(counts.transform(checkpointed), k)
+
+
 def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent space-split words, ranked."""
     return wc.top_words(wc.word_count(_text(spark, data_dir, "value"), "space"), k)
@@ -175,6 +182,15 @@ FROM (SELECT file_name, unnest(string_split(line, ' ')) AS word FROM l)
 WHERE word <> ''
 GROUP BY word"""
 
+FILE_DISTINCTIVE_WORDS_SQL = r"""
+WITH c AS (""" + WORD_COUNT_PER_FILE_SQL + r"""),
+f AS (SELECT count(DISTINCT file_name) AS files FROM c),
+d AS (SELECT word, count(*) AS d FROM c GROUP BY word),
+s AS (SELECT file_name, word, n, round(n * ln((SELECT files FROM f) / d), 6) AS score
+      FROM c JOIN d USING (word) WHERE d < (SELECT files FROM f))
+SELECT file_name, (row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word))::INTEGER AS rank, word, n, score
+FROM s QUALIFY rank <= 10"""
+
 TOP_WORDS_SQL = r"""
 WITH c AS (""" + WORD_COUNT_SPACE_SQL + r""")
 SELECT (row_number() OVER (ORDER BY n DESC, word ASC))::INTEGER AS rank, word, n

@@ -49,9 +49,9 @@ def test_tall_and_wide_shapes_as_given(spark):
     assert int_grid(spark, tall, (3, 2)) == as_dict([[19, 22], [43, 50], [67, 78]])
     wide = dense_lines("A", [[1, 2, 3], [4, 5, 6]]) + dense_lines("B", [[7, 8], [9, 10], [11, 12]])
     assert int_grid(spark, wide, (2, 2)) == as_dict([[58, 64], [139, 154]])
-    # A shape with too few rows still lists every row A has.
+    # A shape with too few rows still lists every row A has, as zeros.
     got = int_grid(spark, tall, (2, 2))
-    assert got[(2, 0)] == 67 and len(got) == 6
+    assert got == as_dict([[19, 22], [43, 50], [0, 0]])
 
 
 def test_latest_duplicate_wins_and_tags(spark):
@@ -109,10 +109,10 @@ def test_shape_limits_the_products(spark):
     a = spark.range(30).selectExpr("1L AS pair_id", "id - 5 AS i", "0L AS j", "1.0D AS av")
     b = spark.range(40).selectExpr("1L AS pair_id", "0L AS j", "id - 5 AS k", "id + 1.0D AS bv")
     left, right = mx.shaped_operands(a, b, F.lit(2), F.lit(3))
-    # 30 rows by 3 columns inside, and 2 rows inside by the other 37 columns.
-    assert left.join(right, ["pair_id", "j", "part"]).count() == 30 * 3 + 2 * 37
+    assert left.join(right, ["pair_id", "j"]).count() == 2 * 3
     cells = {(r["row_idx"], r["col_idx"]): r["value"] for r in mx.matmul(a, b, shape=(2, 3)).collect()}
-    assert cells == {(i, k): k + 6.0 for i in range(-5, 25) for k in range(-5, 35) if 0 <= i < 2 or 0 <= k < 3}
+    assert cells == {(i, k): k + 6.0 if 0 <= i < 2 and 0 <= k < 3 else 0.0
+                     for i in range(-5, 25) for k in range(-5, 35) if 0 <= i < 2 or 0 <= k < 3}
 
 
 def test_products_match_numpy(spark):

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 import math
+import random
 
 from pyspark.sql import functions as F
 
 from tallyframe.operators import readings as rd
+from tallyframe.operators.spells import day_spells
 from tallyframe.plans import reading_jobs
 
 # Reading lines are made up for the tests.
@@ -65,6 +68,23 @@ def test_quantiles_within_one_percent_rank(spark, sf001):
         assert below <= (r["q"] + 0.01) * n
 
 
+def test_spells_match_a_plain_run_finder(spark):
+    rng = random.Random(4)
+    rows = [(key, datetime.date(2026, 2, 20) + datetime.timedelta(rng.randrange(40)))
+            for key in ("a", "b", None) for _ in range(45)] + [("single", datetime.date(2026, 1, 1)), ("none", None)]
+    df = spark.createDataFrame(rows, "key string, day date")
+    got = sorted(map(tuple, day_spells(df, ["key"]).collect()), key=repr)
+    want = []
+    for key in {key for key, day in rows if day}:
+        days = [day for other, day in rows if other == key]
+        for day in sorted(set(days)):
+            if want and want[-1][0] == key and (day - want[-1][2]).days == 1:
+                want[-1] = (key, want[-1][1], day, want[-1][3] + 1, want[-1][4] + days.count(day))
+            else:
+                want.append((key, day, day, 1, days.count(day)))
+    assert got == sorted(want, key=repr) and ("single", rows[-2][1], rows[-2][1], 1, 1) in got
+
+
 def test_lateness_flags(spark):
     rows = [(1, 7, "2026-01-01 00:00:00", "2026-01-01 00:30:00"),
             (2, 7, "2026-01-01 00:00:00", "2026-01-01 02:00:00"),

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
+from itertools import chain, combinations
 
 from pyspark.sql import functions as F
 
 from tallyframe.operators import records as rec
 from tallyframe.operators.classify import patient_features, train_and_predict
+from tallyframe.operators.itemsets import label_rules
 from tallyframe.plans import record_jobs
 
 # Students and their marks, made up for the tests.
@@ -34,11 +37,49 @@ def test_bar_and_scatter_series(spark):
 
 
 def test_symptoms_are_counted_once_per_patient(spark):
-    rows = [(1, "Fever, Cough"), (2, "fever ,  fever,"), (3, None), (4, ""), (5, "Chest Pain")]
+    rows = [(1, "Hiccups, Itch"), (2, "hiccups ,  hiccups,"), (3, None), (4, ""), (5, "Stiff Neck")]
     df = spark.createDataFrame(rows, "patient_id long, symptoms string")
     got = {r["symptom"]: r["patients"]
            for r in rec.items_per_key(df, "patient_id", "symptoms", "symptom", "patients").collect()}
-    assert got == {"fever": 2, "cough": 1, "chest pain": 1}
+    assert got == {"hiccups": 2, "itch": 1, "stiff neck": 1}
+
+
+def rules_by_hand(rows, least_share):
+    """Every set of items with every label, counted one by one."""
+    rows = [(set(items or []), label) for items, label in rows if label is not None]
+    every = sorted(set().union(*[items for items, _ in rows])) if rows else []
+    out = {}
+    for chosen in chain.from_iterable(combinations(every, k) for k in range(1, len(every) + 1)):
+        having = [label for items, label in rows if items.issuperset(chosen)]
+        for label in set(having):
+            n, share = having.count(label), sum(other == label for _, other in rows) / len(rows)
+            if n / len(rows) >= least_share:
+                out[chosen, label] = (len(having), n, n / len(having), n / len(having) / share)
+    return out
+
+
+def test_rules_equal_a_count_of_all_subsets(spark):
+    rng = random.Random(11)
+    items = ["i", "itch", "l", "é", "hiccups", "stiff neck"]
+    rows = [([x for x in items if rng.random() < 0.5], rng.choice(["home", "stays", "l"])) for _ in range(697)]
+    rows += [([], "home"), (None, "stays"), (["itch"], None), (["rare"], "home")]
+    for part, share in ((rows, 0.01), (rows[:100], 0.05), ([], 0.01), ([(["itch"], None)], 0.01)):
+        df = spark.createDataFrame(part, "found array<string>, label string")
+        got = {(tuple(r["found"]), r["label"]): tuple(r)[2:] for r in label_rules(df, "found", "label", share).collect()}
+        want = rules_by_hand(part, share)
+        assert got.keys() == want.keys()
+        assert all(abs(a - b) < 1e-9 for key in want for a, b in zip(got[key], want[key]))
+
+
+def test_symptom_rules_on_tables(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        patients = spark.read.parquet(os.path.join(data_root, folder, "patients.parquet")).collect()
+        rows = [([s.strip(" ").lower() for s in (p["symptoms"] or "").split(",") if s.strip(" ")], p["patient_status"])
+                for p in patients]
+        got = record_jobs.symptom_status_rules(spark, os.path.join(data_root, folder)).collect()
+        want = rules_by_hand(rows, 0.01)
+        assert {(r["symptoms"], r["patient_status"]): (r["patients"], r["matching"]) for r in got} == {
+            (", ".join(chosen), status): counts[:2] for (chosen, status), counts in want.items()}
 
 
 def test_regression_with_equal_x_is_null(spark):
