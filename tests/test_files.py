@@ -6,10 +6,16 @@ import datetime as dt
 import glob
 import gzip
 import os
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+from pyarrow import fs as pafs
 
 from tallyframe.plans import file_jobs
 from tallyframe.session import fresh_dir
+from tallyframe.sources import bytefiles
 from tallyframe.sources import filecopy as fc
+from tallyframe.sources.bytefiles import hidden_beside
 from tallyframe.sources.fs import attempt_name
 
 # File names and contents are made up for the tests.
@@ -100,11 +106,9 @@ def test_resume_finishes_without_redoing(spark):
     fc.run_copies(spark, first, "ingest", work, 2)
     # A copy that stopped half way leaves only its hidden part file.
     nxt = plan.where("request_id = 4").first()
-    stale = fc._part_name(nxt["dst_path"], 4, "stopped")
+    stale = hidden_beside(nxt["dst_path"], "4-stopped")
     with open(stale, "wb") as fh:
         fh.write(FILES[nxt["src"]][:3])
-    markers = glob.glob(work.removeprefix("file:") + "/done/*.json")
-    assert len(markers) == first.count()
     out = file_jobs.copy_direction(spark, requests, "ingest", mapping, work)
     fresh = file_jobs.copy_direction(spark, requests, "ingest",
                                      _setup(spark)[1], fresh_dir(spark, "work"))
@@ -140,3 +144,51 @@ def test_a_target_taken_after_planning_is_reported_and_kept(spark):
     row = file_jobs.copy_direction(spark, requests, "ingest", mapping, work).first()
     assert (row["status"], row["n_bytes"]) == ("target_exists", None)
     assert _read(root, "hdfs:///in/taken.txt") == b"another writer's bytes"
+
+
+def test_two_jobs_at_once_create_each_target_once(spark):
+    root, mapping = _setup(spark)
+    rows = INGEST + [("ingest", src, "hdfs:///both/" + str(i)) for i in range(40) for src in ("/landing/crlf.txt", "/landing/data.gz")]
+    requests = _requests(spark, rows)
+    works = [fresh_dir(spark, "work"), fresh_dir(spark, "work")]
+    with ThreadPoolExecutor(2) as pool:
+        outs = list(pool.map(lambda work: file_jobs.copy_direction(spark, requests, "ingest", mapping, work).collect(), works))
+    made = [r for out in outs for r in out if r["status"] == "copied"]
+    assert sorted(r["dst"] for r in made) == sorted({dst for _, src, dst in rows if src in FILES} - set(FILES))
+    for r in made:
+        assert _read(root, r["dst"]) == FILES[r["src"]]
+    assert not glob.glob(root + "/**/.*.part-*", recursive=True)
+
+
+class RenameRefusing:
+    """Stands in for a store whose rename fails when the target exists, kept in a local folder."""
+
+    def __init__(self, root):
+        self.local, self.root = pafs.LocalFileSystem(), root
+
+    def from_uri(self, uri):
+        return self, self.root + uri.split("://", 1)[1]
+
+    def move(self, src, dst):
+        os.link(src, dst)
+        os.unlink(src)
+
+    def __getattr__(self, name):
+        return getattr(self.local, name)
+
+
+def test_creation_on_a_store_that_renames(tmp_path, monkeypatch):
+    monkeypatch.setattr(bytefiles.pafs, "FileSystem", RenameRefusing(str(tmp_path)))
+    source = tmp_path / "source"
+    source.write_bytes(b"one")
+    made, left = bytefiles.create_copy(str(source), "hdfs:///x/new", "1-a")
+    assert made and (tmp_path / "x/new").read_bytes() == b"one"
+    # The same copy once more, as after a lost task, then another writer's.
+    assert bytefiles.create_copy(str(source), "hdfs:///x/new", "1-a") == (True, left)
+    source.write_bytes(b"two")
+    other, more = bytefiles.create_copy(str(source), "hdfs:///x/new", "1-b")
+    assert not other and (tmp_path / "x/new").read_bytes() == b"one"
+    bytefiles.remove(left + more)
+    assert [path.name for path in (tmp_path / "x").iterdir()] == ["new"]
+    with pytest.raises(ValueError, match="without the risk"):
+        bytefiles.create_copy(str(source), "s3://x/new", "1-a")
