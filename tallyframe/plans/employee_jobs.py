@@ -143,6 +143,40 @@ def export_into_table(spark: SparkSession, lines: DataFrame, table: str,
     return spark.table(table).select("emp_id", "emp_department", "salary")
 
 
+def transfer_and_compare(spark: SparkSession, source: DataFrame, work_dir: str, table: str) -> DataFrame:
+    """Move ``source`` to the new ``table`` through delimited text files; report what became of each row.
+
+    Returns ``(emp_id, outcome, new_department, new_salary)`` for every row of
+    ``source``, whose keys are unique.  ``outcome`` is 'not_written' for a row
+    that no line can hold, 'refused' for one that the table doesn't take,
+    'changed' for one that arrived with other values, else 'same'.  Lines,
+    rejected rows and the load's plan lie in ``work_dir``, where the folder
+    ``lines`` must not exist.
+    """
+    folder = work_dir.rstrip("/")
+    import_rows_to_text(source, f"{folder}/lines", f"{folder}/rejects")
+    catalog.create_table(spark, table)
+    # Numbered once, so that the load's checks agree on the numbers.
+    lines = spark.read.text(f"{folder}/lines").withColumn("line_id", F.monotonically_increasing_id()).transform(checkpointed)
+    loaded = export_into_table(spark, lines, table, folder).select(
+        F.col("emp_id").alias("_id"), F.col("emp_department").alias("new_department"), F.col("salary").alias("new_salary"))
+    rejects = spark.read.parquet(f"{folder}/rejects").select(F.col("emp_id").alias("_rejected"))
+    same = F.col("emp_department").eqNullSafe(F.col("new_department")) & F.col("salary").eqNullSafe(F.col("new_salary"))
+    outcome = (F.when(F.col("_rejected").isNotNull(), "not_written").when(F.col("_id").isNull(), "refused")
+               .when(same, "same").otherwise("changed"))
+    return (source.join(loaded, F.col("emp_id") == F.col("_id"), "left")
+            .join(rejects, F.col("emp_id") == F.col("_rejected"), "left")
+            .select("emp_id", outcome.alias("outcome"), "new_department", "new_salary"))
+
+
+def employee_transfer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the employee table to a second table through text files and report which rows arrive unchanged."""
+    database = "employees_" + uuid.uuid4().hex[:12]
+    catalog.create_database(spark, database, fresh_dir(spark, "employee_copy_db"))
+    return transfer_and_compare(spark, read_table(spark, data_dir, "employee"), fresh_dir(spark, "employee_transfer"),
+                                f"`{database}`.`employee_copy`")
+
+
 def import_table(spark: SparkSession, url: str, table: str, path: str, split_by: str = "emp_id",
                  partitions: int = 1, properties: dict | None = None) -> None:
     """Import a database table over JDBC into a new folder of delimited lines.
@@ -163,8 +197,8 @@ def export_table(spark: SparkSession, path: str, url: str, table: str, work_dir:
 
     The target's schema is read first (a missing table fails).  Lines are
     parsed and checked against the target's keys; unloadable lines are
-    written with their reason to ``work_dir/quarantine`` and the rest are
-    inserted from ``partitions`` parallel tasks.
+    written with their reason to ``work_dir/attempt-*/quarantine`` and the
+    rest are inserted from ``partitions`` parallel tasks.
     """
     from tallyframe.sources import jdbc
 
@@ -174,7 +208,8 @@ def export_table(spark: SparkSession, path: str, url: str, table: str, work_dir:
     lines = spark.read.text(path).withColumn(
         "line_id", F.monotonically_increasing_id()).transform(checkpointed)
     rows, quarantine = emp.loadable_rows(emp.parse_employee_lines(lines), target)
-    quarantine.write.mode("errorifexists").parquet(work_dir.rstrip("/") + "/quarantine")
+    quarantine.write.mode("errorifexists").parquet(
+        f"{work_dir.rstrip('/')}/{attempt_name()}/quarantine")
     jdbc.append_rows(rows.select("emp_id", "emp_department", "salary"), url, table, partitions,
                      properties)
 
@@ -236,6 +271,14 @@ SELECT emp_id, emp_id::VARCHAR || ',' || coalesce(emp_department, 'null') || ','
 FROM employee
 WHERE emp_department IS NULL OR NOT regexp_matches(emp_department, '[,\r\n]')"""
 
+EMPLOYEE_TRANSFER_RECONCILE_SQL = r"""
+WITH n AS (SELECT *, CASE WHEN regexp_matches(emp_department, '[,\r\n]') THEN 'not_written'
+                          WHEN length(emp_department) > 50 THEN 'refused'
+                          WHEN emp_department = 'null' THEN 'changed' ELSE 'same' END AS outcome FROM employee)
+SELECT emp_id, outcome, CASE WHEN outcome = 'same' THEN emp_department END AS new_department,
+       CASE WHEN outcome IN ('same', 'changed') THEN salary END AS new_salary
+FROM n"""
+
 TABLE_EXPORT_SQL = "WITH " + _PARSE_EXPORT_SQL + r""",
 ok AS (SELECT * FROM parsed WHERE status = 'ok'),
 bad AS (SELECT line_id FROM ok WHERE emp_id IS NULL

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import wordcount as wc
-from tallyframe.operators.ordering import number_snapshot, sorted_snapshot
+from tallyframe.operators.ordering import number_snapshot, sorted_snapshot, with_positions
 from tallyframe.session import checkpointed, fresh_dir
+from tallyframe.sources.onefile import write_one_file
+from tallyframe.sources.rawtext import file_words
 from tallyframe.sources.tables import read_table
-from tallyframe.sources.textio import write_key_value_text
+from tallyframe.sources.textio import read_key_value_text, write_key_value_text
 
 
 def _text(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -120,22 +122,48 @@ def line_tokens_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
                        "token")
 
 
+def _counts_snapshot(counts: DataFrame) -> DataFrame:
+    """``word<TAB>n`` lines in the order of the words' bytes."""
+    return sorted_snapshot(counts.select("word", F.concat_ws("\t", "word", F.col("n").cast("string")).alias("line")), ["word"])
+
+
 def word_count_text_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Space-split counts written as one byte-ordered text file.
+    """Space-split counts written as one byte-ordered text file; returns ``(position, line)`` of its lines."""
+    snapshot = _counts_snapshot(wc.word_count(_text(spark, data_dir, "value"), "space"))
+    write_one_file(snapshot, "line", fresh_dir(spark, "word_count_text_output"))
+    return number_snapshot(snapshot).select("position", "line")
+
+
+def word_count_space_raw_text_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of tokens between single spaces, written as one byte-ordered text file and read back from it."""
+    out = fresh_dir(spark, "word_count_space_raw_text_output")
+    write_one_file(_counts_snapshot(wc.word_count(_text(spark, data_dir, "value"), "space_raw")), "line", out)
+    counts = read_key_value_text(spark, out).withColumn("line", F.concat_ws("\t", "word", F.col("n").cast("string")))
+    return with_positions(counts, ["word"]).select("position", "line", "word", "n")
+
+
+def word_location_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file and line where each word occurs, also written as one sorted file."""
+    rows = _text(spark, data_dir, "file_name", "line_no", "value")
+    entries = wc.tokens(rows, "space", keep=["file_name", "line_no"]).distinct()
+    lines = entries.withColumn("line", F.concat_ws("\t", "word", "file_name", F.col("line_no").cast("string")))
+    snapshot = sorted_snapshot(lines, ["word", "file_name", "line_no"])
+    write_one_file(snapshot, "line", fresh_dir(spark, "word_location_index"))
+    return number_snapshot(snapshot).select("position", "word", "file_name", "line_no")
+
 
-    Returns ``(position, line)`` for the file's lines.  The lines are ordered
-    by a distributed range sort; only the final write of the single file runs
-    in one task, which streams the already-sorted partitions in order.
+def count_words_in_stored_files(spark: SparkSession, folders: list[str], output_path: str,
+                                quarantine_path: str) -> DataFrame:
+    """Space-split counts of all plain and gzip files below ``folders``, written as ``word<TAB>n`` lines.
+
+    Names of damaged compressed files go to ``quarantine_path``.  Both output
+    folders must not exist.  See :mod:`tallyframe.sources.rawtext`.
     """
-    counts = wc.word_count(_text(spark, data_dir, "value"), "space")
-    lines = counts.select(
-        "word", F.concat_ws("\t", F.col("word"), F.col("n").cast("string")).alias("line"))
-    snapshot = sorted_snapshot(lines, ["word"])
-    out = fresh_dir(spark, "word_count_text_output")
-    # Reading the sorted snapshot's partitions in order through one task
-    # writes the single file in byte order without sorting again.
-    snapshot.coalesce(1).select("line").write.mode("errorifexists").text(out)
-    return number_snapshot(snapshot).select("position", "line")
+    words = file_words(spark, folders).transform(checkpointed)
+    words.where("damaged IS NOT NULL").select("damaged").write.mode("errorifexists").text(quarantine_path)
+    counts = wc.merge_counts(words.where("damaged IS NULL")).transform(checkpointed)
+    write_key_value_text(counts, "word", "n", output_path)
+    return counts
 
 
 # Reference SQL (DuckDB dialect) stating each job's result directly from the
@@ -201,6 +229,18 @@ WITH c AS (""" + WORD_COUNT_SPACE_SQL + r""")
 SELECT (row_number() OVER (ORDER BY word))::BIGINT AS position, word || chr(9) || n::VARCHAR AS line
 FROM c"""
 
+WORD_COUNT_SPACE_RAW_TEXT_OUTPUT_SQL = r"""
+WITH c AS (""" + WORD_COUNT_SPACE_RAW_SQL + r""")
+SELECT (row_number() OVER (ORDER BY word))::BIGINT AS position, word || chr(9) || n::VARCHAR AS line, word, n
+FROM c"""
+
+WORD_LOCATION_INDEX_SQL = r"""
+WITH l AS (SELECT file_name, line_no, unnest(lines) AS line FROM (""" + _LINES_SQL + r""")),
+e AS (SELECT DISTINCT word, file_name, line_no
+      FROM (SELECT file_name, line_no, unnest(string_split(line, ' ')) AS word FROM l) WHERE word <> '')
+SELECT (row_number() OVER (ORDER BY word, file_name, line_no))::BIGINT AS position, word, file_name, line_no
+FROM e"""
+
 TEXT_LINES_SPLIT_SQL = r"""
 WITH d AS (SELECT DISTINCT line_id, file_name, line_no, value FROM text_lines),
      s AS (SELECT line_id, file_name, line_no,

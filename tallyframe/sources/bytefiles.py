@@ -14,6 +14,7 @@ import os
 import sys
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 
 from pyarrow import fs as pafs
 
@@ -43,6 +44,24 @@ def size_of(path: str) -> int | None:
     return info.size if info.type == pafs.FileType.File else None
 
 
+def files_below(folder: str) -> Iterator[tuple[str, int]]:
+    """``(path, size)`` of every file below ``folder``."""
+    local = local_path(folder)
+    if local is not None:
+        for found, _, names in os.walk(local, onerror=_fail):
+            for name in names:
+                yield f"{found}/{name}", os.path.getsize(f"{found}/{name}")
+        return
+    store, inner = pafs.FileSystem.from_uri(folder)
+    for info in store.get_file_info(pafs.FileSelector(inner, recursive=True)):
+        if info.type == pafs.FileType.File:
+            yield folder.rstrip("/") + info.path[len(inner.rstrip("/")):], info.size
+
+
+def _fail(error: OSError) -> None:
+    raise error
+
+
 def open_read(path: str):
     """A seekable binary reader."""
     local = local_path(path)
@@ -160,10 +179,11 @@ def create_copy(src: str, dst: str, label: str) -> tuple[bool, list[str]]:
 
 
 def remove(paths: list[str]) -> None:
-    """Remove hidden files that :func:`create_copy` named."""
+    """Remove hidden files that :func:`create_copy` named; a task that runs again finds some gone."""
     for path in paths:
-        if local_path(path) is not None:
-            os.unlink(local_path(path))
-        else:
-            store, inner = pafs.FileSystem.from_uri(path)
-            store.delete_file(inner)
+        with suppress(FileNotFoundError):
+            if local_path(path) is not None:
+                os.unlink(local_path(path))
+            else:
+                store, inner = pafs.FileSystem.from_uri(path)
+                store.delete_file(inner)

@@ -14,7 +14,7 @@ def start_file_ingest(stream: DataFrame, mapping: list, status_dir: str, work_di
                       checkpoint: str, partitions: int | None = None, **trigger):
     """Copy each micro-batch's ingest requests and append their outcomes.
 
-    A batch's copy plan and finished-copy markers live under
+    A batch's copy plan and finished copies are recorded under
     ``work_dir/batch=<id>``; a replayed batch reuses them, so its outcomes
     are those of its first attempt and no copy is repeated.  Targets written
     by earlier batches exist when later batches are planned, so outcomes
