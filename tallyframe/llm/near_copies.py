@@ -1,16 +1,16 @@
-"""Near-duplicate documents by their rarest shared word runs, verified by banded alignment.
-
-Each document's four-word shingles are labelled with their occurrence number, and
-the sketch keeps the ``KEPT`` with the smallest hashes.  Texts that differ in a
-fifth of their words still share many of these.  Short texts also keep all their
-word pairs, one of which stays whole in any two short texts alike enough.
-
-Texts that share a shingle which few others have are all compared.  Of those that
-share a common one, each is first compared with a few leaders; then all that are not
-in one group yet are compared with each other, a block of texts at a time.  Counts
-of words rule out nearly all pairs before any alignment, and never a pair with an
-edit similarity of at least ``SIMILARITY``.  Such pairs are linked, and linked
-documents form a group.
+"""Near-duplicate documents by ordered MinHash sketches, verified by banded alignment.
+
+A document's shingles are runs of five words, labelled with how often the same run came
+before.  Each of ``TABLES`` hash functions picks the two with the smallest hashes, and the
+pair, in the order of the text, names a bucket (Marcais et al., 2019).  Unlike sets of
+shingles, this tells a text from one with the same passages in another order.  Short
+texts are also sketched by runs of two words.
+
+Each text of a bucket is first compared with the bucket's leader.  Only texts of a bucket
+that are in different groups afterwards are then compared with each other, all of them, a
+block at a time.  Counts of words rule out nearly all pairs before any alignment, and never
+a pair with an edit similarity of at least ``SIMILARITY``.  Such pairs are linked, and
+linked documents form a group.
 """
 
 from __future__ import annotations
@@ -28,18 +28,26 @@ from tallyframe.llm.components import components
 from tallyframe.session import checkpointed
 from tallyframe.sources.tables import read_table
 
-SHINGLE = 4
-#: Of evenly scattered changes to a fifth of the words, this many shingles miss less than one pair in a hundred.
-KEPT = 40
+SHINGLE = 5
+#: Of pairs with a fifth of their words changed at random, so many tables miss one in fifty.
+TABLES = 100
 #: Texts of at most so many words are also found by their word pairs.
-SHORT = 40
+SHORT = 125
 SIMILARITY = 0.8
-#: All texts that share a shingle are compared in one join if there are no more than this.
-SMALL_BUCKET = 32
-#: How many texts of a larger bucket a task compares with as many others at once.
-BLOCK = 512
+#: How many texts with a common leader a task compares with as many others at once.
+BLOCK = 2048
 #: Words are counted in this many slots, up to 255 each.
 SLOTS = 128
+#: Up to this count a slot's words are compared with all others at once; the rest only bounds them.
+LEVELS = 8
+#: Buckets with several texts are sent to every task if there are no more than this, and dealt otherwise.
+BROADCAST_ROWS = 500_000
+#: Word sequences of all texts to compare are sent to every task up to this size.
+BROADCAST_BYTES = 16 << 20
+
+_LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
+#: Multiplying by an odd number only changes the order of hashes.
+_ORDERS = mix(np.arange(1, TABLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 _SKETCH = "struct<n_words: int, digest: array<bigint>, buckets: array<bigint>, slots: binary>"
 
@@ -61,6 +69,32 @@ def _labelled_shingles(owner: np.ndarray, first: np.ndarray, word: np.ndarray, l
     return mix(shingle ^ (repeat * np.uint64(0x9E3779B97F4A7C15)))
 
 
+def _where_least(hashes: np.ndarray, owner: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each text the place of its least hash."""
+    found = np.flatnonzero(hashes == np.minimum.reduceat(hashes, starts)[owner])
+    return found if len(found) == len(starts) else found[np.unique(owner[found], return_index=True)[1]]
+
+
+def _ordered_minima(word: np.ndarray, count: np.ndarray, length: int) -> np.ndarray:
+    """The buckets of texts with ``count`` words each, at least one, by their runs of ``length`` words."""
+    first = np.concatenate([[0], np.cumsum(count)])
+    owner = np.repeat(np.arange(len(count)), count)
+    # A run starts at each word that enough others follow; a shorter text is a single run.
+    runs = np.maximum(count - length + 1, 1)
+    starting = np.arange(len(word)) - first[owner] < runs[owner]
+    shingle, owner = _labelled_shingles(owner, first, word, length)[starting], owner[starting]
+    starts = np.concatenate([[0], np.cumsum(runs)[:-1]])
+    buckets = np.empty((len(count), TABLES), np.uint64)
+    for table, order in enumerate(_ORDERS):
+        hashes = shingle * order
+        one = _where_least(hashes, owner, starts)
+        hashes[one] = _LAST
+        other = _where_least(hashes, owner, starts)
+        early, late = shingle[np.minimum(one, other)], shingle[np.maximum(one, other)]
+        buckets[:, table] = mix(mix(early + np.uint64(table)) + late + np.uint64(length))
+    return buckets
+
+
 def sketch_texts(texts: pa.Array) -> pa.Array:
     """Word count, a digest of the word sequence, the buckets (none without words) and word counts of each text."""
     found, word = hashed_words(texts)
@@ -74,17 +108,15 @@ def sketch_texts(texts: pa.Array) -> pa.Array:
     if len(filled):
         for k, salt in enumerate((np.uint64(1), np.uint64(1 << 40))):
             digest[filled, k] = np.add.reduceat(mix(word ^ mix(place + salt)), found.first[filled])
-        shingles = mix(_labelled_shingles(owner, found.first, word, SHINGLE))
-        pairs = _labelled_shingles(owner, found.first, word, 2)
-        slot = (word % np.uint64(SLOTS)).astype(np.int64)
-        for text in filled:
-            at, n = found.first[text], count[text]
-            # A text has its shingles' number of starts; a shorter one is a single shingle.
-            kept = shingles[at:at + max(1, n - SHINGLE + 1)]
-            if len(kept) > KEPT:
-                kept = np.partition(kept, KEPT - 1)[:KEPT]
-            buckets[text] = kept if n > SHORT else np.concatenate([kept, pairs[at:at + max(1, n - 1)]])
-            slots[text] = np.minimum(np.bincount(slot[at:at + n], minlength=SLOTS), 255)
+        counted = np.bincount(owner * SLOTS + (word % np.uint64(SLOTS)).astype(np.int64), minlength=len(count) * SLOTS)
+        slots = np.minimum(counted, 255).astype(np.uint8).reshape(-1, SLOTS)
+        for text, row in zip(filled, _ordered_minima(word, count[filled], SHINGLE)):
+            buckets[text] = row
+        short = np.flatnonzero((count > 0) & (count <= SHORT))
+        if len(short):
+            rows = _ordered_minima(word[np.isin(owner, short)], count[short], 2)
+            for text, row in zip(short, rows):
+                buckets[text] = np.concatenate([buckets[text], row])
     ends = np.cumsum([0, *map(len, buckets)])
     return pa.StructArray.from_arrays([
         pa.array(count, pa.int32()),
@@ -146,6 +178,14 @@ def _alike(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.array(result, pa.bool_())
 
 
+def _levels(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A column for each slot and level that its count reaches, and how many words lie above all levels."""
+    reached = [slots >= level for level in range(1, LEVELS + 1)]
+    above = np.maximum(slots.astype(np.int64) - LEVELS, 0).sum(axis=1)
+    # A full slot may stand for any number of words.
+    return np.concatenate(reached, axis=1).astype(np.float32), np.where((slots == 255).any(axis=1), 1 << 30, above)
+
+
 def _across(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """The pairs between two blocks of texts that are in different groups and may match."""
     for left, right in batches:
@@ -155,77 +195,88 @@ def _across(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             (id_a, n_a, group_a), (id_b, n_b, group_b) = (
                 [x.field(name).to_numpy(zero_copy_only=False) for name in ("member", "n_words", "component")] for x in (a, b))
             slots_a, slots_b = _slots(a.field("slots")), _slots(b.field("slots"))
+            (reached_a, above_a), (reached_b, above_b) = _levels(slots_a), _levels(slots_b)
+            # The dot product counts common words, each slot's up to the highest level.
+            common = reached_a @ reached_b.T + np.minimum(above_a[:, None], above_b)
+            longest = np.maximum(n_a[:, None], n_b)
+            needed = longest - _most_edits(longest)
+            i, j = np.nonzero((common >= needed) & (np.minimum(n_a[:, None], n_b) >= needed) & (group_a[:, None] != group_b))
             found = []
-            for i in range(len(id_a)):
-                longest = np.maximum(n_a[i], n_b)
-                j = np.flatnonzero((group_b != group_a[i]) & (np.minimum(n_a[i], n_b) >= longest - _most_edits(longest)))
-                j = j[_may_match(slots_a[i][None, :], slots_b[j], longest[j])]
-                found += [{"a": min(id_a[i], x), "b": max(id_a[i], x)} for x in id_b[j]]
+            for part in np.array_split(np.arange(len(i)), len(i) // 100_000 + 1):
+                match = part[_may_match(slots_a[i[part]], slots_b[j[part]], longest[i[part], j[part]])]
+                found += [{"a": min(x, y), "b": max(x, y)} for x, y in zip(id_a[i[match]].tolist(), id_b[j[match]].tolist())]
             rows.append(found)
         yield pa.array(rows, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
 
-def _pairs(postings: DataFrame, slots: DataFrame) -> DataFrame:
-    """Pairs that may match: all within a small bucket, each member of large ones with the leaders of two.
-
-    These are the member's rarest large bucket and its commonest.
-    """
-    small = postings.where(f"size <= {SMALL_BUCKET}").select("bucket", "member", "n_words")
-    every = (small.toDF("bucket", "a", "n_a").join(small.toDF("bucket", "b", "n_b"), "bucket")
-             .where("a < b").drop("bucket"))
-    large = postings.where(f"size > {SMALL_BUCKET}")
-    mine, by_size = F.struct(F.xxhash64("member").alias("draw"), "member", "n_words"), F.struct("size", "bucket")
-    leaders = (large.groupBy("bucket").agg(F.array(F.min(mine), F.max(mine)).alias("leaders"))
-               .select("bucket", F.explode("leaders").alias("leader"))
-               .select("bucket", F.col("leader.member").alias("b"), F.col("leader.n_words").alias("n_b")))
-    led = (large.groupBy(F.col("member").alias("a"), F.col("n_words").alias("n_a"))
-           .agg(F.array_distinct(F.array(F.min(by_size), F.max(by_size))).alias("chosen"))
-           .select("a", "n_a", F.explode("chosen.bucket").alias("bucket"))
-           .join(leaders, "bucket").where("a <> b").select("a", "n_a", "b", "n_b"))
-    longest, shortest = F.greatest("n_a", "n_b"), F.least("n_a", "n_b")
-    pairs = (every.union(led).where(shortest >= longest * SIMILARITY - 1e-9)
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), longest.alias("longest")).distinct())
+def _shared(classes: DataFrame) -> DataFrame:
+    """A row for each member of a bucket that has several, with the bucket's ``size`` and its leader."""
+    postings = classes.select("member", "n_words", F.explode("buckets").alias("bucket"))
+    mine = F.struct(F.xxhash64("member").alias("draw"), "member", "n_words")
+    heads = postings.groupBy("bucket").agg(F.count("*").alias("size"), F.min(mine).alias("leader"))
+    heads = heads.where("size > 1").transform(checkpointed)
+    if heads.count() <= BROADCAST_ROWS:
+        heads = F.broadcast(heads)
+    return postings.join(heads, "bucket").select(
+        "bucket", "member", "n_words", "size", F.col("leader.member").alias("leader"), F.col("leader.n_words").alias("leader_words"))
+
+
+def _led_pairs(postings: DataFrame, slots: DataFrame) -> DataFrame:
+    """Pairs of a bucket's member and leader that may match."""
+    longest, shortest = F.greatest("n_words", "leader_words"), F.least("n_words", "leader_words")
+    pairs = (postings.where("member <> leader").where(shortest >= longest * SIMILARITY - 1e-9)
+             .select(F.col("member").alias("a"), F.col("leader").alias("b"), longest.alias("longest")).distinct())
     return (pairs.join(slots.toDF("a", "slots_a"), "a").join(slots.toDF("b", "slots_b"), "b")
             .where(F.arrow_udf(_countable, "boolean")("slots_a", "slots_b", "longest")).select("a", "b"))
 
 
 def _pairs_left(postings: DataFrame, slots: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of a large bucket that may match and are not in one group of ``roots`` yet."""
-    placed = (postings.where(f"size > {SMALL_BUCKET}").join(roots.withColumnRenamed("node", "member"), "member", "left")
+    """Pairs that share a bucket, may match and are not in one group of ``roots`` yet.
+
+    Buckets of one common passage mostly have the same few leaders, so texts are compared once for
+    each leader that they share, not for each bucket.
+    """
+    placed = (postings.where("size > 2").select("leader", "member", "n_words").distinct()
+              .join(roots.withColumnRenamed("node", "member"), "member", "left")
               .withColumn("component", F.coalesce("component", "member")))
-    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("bucket"))
-    blocks = (placed.join(mixed, "bucket").join(slots, "member")
-              .groupBy("bucket", F.expr(f"pmod(xxhash64(member), ceil(size / {BLOCK}))").alias("block"))
-              .agg(F.collect_list(F.struct("member", "n_words", "component", "slots")).alias("texts"))
-              .transform(checkpointed))
-    met = (blocks.toDF("bucket", "block_a", "a").join(blocks.toDF("bucket", "block_b", "b"), "bucket")
-           .where("block_a <= block_b").select("a", "b"))
+    # Texts of the leader's largest group need no comparison with each other.
+    sizes = placed.groupBy("leader", "component").agg(F.count("*").alias("n"))
+    mixed = (sizes.groupBy("leader").agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("most"))
+             .where("size > most.n")
+             .select("leader", "size", F.col("most.n").alias("n_main"), F.col("most.component").alias("main")))
+    members = placed.join(mixed, "leader").join(slots, "member").transform(checkpointed)
+
+    def blocks(rows: DataFrame, size: str, name: str) -> DataFrame:
+        block = F.expr(f"pmod(xxhash64(member), ceil(({size}) / {BLOCK}))")
+        return (rows.groupBy("leader", block.alias(f"block_{name}"))
+                .agg(F.collect_list(F.struct("member", "n_words", "component", "slots")).alias(name)))
+
     across = F.arrow_udf(_across, "array<struct<a: bigint, b: bigint>>").asNondeterministic()
+    tasks = postings.sparkSession.sparkContext.defaultParallelism
+    met = (blocks(members.where("component <> main"), "size - n_main", "a").join(blocks(members, "size", "b"), "leader")
+           .repartition(4 * tasks, "leader", "block_a", "block_b"))
     return met.select(F.inline(across("a", "b"))).distinct()
 
 
-def _shared(classes: DataFrame) -> DataFrame:
-    """A row for each member of a bucket that has several, with the bucket's ``size``."""
-    postings = classes.select("member", "n_words", F.explode("buckets").alias("bucket"))
-    return postings.join(postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
-
-
 def _linked(classes: DataFrame, texts: DataFrame) -> DataFrame:
     """The components that verified links between classes form."""
     postings = classes.transform(_shared).transform(checkpointed)
     slots = classes.select("member", "slots")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.transform(checkpointed)
+        # A pair is small, but its comparison is not.
+        pairs = pairs.repartition(4 * texts.sparkSession.sparkContext.defaultParallelism, "a", "b").transform(checkpointed)
         met = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
         sequences = (texts.join(met, "doc").dropDuplicates(["doc"])
                      .select("doc", F.arrow_udf(_sequence, "binary").asNondeterministic()("text").alias("words"))
                      .transform(checkpointed))
+        # Small sequences go to the pairs, which then stay spread over the tasks.
+        if (sequences.agg(F.sum(F.octet_length("words"))).first()[0] or 0) <= BROADCAST_BYTES:
+            sequences = F.broadcast(sequences)
         return (pairs.join(sequences.toDF("a", "words_a"), "a").join(sequences.toDF("b", "words_b"), "b")
                 .where(F.arrow_udf(_alike, "boolean")("words_a", "words_b")).select("a", "b").transform(checkpointed))
 
-    links = verified(_pairs(postings, slots))
+    links = verified(_led_pairs(postings, slots))
     roots = components(links).transform(checkpointed)
     more = verified(_pairs_left(postings, slots, roots))
     return roots if more.isEmpty() else components(links.union(more))

@@ -87,6 +87,25 @@ def test_copies_among_many_texts_with_a_common_passage(spark):
     assert got == {i: i % 2 if i < 40 else i for i in range(60)}
 
 
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 16)
+    draw, texts = random.Random(21), []
+    passage = _prose(70, 30)
+    for family in range(12):
+        base = passage + _prose(300 + family, 50)
+        for _ in range(6):
+            near = [word if draw.random() > 0.04 else "other" for word in base]
+            texts.append(near if draw.random() < 0.8 else near[40:] + near[:40])
+    root = list(range(len(texts)))
+    for j, b in enumerate(texts):
+        for i, a in enumerate(texts[:j]):
+            if _edits(a, b) <= 0.2 * max(len(a), len(b)):
+                low, high = sorted((root[i], root[j]))
+                root = [low if x == high else x for x in root]
+    got = {r.doc_id: r.class_id for r in near_copies.copy_groups(_docs(spark, map(" ".join, texts))).collect()}
+    assert got == dict(enumerate(root)) and 12 < len(set(root)) < 40
+
+
 def test_no_documents(spark):
     assert near_copies.copy_groups(_docs(spark, [])).count() == 0
 
