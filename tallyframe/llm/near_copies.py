@@ -40,7 +40,7 @@ BLOCK = 2048
 SLOTS = 128
 #: Up to this count a slot's words are compared with all others at once; the rest only bounds them.
 LEVELS = 8
-#: Buckets with several texts are sent to every task if there are no more than this, and dealt otherwise.
+#: Lists of buckets and of texts are sent to every task up to this length, and dealt beyond it.
 BROADCAST_ROWS = 500_000
 #: Word sequences of all texts to compare are sent to every task up to this size.
 BROADCAST_BYTES = 16 << 20
@@ -209,16 +209,21 @@ def _across(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.array(rows, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
 
+def _sent_if_few(rows: DataFrame) -> DataFrame:
+    """``rows``, to be sent to every task if there are at most ``BROADCAST_ROWS``."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def _shared(classes: DataFrame) -> DataFrame:
     """A row for each member of a bucket that has several, with the bucket's ``size`` and its leader."""
     postings = classes.select("member", "n_words", F.explode("buckets").alias("bucket"))
+    # Nearly all buckets have one text, so only their names are dealt to count them.
+    repeated = (postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+                .transform(checkpointed).transform(_sent_if_few))
+    held = postings.join(repeated, "bucket").transform(checkpointed)
     mine = F.struct(F.xxhash64("member").alias("draw"), "member", "n_words")
-    heads = postings.groupBy("bucket").agg(F.count("*").alias("size"), F.min(mine).alias("leader"))
-    heads = heads.where("size > 1").transform(checkpointed)
-    if heads.count() <= BROADCAST_ROWS:
-        heads = F.broadcast(heads)
-    return postings.join(heads, "bucket").select(
-        "bucket", "member", "n_words", "size", F.col("leader.member").alias("leader"), F.col("leader.n_words").alias("leader_words"))
+    return held.join(held.groupBy("bucket").agg(F.min(mine).alias("leader")), "bucket").select(
+        "member", "n_words", "size", F.col("leader.member").alias("leader"), F.col("leader.n_words").alias("leader_words"))
 
 
 def _led_pairs(postings: DataFrame, slots: DataFrame) -> DataFrame:
@@ -294,13 +299,13 @@ def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     sketches = (texts.withColumn("sketch", F.arrow_udf(_sketch, _SKETCH).asNondeterministic()("text"))
                 .select("doc", "sketch.*").transform(checkpointed))
     worded = sketches.where("n_words > 0")
-    classes = (worded.groupBy("digest", "n_words")
-               .agg(F.min("doc").alias("member"), F.any_value("buckets").alias("buckets"),
-                    F.any_value("slots").alias("slots"))
-               .transform(checkpointed))
+    same = ["digest", "n_words"]
+    named = worded.groupBy(*same).agg(F.min("doc").alias("member")).transform(checkpointed)
+    classes = (worded.join(named.withColumnRenamed("member", "doc").transform(_sent_if_few), ["doc", *same], "left_semi")
+               .withColumnRenamed("doc", "member"))
     roots = _linked(classes, texts).withColumnRenamed("node", "member")
-    classes = classes.join(roots, "member", "left").withColumn("member", F.coalesce("component", "member"))
-    group = (worded.join(classes.select("digest", "n_words", "member"), ["digest", "n_words"])
+    named = named.join(roots, "member", "left").withColumn("member", F.coalesce("component", "member"))
+    group = (worded.join(named.select(*same, "member"), same)
              .select("doc", "member").union(sketches.where("n_words = 0").select("doc", "doc")))
     return group.groupBy(F.col("doc").alias(key)).agg(F.min("member").alias("class_id"))
 
