@@ -4,7 +4,7 @@ Inserting or deleting one letter changes a word's letter counts by one in all, a
 replacing one by two.  So a k-d tree over vectors of letter counts finds all words one
 edit away: a search goes down both sides of a cut only where the counts may still
 change enough to get there.  Words of one length have a tree of their own, and a word
-searches those of its own length and of the two next to it.
+searches those of its own length and of the next.
 
 The upper part of the trees is built from a bounded sample of the words.  It deals all
 words over boxes, and each search over the few boxes that it may reach.  Within a box the
@@ -34,7 +34,11 @@ TIMES = 10
 SAMPLE = 50_000
 #: About so many words lie in a box, as long as the sample can tell more boxes apart.
 BOX_WORDS = 4000
-LEAF_WORDS = 32
+LEAF_WORDS = 64
+#: Up to this count a letter is compared with all others at once; the rest only bounds the distance.
+LEVELS = 3
+#: Words that a task deals over the boxes at once.
+DEALT_WORDS = 10_000
 
 #: a to z, and all other letters in six groups.
 _COUNTED = 32
@@ -83,55 +87,89 @@ def _descend(tree: tuple | int, rows: np.ndarray, vectors: np.ndarray, up: np.nd
 
 
 def _reach(length: np.ndarray | int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many letters more and fewer lead from words of length ``own`` to words of ``length`` one edit away."""
-    return (length >= own).astype(np.int8), (length <= own).astype(np.int8)
+    """How many letters more and fewer lead to words of ``length`` from words as long or one letter shorter."""
+    return np.ones(len(own), np.int8), (own == length).astype(np.int8)
 
 
-def one_edit(a: str, b: str) -> bool:
-    """Whether exactly one inserted, deleted or replaced letter makes ``b`` from ``a``."""
-    if len(a) > len(b):
-        a, b = b, a
-    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a != b and a[same + (len(a) == len(b)):] == b[same + 1:]
+def _letters(words: list[str]) -> np.ndarray:
+    """A row of letters for each word, with zeros after it."""
+    length = np.array([len(word) for word in words])
+    rows = np.zeros((len(words), length.max() + 1), np.uint8)
+    rows[np.arange(rows.shape[1]) < length[:, None]] = np.frombuffer("".join(words).encode("latin-1"), np.uint8)
+    return rows
 
 
-def _placed(trees: dict[int, tuple | int]):
+def one_edit(a: np.ndarray, b: np.ndarray, longer: np.ndarray) -> np.ndarray:
+    """Whether one replaced letter, or one more where ``b`` is ``longer``, makes each row of ``b`` from that of ``a``."""
+    differ = a != b
+    place = np.arange(a.shape[1])
+    after = place >= differ.argmax(axis=1)[:, None]
+    moved = (a[:, :-1] != b[:, 1:]) & after[:, :-1]
+    return np.where(longer, ~moved.any(axis=1), differ.sum(axis=1) == 1)
+
+
+def _dealt(words: pa.Table, trees: dict[int, tuple | int]) -> pa.RecordBatch:
     """Each word in its own box, and as a search in all boxes that it may reach."""
+    texts = words["word"].to_pylist()
+    vectors, own = letter_counts(texts), np.array([len(text) for text in texts])
+    still = np.zeros(len(texts), np.int8)
+    boxes, places, asks = [], [], []
+    for shift in (None, 0, 1):
+        length = own + (shift or 0)
+        up, down = (still, still) if shift is None else _reach(length, own)
+        for value in np.unique(length):
+            rows = np.flatnonzero(length == value)
+            for leaf, found in _descend(trees.get(int(value), 0), rows, vectors[rows], up[rows], down[rows]):
+                boxes.append(np.full(len(found), int(value) << 32 | leaf))
+                places.append(found)
+                asks.append(np.full(len(found), shift is not None))
+    chosen = words.take(pa.array(np.concatenate(places))).combine_chunks()
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(boxes)), pa.array(np.concatenate(asks)),
+                                       *[chosen[name].combine_chunks() for name in ("word", "n")]], ["box", "asks", "word", "n"])
+
+
+def _placed(trees: dict[int, tuple | int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            words = batch.column("word").to_pylist()
-            vectors, own = letter_counts(words), np.array([len(word) for word in words])
-            still = np.zeros(len(words), np.int8)
-            for shift in (None, -1, 0, 1):
-                length = own + (shift or 0)
-                up, down = (still, still) if shift is None else _reach(length, own)
-                for value in np.unique(length):
-                    rows = np.flatnonzero(length == value)
-                    for leaf, found in _descend(trees.get(int(value), 0), rows, vectors[rows], up[rows], down[rows]):
-                        size = len(found)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(size, int(value) << 32 | leaf)), pa.array(np.full(size, shift is not None)),
-                             batch.column("word").take(pa.array(found)), batch.column("n").take(pa.array(found))],
-                            ["box", "asks", "word", "n"])
+            held.append(batch)
+            if sum(part.num_rows for part in held) >= DEALT_WORDS:
+                yield _dealt(pa.Table.from_batches(held), trees)
+                held = []
+        if any(part.num_rows for part in held):
+            yield _dealt(pa.Table.from_batches(held), trees)
     return run
 
 
 def _near(box: pa.Table) -> pa.Table:
-    """For each search of a box the number of words one edit away, and the most frequent of them."""
+    """For words of a box and its searches how many of the others are one edit away, and the most frequent of them."""
     words, n, asks = box["word"].to_pylist(), box["n"].to_numpy(), box["asks"].to_numpy()
-    vectors, own = letter_counts(words), np.array([len(word) for word in words])
     held, asking = np.flatnonzero(~asks), np.flatnonzero(asks)
     near: dict[int, list[int]] = {}
     if len(held):
+        vectors, letters = letter_counts(words), _letters(words)
+        own = np.array([len(word) for word in words])
+        length = own[held[0]]
+        reached = np.concatenate([vectors >= level for level in range(1, LEVELS + 1)], axis=1).astype(np.float32)
+        above = np.maximum(vectors - LEVELS, 0).sum(axis=1, dtype=np.int64)
         tree = _grow(vectors[held], LEAF_WORDS, count())
         still = np.zeros(len(held), np.int8)
-        leaves = {leaf: rows for leaf, rows in _descend(tree, held, vectors[held], still, still)}
-        for leaf, rows in _descend(tree, asking, vectors[asking], *_reach(own[held[0]], own[asking])):
-            for part in np.array_split(rows, len(rows) // 1000 + 1):
-                apart = np.abs(vectors[part][:, None] - vectors[leaves[leaf]][None]).sum(axis=2)
-                for i, j in zip(*np.nonzero(apart <= 2)):
-                    if one_edit(words[part[i]], words[leaves[leaf][j]]):
-                        near.setdefault(part[i], []).append(leaves[leaf][j])
+        leaves = dict(_descend(tree, held, vectors[held], still, still))
+        for leaf, rows in _descend(tree, asking, vectors[asking], *_reach(length, own[asking])):
+            there = leaves[leaf]
+            for part in np.array_split(rows, len(rows) // 4000 + 1):
+                # The dot product counts common letters, each up to the highest level.
+                common = reached[part] @ reached[there].T
+                if above[part].any() and above[there].any():
+                    common += np.minimum(above[part][:, None], above[there])
+                i, j = np.nonzero(common >= length - 1)
+                i, j = part[i], there[j]
+                longer = own[i] < length
+                for x, y in np.stack([i, j], axis=1)[one_edit(letters[i], letters[j], longer)].tolist():
+                    # Words of the same length find each other twice.
+                    near.setdefault(x, []).append(y)
+                    if own[x] < length:
+                        near.setdefault(y, []).append(x)
     best = [min((-n[j], words[j]) for j in found) for found in near.values()]
     return pa.table({"word": pa.array([words[i] for i in near], pa.string()),
                      "n_near": pa.array([len(found) for found in near.values()], pa.int64()),
@@ -188,7 +226,7 @@ def spelling_forms(words: DataFrame, times: int = TIMES) -> DataFrame:
     trees = {length: _grow(letter_counts([word for word in sample if len(word) == length]), largest, count())
              for length in {len(word) for word in sample}}
     near = (words.mapInArrow(_placed(trees), "box bigint, asks boolean, word string, n bigint").groupBy("box")
-            .applyInArrow(_near, "word string, n_near bigint, near_n bigint, near string").groupBy("word")
+            .applyInArrow(_near, "word string, n_near bigint, near_n bigint, near string").transform(checkpointed).groupBy("word")
             .agg(F.sum("n_near").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")))
     frequent = -F.col("best.less") >= times * F.col("n")
     found = (words.join(near, "word", "left")
