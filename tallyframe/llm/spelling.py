@@ -112,7 +112,7 @@ def _dealt(words: pa.Table, trees: dict[int, tuple | int]) -> pa.RecordBatch:
     """Each word in its own box, and as a search in all boxes that it may reach."""
     texts = words["word"].to_pylist()
     vectors, own = letter_counts(texts), np.array([len(text) for text in texts])
-    still = np.zeros(len(texts), np.int8)
+    still, home = np.zeros(len(texts), np.int8), np.zeros(len(texts), np.int64)
     boxes, places, asks = [], [], []
     for shift in (None, 0, 1):
         length = own + (shift or 0)
@@ -120,6 +120,11 @@ def _dealt(words: pa.Table, trees: dict[int, tuple | int]) -> pa.RecordBatch:
         for value in np.unique(length):
             rows = np.flatnonzero(length == value)
             for leaf, found in _descend(trees.get(int(value), 0), rows, vectors[rows], up[rows], down[rows]):
+                if shift is None:
+                    home[found] = leaf
+                elif shift == 0:
+                    # Of two words of the same length that in the lower box searches.
+                    found = found[home[found] <= leaf]
                 boxes.append(np.full(len(found), int(value) << 32 | leaf))
                 places.append(found)
                 asks.append(np.full(len(found), shift is not None))
@@ -148,7 +153,7 @@ def _near(box: pa.Table) -> pa.Table:
     near: dict[int, list[int]] = {}
     if len(held):
         vectors, letters = letter_counts(words), _letters(words)
-        own = np.array([len(word) for word in words])
+        own, here = np.array([len(word) for word in words]), {words[i] for i in held}
         length = own[held[0]]
         reached = np.concatenate([vectors >= level for level in range(1, LEVELS + 1)], axis=1).astype(np.float32)
         above = np.maximum(vectors - LEVELS, 0).sum(axis=1, dtype=np.int64)
@@ -166,9 +171,9 @@ def _near(box: pa.Table) -> pa.Table:
                 i, j = part[i], there[j]
                 longer = own[i] < length
                 for x, y in np.stack([i, j], axis=1)[one_edit(letters[i], letters[j], longer)].tolist():
-                    # Words of the same length find each other twice.
                     near.setdefault(x, []).append(y)
-                    if own[x] < length:
+                    # Two words of this box find each other.
+                    if words[x] not in here:
                         near.setdefault(y, []).append(x)
     best = [min((-n[j], words[j]) for j in found) for found in near.values()]
     return pa.table({"word": pa.array([words[i] for i in near], pa.string()),
