@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,14 @@ from tallyframe.sources.tables import read_table
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub"
-              " sup time tt u var".split())
-_HIDDEN = set("script style noscript template head title textarea svg math iframe object canvas audio video select"
-              " option".split())
+              " sup svg time tt u var".split())
+#: Formulas stand in the line, too.
+_INLINE |= set("math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle"
+               " msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
+_HIDDEN = set("script style noscript template head title textarea svg annotation annotation-xml iframe object canvas"
+              " audio video select option".split())
+#: Only in drawings and formulas does a slash at the end of a tag close the element.
+_FOREIGN = {"svg", "math"}
 _ASIDE = set("nav header footer aside form button dialog menu".split())
 _MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe"
@@ -43,6 +49,7 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 _SCOPES = {"ul", "ol", "dl", "table"}
 #: An element that directly holds one of these beside the content belongs to the article.
 _OWN = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "blockquote", "pre"}
+_PARTS = {"body", "div", "dl", "li", "ol", "table", "ul"}
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
 
 
@@ -69,11 +76,22 @@ class _Blocks(HTMLParser):
             self.blocks.append((path, text, {number for _, number, *_ in self._open if number in self.marked}))
 
     def _close(self, at: int) -> None:
-        if any(tag not in _INLINE for tag, *_ in self._open[at:]):
+        # What a drawing holds doesn't interrupt the text around it.
+        outside = list(takewhile(lambda tag: tag != "svg", (tag for tag, *_ in self._open)))
+        if any(tag not in _INLINE for tag in outside[at:]):
             self._flush()
         del self._open[at:]
 
     def handle_starttag(self, tag, attrs):
+        names = [name for name, *_ in self._open]
+        if "svg" in names:
+            if tag not in _OWN and tag not in _PARTS or "foreignobject" in names:
+                if tag not in _VOID:
+                    self._number += 1
+                    self._open.append((tag, self._number, False, True))
+                return
+            # A block of text ends a drawing that was left open.
+            self._close(names.index("svg"))
         if tag not in _INLINE and tag != "br" and tag != "wbr":
             self._flush()
             for at in range(len(self._open) - 1, -1, -1):
@@ -98,7 +116,8 @@ class _Blocks(HTMLParser):
         self._open.append((tag, self._number, apart, tag in _HIDDEN))
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
+        if tag not in _FOREIGN and not any(name in _FOREIGN for name, *_ in self._open):
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
         for at in range(len(self._open) - 1, -1, -1):
@@ -188,7 +207,7 @@ def extracted(html: Column) -> Column:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page its main text and the text's length in characters."""
+    """Per page its main text and the text's length in characters; repeated rows are each returned."""
     pages = read_table(spark, data_dir, "pages")
     return (pages.select("page_id", "url", extracted(F.col("html")).alias("text"))
             .withColumn("n_chars", F.length("text").cast("bigint")))

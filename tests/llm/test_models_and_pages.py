@@ -116,6 +116,18 @@ def test_a_wrapper_that_mentions_a_layout_part_is_kept(name):
     assert main_text(page) == "Title A long sentence, with commas, goes on. More, here."
 
 
+@pytest.mark.parametrize("icon", ['<svg class="i"/>', '<svg><g><path d="M0 0"/></g><title>Icon</title></svg>',
+                                  "<svg><foreignObject><div>Icon</div></foreignObject></svg>"])
+def test_drawings_are_left_out_and_formulas_kept(icon):
+    page = (f"<body><article><h1>Title{icon}</h1><p>A long sen{icon}tence, with commas, goes on.</p>"
+            "<p>So <math><mi>x</mi><mo>=</mo><mspace/><mn>1</mn></math>, as said.</p></article></body>")
+    assert main_text(page) == "Title A long sentence, with commas, goes on. So x=1, as said."
+
+
+def test_a_drawing_left_open_ends_at_the_next_block():
+    assert main_text("<body><h1>Title<svg><g></h1><p>A sentence, with a comma.</p></body>") == "Title A sentence, with a comma."
+
+
 def test_vector_groups_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(60, 16))
