@@ -1,8 +1,9 @@
 """Licence notices in documents, by named phrases and by an exact set-similarity join.
 
 A line of text matches a notice if it contains at least ``CONTAINED`` of the
-notice's distinct words.  Long notices are often wrapped, so they are also looked
-for in overlapping runs of words.  The join finds all matches with few comparisons:
+notice's distinct words and among them those that name the licence, as notices of
+different licences share most others.  Notices may be wrapped, so they are also
+looked for in overlapping runs of words, short ones in short runs.  The join finds all matches with few comparisons:
 words are ordered by how many lines have them, rarest first; a match must share
 a word among the first few of both sides (prefix filter), have enough words
 (length filter), and have enough of them left after the shared one (positional
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,18 @@ from pyspark.sql import functions as F
 from tallyframe.sources.tables import read_table
 
 CONTAINED = 0.8
-#: Notices of at least so many distinct words are also found across lines; a few words may meet there by chance.
-WRAPPED = 10
+#: Notices of fewer distinct words are short: across lines they are sought in short runs, as few words may meet by chance.
+SHORT = 10
+
+
+class Notice(NamedTuple):
+    """A usual wording with its label; a match has all words of ``named`` and none of ``unless``."""
+
+    label: str
+    text: str
+    named: str = ""
+    unless: str = ""
+
 
 #: Phrases whose words stand one after the other, and their labels.
 PHRASES = {
@@ -32,23 +44,28 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Usual wordings of notices, and their labels.
+#: Usual wordings of notices, in lower case and without punctuation.
 NOTICES = [
-    ("all-rights-reserved", "all rights reserved"),
-    ("apache", "licensed under the apache license version 2 0"),
-    ("apache", "licensed under the apache license version 2 0 the license you may not use this file except in"
-               " compliance with the license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided"
-            " that the following conditions are met"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"),
-    ("gpl", "this work is licensed under the gnu general public license version 3"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general"
-            " public license as published by the free software foundation"),
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
-            " documentation files to deal in the software without restriction"),
+    Notice("all-rights-reserved", "all rights reserved", "reserved"),
+    Notice("apache", "licensed under the apache license version 2 0", "apache"),
+    Notice("apache", "licensed under the apache license version 2 0 the license you may not use this file except in"
+                     " compliance with the license", "apache"),
+    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted"
+                  " provided that the following conditions are met"),
+    Notice("cc-by", "this work is licensed under a creative commons attribution 4 0 international license",
+           "attribution", unless="noncommercial commercial nc"),
+    Notice("cc-by-nc", "licensed under cc by nc 4 0", "nc"),
+    Notice("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international"
+                       " license", "noncommercial"),
+    Notice("cc-by-nc", "this work is licensed under a creative commons attribution non commercial 4 0 international"
+                       " license", "commercial"),
+    Notice("gpl", "this work is licensed under the gnu general public license version 3", "gnu"),
+    Notice("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu"
+                  " general public license as published by the free software foundation", "gnu"),
+    Notice("mit", "released under the mit license", "mit"),
+    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and"
+                  " associated documentation files to deal in the software without restriction"),
+    Notice("mpl", "licensed under the mozilla public license version 2 0", "mozilla"),
 ]
 
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -84,11 +101,13 @@ def phrase_places(text: Column, phrases: dict[str, str]) -> Column:
     return F.when(rare, F.flatten(F.transform(F.array(words(text)), places))).otherwise(none)
 
 
-def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """``(notice, label, words)`` with the distinct words of each notice."""
-    rows = [F.struct(F.lit(i).alias("notice"), F.lit(label).alias("label"),
-                     F.array(*[F.lit(word) for word in dict.fromkeys(text.split())]).alias("words"))
-            for i, (label, text) in enumerate(notices)]
+def notice_table(spark: SparkSession, notices: list[Notice]) -> DataFrame:
+    """``(notice, label, words, named, unless)`` with the distinct words of each notice."""
+    def listed(text: str) -> Column:
+        return F.array(*[F.lit(word) for word in dict.fromkeys(text.split())]).cast("array<string>")
+
+    rows = [F.struct(F.lit(i).alias("notice"), F.lit(n.label).alias("label"), listed(n.text).alias("words"),
+                     listed(n.named).alias("named"), listed(n.unless).alias("unless")) for i, n in enumerate(notices)]
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
@@ -101,39 +120,54 @@ def _runs(text: Column, vocabulary: Column, length: int) -> Column:
     return F.flatten(F.transform(F.array(words(text)), cut))
 
 
-def notice_matches(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
-                   contained: float = CONTAINED) -> DataFrame:
+def _run_blocks(docs: DataFrame, vocabulary: Column, notices: list[Notice]) -> DataFrame:
+    """``(doc_id, line, short, mine)`` for the runs of words in which ``notices`` of one size class are sought."""
+    length = max(len(n.text.split()) for n in notices)
+    runs = _runs(F.col("text"), vocabulary, length)
+    if all(n.named for n in notices):
+        # Only texts with a name of a licence need runs.
+        names = "|".join(sorted({n.named.split()[0] for n in notices}))
+        runs = F.when(F.rlike(F.lower("text"), F.lit(f"(?:^|{_BETWEEN})(?:{names})(?:{_BETWEEN}|$)")), runs)
+    return docs.select("doc_id", F.lit(None).cast("int").alias("line"),
+                       F.lit(_is_short(notices[0])).alias("short"), F.explode(runs).alias("mine"))
+
+
+def _is_short(notice: Notice) -> bool:
+    return len(set(notice.text.split())) < SHORT
+
+
+def notice_matches(docs: DataFrame, notices: list[Notice] = NOTICES, contained: float = CONTAINED) -> DataFrame:
     """``(doc_id, line, label, containment)`` for every line that contains a notice's words.
 
     ``line`` is null for a run of words, which may go over several lines.
     """
     spark = docs.sparkSession
-    vocabulary = sorted({word for _, text in notices for word in text.split()})
+    vocabulary = sorted({word for n in notices for word in f"{n.text} {n.named} {n.unless}".split()})
     lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "text"))
     known = lines.select(F.explode(F.array_intersect(F.array(*map(F.lit, vocabulary)), F.split("text", _BETWEEN))).alias("word"))
     # One row per word of the notices, whatever the number of documents.
     counts = {row.word: row["count"] for row in known.groupBy("word").count().collect()}
-    order = sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
-    least = min(ceil(contained * len(set(text.split())) - 1e-9) for _, text in notices)
+    ranked = F.array(*map(F.lit, sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))))
+    least = min(ceil(contained * len(set(n.text.split())) - 1e-9) for n in notices)
 
-    ordered = F.array_intersect(F.array(*map(F.lit, order)), F.col("words"))
-    sized = notice_table(spark, notices).select("notice", "label", ordered.alias("notice_words"),
-                                               F.size("words").alias("size"),
-                                               F.ceil(F.size("words") * contained - 1e-9).alias("needed"))
+    sized = notice_table(spark, notices).select(
+        "notice", "label", "named", "unless", F.array_intersect(ranked, F.col("words")).alias("notice_words"),
+        F.size("words").alias("size"), F.ceil(F.size("words") * contained - 1e-9).alias("needed"))
     heads = (sized.select("*", F.posexplode("notice_words").alias("notice_at", "word"))
              .where("notice_at <= size - needed"))
-    ranked = F.array(*map(F.lit, order))
-    longest = max(len(text.split()) for _, text in notices)
-    runs = docs.select("doc_id", F.lit(None).cast("int").alias("line"),
-                       F.explode(_runs(F.col("text"), ranked, longest)).alias("mine"))
-    mine = (lines.select("doc_id", "line", F.array_intersect(ranked, F.split("text", _BETWEEN)).alias("mine")).union(runs)
-            .where(F.size("mine") >= least)
-            .select("*", F.posexplode("mine").alias("line_at", "word")))
+    blocks = lines.select("doc_id", "line", F.lit(None).cast("boolean").alias("short"),
+                          F.array_intersect(ranked, F.split("text", _BETWEEN)).alias("mine"))
+    for short in (True, False):
+        some = [n for n in notices if _is_short(n) == short]
+        if some:
+            blocks = blocks.union(_run_blocks(docs, ranked, some))
+    mine = blocks.where(F.size("mine") >= least).select("*", F.posexplode("mine").alias("line_at", "word"))
     overlap = F.size(F.array_intersect("mine", "notice_words"))
     return (mine.join(F.broadcast(heads), "word")
-            .where(f"size(mine) >= needed and (line is not null or size >= {WRAPPED})")
+            .where(f"size(mine) >= needed and (short is null or short = (size < {SHORT}))")
             .where("least(size - notice_at, size(mine) - line_at) >= needed")
-            .where(overlap >= F.col("needed"))
+            .where((overlap >= F.col("needed")) & (F.size(F.array_except("named", "mine")) == 0)
+                   & ~F.arrays_overlap("unless", "mine"))
             .select("doc_id", "line", "label", (overlap / F.col("size")).alias("containment")).distinct())
 
 

@@ -139,11 +139,14 @@ def test_licences(spark):
     texts = ["Released under the MIT License.", "x\nLicensed under CC BY-NC 4.0.\ny", None, "all rights\nreserved",
              "The rights are reserved, all of them", "mit licensed"]
     docs = _docs(spark, texts)
-    got = {(r.doc_id, r.label) for r in licenses.notice_matches(docs).collect()}
-    want = {(i, label) for i, text in enumerate(texts) for line in (text or "").split("\n")
-            for label, notice in licenses.NOTICES
-            if len(set(re.findall("[a-z0-9]+", line.lower())) & set(notice.split())) >= 0.8 * len(set(notice.split()))}
+    found = licenses.notice_matches(docs).collect()
+    got = {(r.doc_id, r.label) for r in found if r.line is not None}
+    want = {(i, n.label) for i, text in enumerate(texts) for line in (text or "").split("\n") for n in licenses.NOTICES
+            for found in [set(re.findall("[a-z0-9]+", line.lower()))]
+            if len(found & set(n.text.split())) >= 0.8 * len(set(n.text.split()))
+            and found >= set(n.named.split()) and not found & set(n.unless.split())}
     assert got == want and (1, "cc-by-nc") in got
+    assert {(r.doc_id, r.label) for r in found} == want | {(3, "all-rights-reserved")}
     places = {r.doc_id: [tuple(p) for p in r.places] for r in docs.select(
         "doc_id", licenses.phrase_places(licenses.F.col("text"), licenses.PHRASES).alias("places")).collect() if r.places}
     assert places == {0: [("mit", 3)], 1: [("cc-by", 3)]}
@@ -151,11 +154,23 @@ def test_licences(spark):
 
 @pytest.mark.parametrize("before", [0, 20, 45, 200])
 def test_wrapped_licence_notices(spark, before):
-    long = [(label, notice) for label, notice in licenses.NOTICES if len(notice.split()) > 15]
-    texts = [" ".join(_prose(9, before)) + "\n" + "\n".join(textwrap.wrap(notice, 40)) + "\n" + " ".join(_prose(10, before))
-             for _, notice in long]
+    texts = [" ".join(_prose(9, before)) + "\n" + "\n".join(textwrap.wrap(n.text, min(40, 2 * len(n.text) // 3))) + "\n"
+             + " ".join(_prose(10, before)) for n in licenses.NOTICES]
     got = {(r.doc_id, r.label) for r in licenses.notice_matches(_docs(spark, texts)).where("containment = 1").collect()}
-    assert got >= {(i, label) for i, (label, _) in enumerate(long)}
+    assert got == {(i, n.label) for i, n in enumerate(licenses.NOTICES)}
+
+
+def test_a_licence_is_told_by_its_name(spark):
+    texts = {"Released under the Apache License.": set(),
+             "Released under the GNU General Public License": set(),
+             "Licensed under the Mozilla Public License, Version 2.0": {"mpl"},
+             "Licensed under CC BY 4.0": set(),
+             "This work is licensed under a Creative Commons Attribution 4.0 International License.": {"cc-by"},
+             "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": {"cc-by-nc"},
+             "This work is licensed under a Creative Commons\nAttribution-Non-Commercial 4.0 International License.": {"cc-by-nc"},
+             "Licensed under CC\nBY-NC 4.0": {"cc-by-nc"}}
+    found = licenses.notice_matches(_docs(spark, list(texts))).collect()
+    assert [{r.label for r in found if r.doc_id == i} for i in range(len(texts))] == list(texts.values())
 
 
 def test_growing_the_tree_moves_rows_only_to_the_new_shard(spark):
