@@ -2,7 +2,7 @@
 
 Pages are put in the order of their ids and cut into ranges.  One task writes a
 range, record by record, and starts a new file whenever the compressed size
-passes ``FILE_BYTES``.  Headers and digests are made anew, and a payload that
+passes a limit.  Headers and digests are made anew, and a payload that
 another page has too is stored once; the other records refer to it.  Files get
 their final names only after a manifest names the attempt that counts, so lost
 or repeated tasks leave no trace in the result, and equal input gives equal
@@ -26,8 +26,11 @@ from tallyframe.operators.ordering import with_positions
 from tallyframe.session import fresh_dir
 from tallyframe.sources.tables import read_table
 
-FILE_BYTES = 256 << 20
+FILE_BYTES = 64 << 20
+#: What one task writes; real pages of some 25 KB compressed fill two files.
 RANGE_PAGES = 5_000
+#: The most tasks that commit or read archives.
+MOST_TASKS = 10_000
 #: Shorter payloads are stored each time.
 SHARED_FROM_BYTES = 1000
 #: The capture date of pages that come without one.
@@ -84,7 +87,7 @@ def _records(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
                         for page, url, html, digest, original in zip(*(c.to_pylist() for c in columns))], pa.binary())
 
 
-def _writer(folder: str):
+def _writer(folder: str, file_bytes: int):
     """A task function that writes sorted records to new files and returns their manifest rows."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _file(folder)
@@ -97,7 +100,7 @@ def _writer(folder: str):
 
         for batch in batches:
             for number, record in zip(batch["range_no"].to_pylist(), batch["record"]):
-                if out is not None and (number != range_no or size >= FILE_BYTES):
+                if out is not None and (number != range_no or size >= file_bytes):
                     yield done()
                     part, out = (part + 1 if number == range_no else 0), None
                 if out is None:
@@ -126,10 +129,15 @@ def _committer(folder: str):
     return commit
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+def _spread(manifest: DataFrame) -> DataFrame:
+    """``manifest`` with a task for each file, as a few names stand for much data."""
+    return manifest.repartition(max(1, min(manifest.count(), MOST_TASKS)))
+
+
+def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write ``page_id``, ``url`` and ``html`` of ``pages`` as archives in the new ``folder``; returns the manifest.
 
-    A null page is an empty payload.  Of pages with equal payloads of at least ``SHARED_FROM_BYTES``
+    A file ends with the record that takes it to ``file_bytes``.  A null page is an empty payload.  Of pages with equal payloads of at least ``SHARED_FROM_BYTES``
     the one with the largest id is stored; rows that repeat both id and payload are all stored.
     """
     payload = F.coalesce("html", F.lit(""))
@@ -147,9 +155,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                .select("range_no", "page_id", "digest", record("page_id", "url", "html", "digest", "original").alias("record")))
     manifest = f"{folder}/manifest"
     (records.repartition("range_no").sortWithinPartitions("range_no", "page_id", "digest")
-     .select("range_no", "record").mapInArrow(_writer(folder), _MANIFEST).write.parquet(manifest))
+     .select("range_no", "record").mapInArrow(_writer(folder, file_bytes), _MANIFEST).write.parquet(manifest))
     spark = pages.sparkSession
-    spark.read.parquet(manifest).mapInArrow(_committer(folder), _MANIFEST).write.parquet(f"{folder}/committed")
+    _spread(spark.read.parquet(manifest)).mapInArrow(_committer(folder), _MANIFEST).write.parquet(f"{folder}/committed")
     return spark.read.parquet(f"{folder}/committed")
 
 
@@ -206,7 +214,7 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return manifest.select("name").repartition("name").mapInArrow(read, _RECORDS)
+    return _spread(manifest.select("name")).mapInArrow(read, _RECORDS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

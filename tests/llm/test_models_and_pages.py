@@ -87,6 +87,18 @@ def test_archives_round_trip_and_are_deterministic(spark):
     assert got[5].payload_digest == "da39a3ee5e6b4b0d3255bfef95601890afd80709"
 
 
+def test_archives_end_at_a_compressed_size_and_are_read_by_several_tasks(spark):
+    draw = random.Random(4)
+    rows = [(i, "u", "".join(draw.choices("abcdefgh <>", k=4000))) for i in range(60)]
+    folder = fresh_dir(spark, "archives-test")
+    manifest = archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder, 20_000)
+    files = manifest.orderBy("name").collect()
+    assert len(files) > 3 and all(20_000 <= f.n_bytes < 25_000 for f in files[:-1])
+    read = archives.read_archives(manifest, folder)
+    assert read.select(archives.F.spark_partition_id()).distinct().count() > 3
+    assert sorted(r.page_id for r in read.collect()) == list(range(60))
+
+
 def test_only_the_article_is_extracted():
     page = """<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header>
       <div id="cookie-notice">We use cookies. Accept, please.</div><div class="sidebar"><p>Popular: a, b.</p></div>
