@@ -5,8 +5,10 @@ nearest.  Every cell's graph keeps, per node, close neighbours in different
 directions (robust pruning, as in DiskANN); the lists that a node gets in its
 cells are united.  Each vector then searches the cells around it: from the
 medoid and its own node it expands the best node known, and goes on as long as
-nodes in range turn up.  Links are verified in double precision, a sample is
-audited against all vectors, and the search widens until it finds enough.
+nodes in range turn up.  Links are verified in double precision and count at both
+ends, also where only one end searches the other's cell.  A sample is audited
+against all vectors, and the search widens until it finds enough links of nodes
+with few of them as well as of those with many.
 
 Equal vectors are one node.  Vectors so close to a cell's centre that any two
 of them must be linked form its core: they are counted, not compared, so a
@@ -33,7 +35,10 @@ MOST_CELLS = 4096
 #: The most nodes, and the most searches, that one task handles at once.
 BLOCK = 3000
 DEGREE = 24
-AUDITED = 200
+#: Nodes that a query expands at a time, and pairs that are compared at a time.
+BEAM = 8
+PAIRS = 50_000
+AUDITED = 2000
 RECALL = 0.98
 
 #: Two vectors at most half the angle from a centre are at most the whole angle apart.
@@ -93,37 +98,64 @@ def prune(vectors: np.ndarray, degree: int = DEGREE, slack: float = 1.2) -> np.n
             filled += 1
             alive[k] = False
             alive &= slack * between[k] > gap
-    return chosen
+    return np.hstack([chosen, _branches(likeness, int((vectors @ vectors.mean(axis=0)).argmax()), degree)])
+
+
+def _branches(likeness: np.ndarray, medoid: int, near: int) -> np.ndarray:
+    """Further neighbours that form a tree from the medoid, -1 where a row has fewer.
+
+    In a dense group the nodes in its middle are everyone's neighbours and have only each other, so
+    those around them would never be found.  Here each node hangs on one of the ``near`` most alike
+    nodes that are closer to the medoid, the one with the fewest branches.
+    """
+    order = np.argsort(-likeness[medoid], kind="stable")
+    order = np.concatenate([[medoid], order[order != medoid]])
+    branches: list[list[int]] = [[] for _ in order]
+    for k, node in enumerate(order[1:], 1):
+        inner = order[:k]
+        if k > near:
+            inner = inner[np.argpartition(-likeness[node, inner], near - 1)[:near]]
+        branches[min(inner, key=lambda i: len(branches[i]))].append(node)
+    table = np.full((len(order), max(map(len, branches))), -1)
+    for i, some in enumerate(branches):
+        table[i, :len(some)] = some
+    return table
 
 
 def search(vectors: np.ndarray, neighbours: np.ndarray, queries: np.ndarray, own: np.ndarray, effort: int) -> np.ndarray:
     """For each query, the likeness of every node that the search came upon, -2 for others.
 
-    ``own`` is the query's node, or -1.  A query expands at least ``effort`` nodes, and more while
-    an unexpanded one is nearly in range.
+    ``own`` is the query's node, or -1.  A query expands the ``BEAM`` best nodes it knows at a time
+    until it has expanded ``effort``, and all that are nearly in range however many turn up.
     """
     medoid = int((vectors @ vectors.mean(axis=0)).argmax())
     known = np.full((len(queries), len(vectors)), -2.0)
     waiting = np.full(known.shape, -2.0, np.float32)
+
+    def meet(rows: np.ndarray, nodes: np.ndarray) -> None:
+        for at in range(0, len(rows), PAIRS):
+            row, node = rows[at:at + PAIRS], nodes[at:at + PAIRS]
+            known[row, node] = waiting[row, node] = np.einsum("ij,ij->i", queries[row], vectors[node])
+
     rows = np.arange(len(queries))
-    for at, seeds in ((rows, np.full(len(rows), medoid)), (rows[own >= 0], own[own >= 0])):
-        known[at, seeds] = np.einsum("ij,ij->i", queries[at], vectors[seeds])
-        waiting[at, seeds] = known[at, seeds]
-    step = 0
-    while len(rows):
-        best = waiting[rows].argmax(axis=1)
-        going = waiting[rows, best] > (-2 if step < effort else SIMILARITY - 0.05)
-        rows, best = rows[going], best[going]
-        waiting[rows, best] = -2
-        to = neighbours[best]
-        at = np.repeat(rows, to.shape[1])[to.ravel() >= 0]
-        to = to[to >= 0]
-        fresh = known[at, to] == -2
-        at, to = at[fresh], to[fresh]
-        known[at, to] = np.einsum("ij,ij->i", queries[at], vectors[to])
-        waiting[at, to] = known[at, to]
-        step += 1
-    return known
+    meet(rows, np.full(len(rows), medoid))
+    meet(rows[own >= 0], own[own >= 0])
+    beam, expanded = min(BEAM, len(vectors)), 0
+    while True:
+        ready = waiting > SIMILARITY - 0.05
+        if expanded < effort:
+            best = np.argpartition(-waiting, beam - 1, axis=1)[:, :beam]
+            np.put_along_axis(ready, best, np.take_along_axis(waiting, best, axis=1) > -2, axis=1)
+            expanded += beam
+        rows, nodes = np.nonzero(ready)
+        if not len(rows):
+            return known
+        waiting[ready] = -2
+        reached = np.zeros(known.shape, bool)
+        for at in range(0, len(rows), PAIRS):
+            to = neighbours[nodes[at:at + PAIRS]]
+            reached[np.repeat(rows[at:at + PAIRS], to.shape[1])[to.ravel() >= 0], to[to >= 0]] = True
+        meet(*np.nonzero(reached & (known == -2)))
 
 
 def _graph(group: pd.DataFrame) -> pd.DataFrame:
@@ -150,7 +182,13 @@ def _searcher(effort: int):
         linked[np.flatnonzero(own >= 0), own[own >= 0]] = False
         counted = linked & nodes["home"].to_numpy()[None, :]
         links = counted @ nodes["copies"].to_numpy()
-        own_links = pd.DataFrame({"node": queries, "other": queries, "links": links})
+        # A node that doesn't search the home cell of a query that finds it has this link from here.
+        searched = np.stack(nodes["cells"])
+        homes = np.stack(asked["cells"])[:, 0]
+        one_way = counted & ~(searched[None, :, :] == homes[:, None, None]).any(axis=2)
+        back = asked["copies"].to_numpy() @ one_way
+        own_links = pd.DataFrame({"node": np.concatenate([queries, ids]), "other": np.concatenate([queries, ids]),
+                                  "links": np.concatenate([links, back])})
         # Everything that is linked here takes the smallest id it can reach.
         asked_root, node_root = queries.copy(), ids.copy()
         queries_at, nodes_at = np.nonzero(linked)
@@ -194,10 +232,11 @@ def _blocks(index: DataFrame, asks: DataFrame) -> DataFrame:
 
 def _search_all(dealt: DataFrame, width: int, effort: int) -> DataFrame:
     """``_FOUND`` rows of all searches of the ``width`` cells nearest to each node."""
-    index = (dealt.select("node", "vector", "copies", F.posexplode(F.slice("cells", 1, 2)).alias("rank", "cell"),
+    reach = F.slice("cells", 1, width).alias("cells")
+    index = (dealt.select("node", "vector", "copies", reach, F.posexplode(F.slice("cells", 1, 2)).alias("rank", "cell"),
                           F.col("core").alias("central"))
              .withColumn("home", F.col("rank") == 0).withColumn("core", F.col("home") & F.col("central")))
-    asks = (dealt.select("node", "vector", F.posexplode(F.slice("cells", 1, width)).alias("rank", "cell"),
+    asks = (dealt.select("node", "vector", "copies", reach, F.posexplode(F.slice("cells", 1, width)).alias("rank", "cell"),
                          F.col("core").alias("central"))
             .withColumn("core", F.explode(F.array(F.lit(False), F.lit(True))))
             .where(~(F.col("core") & F.col("central") & (F.col("rank") == 0))))
@@ -209,16 +248,22 @@ def _search_all(dealt: DataFrame, width: int, effort: int) -> DataFrame:
     united = built.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
     stored = (placed.join(united, "node")
               .select("cell", "core", part, F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"),
-                      F.lit(False).alias("asks"), "node", "vector", "copies", "near", "home"))
+                      F.lit(False).alias("asks"), "node", "vector", "copies", "cells", "near", "home"))
     asked = (asks.join(blocks, ["cell", "core"])
              .select("cell", "core", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
                      F.pmod(F.xxhash64("node", F.lit(1)), F.col("chunks")).alias("chunk"), F.lit(True).alias("asks"),
-                     "node", "vector", F.lit(0).cast("bigint"), F.array().cast("array<bigint>"), F.lit(False)))
+                     "node", "vector", "copies", "cells", F.array().cast("array<bigint>"), F.lit(False)))
     return stored.union(asked).groupBy("cell", "core", "part", "chunk").applyInPandas(_searcher(effort), _FOUND)
 
 
-def _missed(nodes: DataFrame, links: DataFrame) -> float:
-    """The share of the links of a sample of nodes, compared with all others, that ``links`` lacks."""
+def _missed(nodes: DataFrame, links: DataFrame, central: DataFrame) -> float:
+    """The share of its links that ``links`` lacks for a sampled node, on average, where it is largest.
+
+    The sampled nodes are compared with all others.  Those with few links and those with many are
+    averaged apart, by the power of two of their number, so that a large group doesn't hide what small
+    ones miss.  Links of equal vectors and those within a core, which are counted and not searched,
+    are left out.
+    """
     sample = nodes.orderBy(F.xxhash64("node", F.lit(2)), "node").limit(AUDITED).select("node", "vector").collect()
     sent = nodes.sparkSession.sparkContext.broadcast(([row.node for row in sample], _matrix([row.vector for row in sample])))
 
@@ -229,9 +274,12 @@ def _missed(nodes: DataFrame, links: DataFrame) -> float:
             yield pd.DataFrame({"node": ids, "real": linked @ frame["copies"].to_numpy()})
 
     real = nodes.select("vector", "copies").mapInPandas(count, "node bigint, real bigint").groupBy("node").agg(F.sum("real").alias("real"))
-    row = (real.join(links, "node", "left").join(nodes.select("node", "copies"), "node")
-           .agg(F.sum(F.col("real") - F.col("copies")), F.sum(F.coalesce("links", F.lit(0)))).first())
-    return 1 - row[1] / row[0] if row[0] else 0.0
+    counted = central.select("node", F.col("links").alias("counted"))
+    known = F.coalesce("counted", F.lit(0))
+    shares = (real.join(nodes.select("node", "copies"), "node").join(links, "node", "left").join(counted, "node", "left")
+              .select((F.col("real") - F.col("copies") - known).alias("real"), (F.coalesce("links", F.lit(0)) - known).alias("found"))
+              .where("real > 0").groupBy(F.floor(F.log2("real"))).agg(F.avg(1 - F.col("found") / F.col("real")).alias("missed")))
+    return shares.agg(F.max("missed")).first()[0] or 0.0
 
 
 def vector_groups(vectors: DataFrame) -> DataFrame:
@@ -258,7 +306,7 @@ def vector_groups(vectors: DataFrame) -> DataFrame:
     while True:
         found = _search_all(dealt, width, effort).union(central).transform(checkpointed)
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        if width >= len(centres) and effort >= BLOCK or _missed(nodes, links) <= 1 - RECALL:
+        if width >= len(centres) and effort >= BLOCK or _missed(nodes, links, central) <= 1 - RECALL:
             break
         width, effort = 2 * width, 4 * effort
     roots = components(found.where("node <> other").select("node", "other"))

@@ -151,3 +151,14 @@ def test_vector_groups_equal_brute_force(spark):
     assert [got[i].n_links for i in range(len(some))] == (linked.sum(axis=1) - 1).tolist()
     assert all(got[60 + i].component_id == got[i].component_id == i for i in range(20))
     assert all(got[i].n_links == 0 and got[i].kept for i in (900, 901, 902))
+
+
+def test_every_member_of_a_dense_group_is_found():
+    draw = np.random.default_rng(8)
+    middle = np.eye(64)[0]
+    around = draw.normal(size=(1500, 64)) * draw.uniform(0.005, 0.02, (1500, 1)) + middle
+    some = np.concatenate([around, draw.normal(size=(300, 64))])
+    some /= np.linalg.norm(some, axis=1, keepdims=True)
+    known = vector_copies.search(some, vector_copies.prune(some), some, np.full(len(some), -1), 24)
+    real = some @ some.T >= 0.95
+    assert (known[:1500] >= 0.95).sum() == real[:1500].sum()
