@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import readings as rd
+from tallyframe.operators.series import fill_days, stand_outs
 from tallyframe.operators.spells import day_spells
 from tallyframe.session import checkpointed, fresh_dir
 from tallyframe.sources.tables import read_table
@@ -116,6 +117,29 @@ def _valid_finite(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return _once(valid.select("reading_id", "station_id", "temperature"))
 
 
+def _timed_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``reading_id, station_id, observed_at, temperature`` of each distinct reading with a time and a finite number."""
+    rows = _readings(spark, data_dir, "reading_id", "station_id", "observed_at", "value").where(
+        F.col("observed_at").isNotNull())
+    parsed = rd.parse_readings(rows, allow_specials=False)
+    t = F.col("temperature").cast("double")
+    return _once(parsed.where((F.col("status") == rd.OK) & (F.abs(t) < float("inf")))
+                 .select("reading_id", "station_id", "observed_at", t.alias("temperature")))
+
+
+def station_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station the mean temperature of every day from its first to its last, without gaps, for charts and forecasts."""
+    readings = _timed_temperatures(spark, data_dir)
+    daily = readings.groupBy("station_id", rd.utc_day(readings, "observed_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("t_mean"))
+    return fill_days(daily, "station_id", "day", "readings", "t_mean").withColumn("t_mean", F.round("t_mean", 6))
+
+
+def reading_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that stand out from the same station's readings just before and after, such as sensor faults."""
+    return stand_outs(_timed_temperatures(spark, data_dir), "station_id", ["observed_at", "reading_id"], "temperature")
+
+
 def station_temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: count, min, max and mean of valid finite temperatures."""
     return rd.temperature_summary(_valid_finite(spark, data_dir))
@@ -237,6 +261,34 @@ WITH v AS (SELECT DISTINCT reading_id, station_id, t::DOUBLE AS t
 SELECT station_id, count(*)::BIGINT AS n, min(t) AS t_min, max(t) AS t_max, avg(t) AS t_mean
 FROM v GROUP BY station_id"""
 
+_TIMED_SQL = r"""
+WITH v AS (SELECT DISTINCT reading_id, station_id, observed_at, t::DOUBLE AS t
+           FROM (SELECT *, CASE WHEN nf >= 2 AND is_dec THEN t_text::FLOAT END AS t
+                 FROM (""" + _PARSE_SQL + r"""))
+           WHERE t IS NOT NULL AND isfinite(t) AND observed_at IS NOT NULL)"""
+
+STATION_DAILY_SERIES_SQL = _TIMED_SQL + r""",
+d AS (SELECT station_id, CAST(observed_at AS DATE) AS day, count(*) AS n, avg(t) AS m FROM v GROUP BY ALL),
+a AS (SELECT station_id, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM d GROUP BY station_id),
+g AS (SELECT a.station_id, a.day, n, m,
+             last_value(CASE WHEN n > 0 THEN a.day END IGNORE NULLS) OVER before AS day0, last_value(m IGNORE NULLS) OVER before AS m0,
+             first_value(CASE WHEN n > 0 THEN a.day END IGNORE NULLS) OVER after AS day1, first_value(m IGNORE NULLS) OVER after AS m1
+      FROM a LEFT JOIN d USING (station_id, day)
+      WINDOW before AS (PARTITION BY a.station_id ORDER BY a.day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             after AS (PARTITION BY a.station_id ORDER BY a.day ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT station_id, day, coalesce(n, 0)::BIGINT AS readings,
+       round(coalesce(m, m0 + (m1 - m0) * (day - day0) / (day1 - day0)), 6) AS t_mean
+FROM g"""
+
+READING_SPIKES_SQL = _TIMED_SQL + r""",
+w AS (SELECT *, list_sort(list(t) OVER (PARTITION BY station_id ORDER BY observed_at, reading_id
+                                        ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING)) AS l FROM v),
+e AS (SELECT *, (l[(len(l) + 1) // 2] + l[len(l) // 2 + 1]) / 2 AS expected FROM w),
+x AS (SELECT *, list_sort(list_transform(l, lambda y: abs(y - expected))) AS far FROM e),
+s AS (SELECT *, 1.4826::DOUBLE * ((far[(len(far) + 1) // 2] + far[len(far) // 2 + 1]) / 2) AS spread FROM x)
+SELECT reading_id, station_id, observed_at, t AS temperature, expected, spread
+FROM s WHERE abs(t - expected) > 3 * spread"""
+
 READING_ARRIVAL_LATENESS_SQL = r"""
 WITH d AS (SELECT DISTINCT reading_id, station_id, observed_at, arrived_at FROM reading_lines),
 l AS (SELECT *, epoch_us(arrived_at) - epoch_us(observed_at) AS lag FROM d)

@@ -8,6 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tallyframe.operators.series import stand_outs
 from tallyframe.operators import readings as rd
 from tallyframe.operators.spells import day_spells
 from tallyframe.plans import reading_jobs
@@ -97,3 +98,11 @@ def test_lateness_flags(spark):
     r = rd.arrival_lateness(df).first()
     assert (r["readings"], r["no_time"], r["late_1h"], r["late_72h"], r["early"]) == (5, 1, 2, 1, 1)
     assert r["max_lag_seconds"] == 4 * 86400 + 1
+
+
+def test_stand_outs_do_not_depend_on_the_blocks(spark):
+    rows = spark.range(400).selectExpr(
+        "id", "cast(id > 120 as int) + cast(id > 123 as int) AS station",
+        "CASE WHEN id % 37 = 0 THEN 90D ELSE double(id * 7919 % 11) END AS t")
+    whole, cut = (sorted(stand_outs(rows, "station", ["id"], "t", block_rows=n).collect()) for n in (10_000, 12))
+    assert whole == cut and {r.id for r in whole} >= {37, 74, 111, 148}
