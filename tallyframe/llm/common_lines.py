@@ -234,8 +234,7 @@ def without_common_lines(docs: DataFrame, index: LineIndex, key: str = "doc_id",
     often = held.count() // HOT
     hot = F.broadcast(common.where(F.col("rows") > often))
     found = (held.join(hot, _KEY, "left_semi")
-             .union(held.join(hot, _KEY, "left_anti").join(common.where(F.col("rows") <= often), _KEY, "left_semi")
-                    .select(held.columns)))
+             .unionByName(held.join(hot, _KEY, "left_anti").join(common.where(F.col("rows") <= often), _KEY, "left_semi")))
     gone = found.groupBy("doc").agg(F.collect_set(F.struct(*_KEY)).alias("_gone"))
     clean = F.arrow_udf(_cleaned, "struct<text: string, lines: bigint, dropped: bigint>").asNondeterministic()
     joined = docs.join(gone, docs[key].eqNullSafe(gone["doc"]), "left").withColumn("_clean", clean(docs[text], "_gone"))

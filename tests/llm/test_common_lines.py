@@ -68,6 +68,14 @@ def test_deleting_what_was_added_gives_the_old_index(spark):
         changed_index(old, deleted=more)
 
 
+def test_rare_common_lines_of_a_large_table(spark):
+    """Two documents share a line, among so many other lines that it is not looked up in every task."""
+    texts = ["\n".join(f"line {i}" for i in range(30_000)), "shared\nfirst", "second\nShared "] + ["often"] * 8
+    docs = frame(spark, texts)
+    rows = without_common_lines(docs, changed_index(added=docs, at_least=2)).orderBy("doc_id").collect()
+    assert [(r["text"], r["n_lines_"], r["n_dropped"]) for r in rows] == cleaned_by_hand(texts, texts, 2)
+
+
 def test_repeated_rows_no_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a\nb")] * 3 + [(None, "A \nc"), (None, None)], "doc_id long, text string")
     index = changed_index(added=docs, at_least=4)
