@@ -17,15 +17,19 @@ from tallyframe.session import checkpointed
 PART, _MONO = "_part", "_mono"
 
 
-def sorted_snapshot(df: DataFrame, order_by: list, group_by: list | None = None) -> DataFrame:
+def sorted_snapshot(df: DataFrame, order_by: list, group_by: list | None = None,
+                    partitions: int | None = None) -> DataFrame:
     """``df`` range-sorted by groups then ``order_by``, checkpointed.
 
     The checkpoint pins the partitioning so that repeated reads (counting,
     numbering, writing) agree row for row.  Reading its partitions in order
-    yields the rows in sorted order.
+    yields the rows in sorted order.  With ``partitions``, so many tasks sort,
+    instead of as many as the session's settings give.
     """
-    group_by = list(group_by or [])
-    return (df.sort(*(group_by + list(order_by)))
+    order = list(group_by or []) + list(order_by)
+    ordered = df.sort(*order) if partitions is None else (
+        df.repartitionByRange(partitions, *order).sortWithinPartitions(*order))
+    return (ordered
             .withColumn(PART, F.spark_partition_id())
             .withColumn(_MONO, F.monotonically_increasing_id())
             .transform(checkpointed))

@@ -19,6 +19,9 @@ from tallyframe.sources.rawtext import file_words
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.textio import read_key_value_text, write_key_value_text
 
+#: A task sorts the words of about so many bytes of text at once.
+TASK_BYTES = 4 << 20
+
 
 def _text(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return read_table(spark, data_dir, "text_lines", spread_by="line_id").select(*cols)
@@ -30,6 +33,11 @@ def _distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "text_lines", spread_by="line_id").distinct()
 
 
+def _tasks(spark: SparkSession, size: int | None, most: int) -> int:
+    """In how many tasks to process ``size`` rows or bytes, so that none gets much more than ``most``."""
+    return max(spark.sparkContext.defaultParallelism, -(-(size or 0) // most))
+
+
 def counts_to_text(counts: DataFrame, spark: SparkSession, label: str) -> DataFrame:
     """Write ``word<TAB>n`` lines to a new folder; return the counts written.
 
@@ -145,9 +153,12 @@ def word_count_space_raw_text_output(spark: SparkSession, data_dir: str) -> Data
 def word_location_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file and line where each word occurs, also written as one sorted file."""
     rows = _text(spark, data_dir, "file_name", "line_no", "value")
-    entries = wc.tokens(rows, "space", keep=["file_name", "line_no"]).distinct()
+    tasks = _tasks(spark, rows.agg(F.sum(F.octet_length("value"))).first()[0], TASK_BYTES)
+    # Dealt first: few entries repeat within a task's part of the table, which can be large.
+    entries = (wc.tokens(rows, "space", keep=["file_name", "line_no"])
+               .repartition(tasks, "word", "file_name", "line_no").distinct())
     lines = entries.withColumn("line", F.concat_ws("\t", "word", "file_name", F.col("line_no").cast("string")))
-    snapshot = sorted_snapshot(lines, ["word", "file_name", "line_no"])
+    snapshot = sorted_snapshot(lines, ["word", "file_name", "line_no"], partitions=tasks)
     write_one_file(snapshot, "line", fresh_dir(spark, "word_location_index"))
     return number_snapshot(snapshot).select("position", "word", "file_name", "line_no")
 

@@ -156,3 +156,25 @@ def test_keys_with_unicode_line_separators_read_back(spark):
     out = fresh_dir(spark, "separators")
     write_key_value_text(spark.createDataFrame([(w, 1) for w in words], "word string, n long"), "word", "n", out)
     assert {r["word"] for r in read_key_value_text(spark, out).collect()} == set(words)
+
+
+@pytest.fixture(scope="module")
+def word_table(spark):
+    """A table folder with 40 words on each of 500 lines, all in one file."""
+    folder = fresh_dir(spark, "word_table")
+    words = F.transform(F.sequence(F.lit(0), F.lit(39)), lambda i: F.concat(F.lit("w"), i + F.col("id") * 40))
+    (spark.range(500).select(F.col("id").alias("line_id"), F.format_string("f%d", F.col("id") % 4).alias("file_name"),
+                             F.col("id").alias("line_no"), F.concat_ws(" ", words).alias("value"))
+     .coalesce(1).write.parquet(f"{folder}/text_lines.parquet"))
+    return folder
+
+
+def test_location_index_sorts_in_more_tasks_when_text_grows(spark, word_table, monkeypatch):
+    parts = []
+    monkeypatch.setattr(text_jobs, "TASK_BYTES", 4000)
+    monkeypatch.setattr(text_jobs, "write_one_file", lambda snapshot, *_: parts.extend(
+        r["count"] for r in snapshot.groupBy("_part").count().collect()))
+    rows = text_jobs.word_location_index(spark, word_table).orderBy("position").collect()
+    assert [r["position"] for r in rows] == list(range(1, 20_001))
+    assert [r["word"] for r in rows] == sorted(f"w{i}" for i in range(20_000))
+    assert sum(parts) == 20_000 and max(parts) < 2000
