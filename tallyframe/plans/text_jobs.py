@@ -19,8 +19,9 @@ from tallyframe.sources.rawtext import file_words
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.textio import read_key_value_text, write_key_value_text
 
-#: A task sorts the words of about so many bytes of text at once.
+#: A task sorts or joins the words of about so many bytes of text, or so many counts, at once.
 TASK_BYTES = 4 << 20
+TASK_COUNTS = 500_000
 
 
 def _text(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -89,9 +90,12 @@ def word_file_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_distinctive_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` words that set each file apart from the other files, ranked."""
+    rows = _text(spark, data_dir, "file_name", "value")
+    tasks = _tasks(spark, rows.agg(F.sum(F.octet_length("value"))).first()[0], TASK_BYTES)
+    words = wc.tokens(rows, "space", keep=["file_name"]).repartition(tasks, "file_name", "word")
     # Saved once for the number of files, the files of each word and the scores.
-    counts = wc.word_count(_text(spark, data_dir, "file_name", "value"), "space", by=["file_name"])
-    return wc.distinctive_words(counts.transform(checkpointed), k)
+    counts = wc.count_by(words, ["file_name", "word"]).transform(checkpointed)
+    return wc.distinctive_words(counts.repartition(_tasks(spark, counts.count(), TASK_COUNTS), "word"), k)
 
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

@@ -178,3 +178,16 @@ def test_location_index_sorts_in_more_tasks_when_text_grows(spark, word_table, m
     assert [r["position"] for r in rows] == list(range(1, 20_001))
     assert [r["word"] for r in rows] == sorted(f"w{i}" for i in range(20_000))
     assert sum(parts) == 20_000 and max(parts) < 2000
+
+
+def test_distinctive_words_join_in_more_tasks_when_counts_grow(spark, word_table, monkeypatch):
+    parts, ranked = [], wc.distinctive_words
+    monkeypatch.setattr(text_jobs, "TASK_COUNTS", 500)
+
+    def watched(counts, k):
+        parts.extend(r["count"] for r in counts.groupBy(F.spark_partition_id()).count().collect())
+        return ranked(counts, k)
+
+    monkeypatch.setattr(wc, "distinctive_words", watched)
+    assert text_jobs.file_distinctive_words(spark, word_table).count() == 40
+    assert sum(parts) == 20_000 and max(parts) < 1000
