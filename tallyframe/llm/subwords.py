@@ -28,7 +28,10 @@ from tallyframe.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SAMPLES = 2
-CHUNK_BYTES = 3 << 18
+#: A lattice takes some hundred times the size of its text, and each core has one at a time.
+CHUNK_BYTES = 3 << 16
+#: How many lists of pieces are decoded at once.
+DECODED_ROWS = 100
 
 _SEGMENTATIONS = "array<struct<pieces: array<int>, log_inclusion: double>>"
 _SPACE = 32
@@ -352,9 +355,10 @@ def encoder(pieces: Broadcast, samples: int = SAMPLES):
 def decoder(pieces: Broadcast):
     """A column function that turns an array of piece ids back into text."""
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield join_pieces(batch, pieces.value)
+    # Unlike functions of iterators, several of these share one Python worker.
+    def decode(batch: pa.Array) -> pa.Array:
+        parts = [join_pieces(batch.slice(at, DECODED_ROWS), pieces.value) for at in range(0, len(batch), DECODED_ROWS)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return F.arrow_udf(decode, "string")
 

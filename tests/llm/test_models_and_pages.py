@@ -61,6 +61,15 @@ def test_segmentations_are_distinct_and_decode(pieces):
     assert alone == found[4:5]
 
 
+def test_all_segmentations_of_a_document_are_decoded_by_one_worker(spark):
+    docs = spark.createDataFrame([(i, f"the idiot no. {i}") for i in range(250)] + [(250, None), (251, "")], "doc_id long, text string")
+    encoded = subwords.encode_documents(docs)
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 2
+    rows = encoded.collect()
+    assert len(rows) == 252 and all(r.restored for r in rows)
+    assert all(len(r.segmentations) == (2 if r.doc_id < 250 else 0) for r in rows)
+
+
 def test_draws_follow_the_probabilities_without_replacement(pieces):
     n = 20_000
     found = subwords.segment(pa.array(["thes"] * n), pa.array(range(n)), pieces, 2).to_pylist()
