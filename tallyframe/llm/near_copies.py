@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.alignment import edits_within
@@ -149,20 +149,21 @@ def _most_edits(longest):
     return np.floor((1 - SIMILARITY) * longest + 1e-9)
 
 
-def _may_match(slots_a: np.ndarray, slots_b: np.ndarray, longest: np.ndarray) -> np.ndarray:
-    """Whether the word counts of each pair of texts allow the edit similarity."""
-    low = np.minimum(slots_a, slots_b)
-    # A full slot may stand for any number of words.
-    return (low.sum(axis=1, dtype=np.int64) >= longest - _most_edits(longest)) | (low == 255).any(axis=1)
+def _may_match(slots_a: np.ndarray, slots_b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """Whether the word counts of each pair of texts, of ``n_a`` and ``n_b`` words, allow the edit similarity."""
+    longest = np.maximum(n_a, n_b)
+    # What full slots don't count is the rest of a text's words.
+    above = np.minimum(n_a - slots_a.sum(axis=1, dtype=np.int64), n_b - slots_b.sum(axis=1, dtype=np.int64))
+    return np.minimum(slots_a, slots_b).sum(axis=1, dtype=np.int64) + above >= longest - _most_edits(longest)
 
 
 def _slots(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SLOTS)
 
 
-def _countable(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for left, right, longest in batches:
-        yield pa.array(_may_match(_slots(left), _slots(right), longest.to_numpy(zero_copy_only=False)), pa.bool_())
+def _countable(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for left, right, *n_words in batches:
+        yield pa.array(_may_match(_slots(left), _slots(right), *(n.to_numpy(zero_copy_only=False) for n in n_words)), pa.bool_())
 
 
 def _alike(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -178,12 +179,10 @@ def _alike(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.array(result, pa.bool_())
 
 
-def _levels(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _levels(slots: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A column for each slot and level that its count reaches, and how many words lie above all levels."""
     reached = [slots >= level for level in range(1, LEVELS + 1)]
-    above = np.maximum(slots.astype(np.int64) - LEVELS, 0).sum(axis=1)
-    # A full slot may stand for any number of words.
-    return np.concatenate(reached, axis=1).astype(np.float32), np.where((slots == 255).any(axis=1), 1 << 30, above)
+    return np.concatenate(reached, axis=1).astype(np.float32), n_words - np.minimum(slots, LEVELS).sum(axis=1, dtype=np.int64)
 
 
 def _across(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -195,7 +194,7 @@ def _across(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             (id_a, n_a, group_a), (id_b, n_b, group_b) = (
                 [x.field(name).to_numpy(zero_copy_only=False) for name in ("member", "n_words", "component")] for x in (a, b))
             slots_a, slots_b = _slots(a.field("slots")), _slots(b.field("slots"))
-            (reached_a, above_a), (reached_b, above_b) = _levels(slots_a), _levels(slots_b)
+            (reached_a, above_a), (reached_b, above_b) = _levels(slots_a, n_a), _levels(slots_b, n_b)
             # The dot product counts common words, each slot's up to the highest level.
             common = reached_a @ reached_b.T + np.minimum(above_a[:, None], above_b)
             longest = np.maximum(n_a[:, None], n_b)
@@ -203,7 +202,7 @@ def _across(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             i, j = np.nonzero((common >= needed) & (np.minimum(n_a[:, None], n_b) >= needed) & (group_a[:, None] != group_b))
             found = []
             for part in np.array_split(np.arange(len(i)), len(i) // 100_000 + 1):
-                match = part[_may_match(slots_a[i[part]], slots_b[j[part]], longest[i[part], j[part]])]
+                match = part[_may_match(slots_a[i[part]], slots_b[j[part]], n_a[i[part]], n_b[j[part]])]
                 found += [{"a": min(x, y), "b": max(x, y)} for x, y in zip(id_a[i[match]].tolist(), id_b[j[match]].tolist())]
             rows.append(found)
         yield pa.array(rows, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
@@ -216,23 +215,22 @@ def _sent_if_few(rows: DataFrame) -> DataFrame:
 
 def _shared(classes: DataFrame) -> DataFrame:
     """A row for each member of a bucket that has several, with the bucket's ``size`` and its leader."""
-    postings = classes.select("member", "n_words", F.explode("buckets").alias("bucket"))
-    # Nearly all buckets have one text, so only their names are dealt to count them.
-    repeated = (postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-                .transform(checkpointed).transform(_sent_if_few))
-    held = postings.join(repeated, "bucket").transform(checkpointed)
+    # There are far more postings than anything else here, so they are dealt once for both the size and the leader.
+    bucket = Window.partitionBy("bucket")
     mine = F.struct(F.xxhash64("member").alias("draw"), "member", "n_words")
-    return held.join(held.groupBy("bucket").agg(F.min(mine).alias("leader")), "bucket").select(
-        "member", "n_words", "size", F.col("leader.member").alias("leader"), F.col("leader.n_words").alias("leader_words"))
+    return (classes.select("member", "n_words", F.explode("buckets").alias("bucket"))
+            .select("member", "n_words", F.count("*").over(bucket).alias("size"), F.min(mine).over(bucket).alias("leader"))
+            .where("size > 1")
+            .select("member", "n_words", "size", F.col("leader.member").alias("leader"), F.col("leader.n_words").alias("leader_words")))
 
 
 def _led_pairs(postings: DataFrame, slots: DataFrame) -> DataFrame:
     """Pairs of a bucket's member and leader that may match."""
     longest, shortest = F.greatest("n_words", "leader_words"), F.least("n_words", "leader_words")
     pairs = (postings.where("member <> leader").where(shortest >= longest * SIMILARITY - 1e-9)
-             .select(F.col("member").alias("a"), F.col("leader").alias("b"), longest.alias("longest")).distinct())
+             .select(F.col("member").alias("a"), F.col("leader").alias("b"), F.col("n_words").alias("n_a"), F.col("leader_words").alias("n_b")).distinct())
     return (pairs.join(slots.toDF("a", "slots_a"), "a").join(slots.toDF("b", "slots_b"), "b")
-            .where(F.arrow_udf(_countable, "boolean")("slots_a", "slots_b", "longest")).select("a", "b"))
+            .where(F.arrow_udf(_countable, "boolean")("slots_a", "slots_b", "n_a", "n_b")).select("a", "b"))
 
 
 def _pairs_left(postings: DataFrame, slots: DataFrame, roots: DataFrame) -> DataFrame:
@@ -271,7 +269,7 @@ def _linked(classes: DataFrame, texts: DataFrame) -> DataFrame:
     def verified(pairs: DataFrame) -> DataFrame:
         # A pair is small, but its comparison is not.
         pairs = pairs.repartition(4 * texts.sparkSession.sparkContext.defaultParallelism, "a", "b").transform(checkpointed)
-        met = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+        met = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct().transform(checkpointed).transform(_sent_if_few)
         sequences = (texts.join(met, "doc").dropDuplicates(["doc"])
                      .select("doc", F.arrow_udf(_sequence, "binary").asNondeterministic()("text").alias("words"))
                      .transform(checkpointed))

@@ -6,6 +6,7 @@ import random
 import re
 import textwrap
 
+import pyarrow as pa
 import pytest
 
 from tallyframe.llm import contamination, licenses, near_copies, shards
@@ -106,6 +107,24 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     assert got == dict(enumerate(root)) and 12 < len(set(root)) < 40
 
 
+def test_a_word_repeated_often_does_not_make_texts_alike():
+    texts = ["again " * 300 + f"{other} " * 200 for other in ("one", "two")]
+    texts.append(texts[0] + "again " * 20)
+    found = near_copies.sketch_texts(pa.array(texts))
+    slots, n = near_copies._slots(found.field("slots")), found.field("n_words").to_numpy()
+    assert near_copies._may_match(slots[[0, 0]], slots[[1, 2]], n[[0, 0]], n[[1, 2]]).tolist() == [False, True]
+
+
+def test_postings_are_dealt_once(spark):
+    classes = spark.createDataFrame([(1, 5, [7, 8]), (2, 6, [8, 9]), (3, 7, [8, 9])], "member long, n_words int, buckets array<long>")
+    shared = near_copies._shared(classes)
+    plan = shared._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(bucket") == 1
+    got = shared.collect()
+    assert sorted((r.member, r.size) for r in got) == [(1, 3), (2, 2), (2, 3), (3, 2), (3, 3)]
+    assert all(len({(r.leader, r.leader_words) for r in got if r["size"] == size}) == 1 for size in (2, 3))
+
+
 def test_no_documents(spark):
     assert near_copies.copy_groups(_docs(spark, [])).count() == 0
 
