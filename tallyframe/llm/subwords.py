@@ -33,7 +33,7 @@ CHUNK_BYTES = 3 << 16
 #: How many lists of pieces are decoded at once.
 DECODED_ROWS = 100
 
-_SEGMENTATIONS = "array<struct<pieces: array<int>, log_inclusion: double>>"
+_ENCODED = "struct<segmentations: array<struct<pieces: array<int>, log_inclusion: double>>, restored: boolean>"
 _SPACE = 32
 _TABLE_BITS = 18
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -334,33 +334,41 @@ def join_pieces(ids: pa.ListArray, pieces: Pieces) -> pa.Array:
         None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data[keep])]).cast(pa.string())
 
 
+def decode(ids: pa.ListArray, pieces: Pieces) -> pa.Array:
+    """The texts that lists of piece ids spell, joined a few lists at a time."""
+    parts = [join_pieces(ids.slice(at, DECODED_ROWS), pieces) for at in range(0, len(ids), DECODED_ROWS)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+
+def restored(segmentations: pa.ListArray, texts: pa.Array, pieces: Pieces, samples: int) -> pa.Array:
+    """Whether a text has ``samples`` segmentations that all decode to it; a null or empty text needs none."""
+    owner = pa.compute.list_parent_indices(segmentations)
+    same = pa.compute.equal(decode(segmentations.flatten().field("pieces"), pieces), texts.take(owner).cast(pa.string()))
+    right = np.bincount(owner.filter(same).to_numpy(zero_copy_only=False), minlength=len(texts))
+    return pa.array((right == samples) | (np.diff(utf8(texts)[1]) == 0))
+
+
 def encoder(pieces: Broadcast, samples: int = SAMPLES):
-    """A column function of text and 64-bit row key: an array of distinct segmentations.
+    """A column function of text and 64-bit row key: distinct segmentations, and whether they decode to the text.
 
     A null or empty text has none, and a text with fewer ways to cut it than ``samples`` has all
-    of them.  Rows with a null key draw like those with key 0.
+    of them.  Rows with a null key draw like those with key 0.  One Python worker encodes and
+    decodes, so that each core needs the memory of one.
     """
 
+    def encoded(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        found = segment(texts, keys, pieces.value, samples)
+        return pa.StructArray.from_arrays([found, restored(found, texts, pieces.value, samples)], ["segmentations", "restored"])
+
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, keys in batches:
             parts, at = [], 0
             for chunk in chunks(texts, CHUNK_BYTES):
-                parts.append(segment(chunk, keys.slice(at, len(chunk)), pieces.value, samples))
+                parts.append(encoded(chunk, keys.slice(at, len(chunk))))
                 at += len(chunk)
-            yield pa.concat_arrays(parts) if parts else segment(texts, keys, pieces.value, samples)
-
-    return F.arrow_udf(encode, _SEGMENTATIONS).asNondeterministic()
-
-
-def decoder(pieces: Broadcast):
-    """A column function that turns an array of piece ids back into text."""
-
-    # Unlike functions of iterators, several of these share one Python worker.
-    def decode(batch: pa.Array) -> pa.Array:
-        parts = [join_pieces(batch.slice(at, DECODED_ROWS), pieces.value) for at in range(0, len(batch), DECODED_ROWS)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+            yield pa.concat_arrays(parts) if parts else encoded(texts, keys)
 
-    return F.arrow_udf(decode, "string")
+    return F.arrow_udf(encode, _ENCODED).asNondeterministic()
 
 
 def encode_documents(docs: DataFrame, model_file: str | None = None, samples: int = SAMPLES) -> DataFrame:
@@ -372,15 +380,9 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, samples: in
     limit_batches(docs.sparkSession)
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
     pieces = docs.sparkSession.sparkContext.broadcast(load_pieces(model_file))
-    encoded = docs.select("doc_id", "text", encoder(pieces, samples)("text", F.xxhash64("doc_id")).alias("segmentations"))
-    decode = decoder(pieces)
-    same = [F.coalesce(decode(F.get("segmentations", F.lit(k))["pieces"]) == F.col("text"), F.lit(True))
-            for k in range(samples)]
-    restored = same[0]
-    for more in same[1:]:
-        restored = restored & more
-    return encoded.select("doc_id", F.size(F.get("segmentations", F.lit(0))["pieces"]).alias("n_pieces"),
-                          restored.alias("restored"), "segmentations")
+    encoded = docs.select("doc_id", encoder(pieces, samples)("text", F.xxhash64("doc_id")).alias("encoded"))
+    return encoded.select("doc_id", F.size(F.get("encoded.segmentations", F.lit(0))["pieces"]).alias("n_pieces"),
+                          "encoded.restored", "encoded.segmentations")
 
 
 def document_subwords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,12 +64,19 @@ def test_segmentations_are_distinct_and_decode(pieces):
 def test_all_segmentations_of_a_document_are_decoded_by_one_worker(spark):
     docs = spark.createDataFrame([(i, f"the idiot no. {i}") for i in range(250)] + [(250, None), (251, "")], "doc_id long, text string")
     encoded = subwords.encode_documents(docs)
-    assert encoded._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 2
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     rows = encoded.collect()
     assert len(rows) == 252 and all(r.restored for r in rows)
     assert all(len(r.segmentations) == (2 if r.doc_id < 250 else 0) for r in rows)
 
 
+def test_a_segmentation_of_another_text_is_not_restored(pieces):
+    texts = pa.array(["the idiot.", "the idiom.", None, ""])
+    found = subwords.segment(texts, pa.array(range(4)), pieces, 2)
+    assert subwords.restored(found, texts, pieces, 2).to_pylist() == [True] * 4
+    assert subwords.restored(found, pa.array(["the idiot.", "the idiot.", None, ""]), pieces, 2).to_pylist() == [True, False, True, True]
+
+
 def test_draws_follow_the_probabilities_without_replacement(pieces):
     n = 20_000
     found = subwords.segment(pa.array(["thes"] * n), pa.array(range(n)), pieces, 2).to_pylist()
