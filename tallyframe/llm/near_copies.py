@@ -38,6 +38,11 @@ SIMILARITY = 0.8
 BLOCK = 2048
 #: Words are counted in this many slots, up to 255 each.
 SLOTS = 128
+#: Texts of more words than this fill those slots, so their words are counted in ``FINE_SLOTS`` too.
+LONG = 4 * SLOTS
+FINE_SLOTS = 4096
+#: In a block, a text counts once for each so many words.
+BLOCK_WORDS = 512
 #: Up to this count a slot's words are compared with all others at once; the rest only bounds them.
 LEVELS = 8
 #: Lists of buckets and of texts are sent to every task up to this length, and dealt beyond it.
@@ -161,6 +166,15 @@ def _slots(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SLOTS)
 
 
+def _fine_slots(column: pa.Array) -> np.ndarray:
+    """Word counts of each word sequence in ``FINE_SLOTS`` slots."""
+    slots = np.empty((len(column), FINE_SLOTS), np.uint8)
+    for row, words in enumerate(column):
+        word = (np.frombuffer(words.as_py(), np.uint32) % FINE_SLOTS).astype(np.int64)
+        slots[row] = np.minimum(np.bincount(word, minlength=FINE_SLOTS), 255)
+    return slots
+
+
 def _countable(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for left, right, *n_words in batches:
         yield pa.array(_may_match(_slots(left), _slots(right), *(n.to_numpy(zero_copy_only=False) for n in n_words)), pa.bool_())
@@ -200,9 +214,18 @@ def _across(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             longest = np.maximum(n_a[:, None], n_b)
             needed = longest - _most_edits(longest)
             i, j = np.nonzero((common >= needed) & (np.minimum(n_a[:, None], n_b) >= needed) & (group_a[:, None] != group_b))
+            words_a, words_b = a.field("words"), b.field("words")
+            long_a, long_b = (np.flatnonzero(x.is_valid().to_numpy(zero_copy_only=False)) for x in (words_a, words_b))
+            long_a, long_b = np.intersect1d(long_a, i), np.intersect1d(long_b, j)
+            fine_a, fine_b = _fine_slots(words_a.take(pa.array(long_a))), _fine_slots(words_b.take(pa.array(long_b)))
             found = []
-            for part in np.array_split(np.arange(len(i)), len(i) // 100_000 + 1):
+            for part in np.array_split(np.arange(len(i)), len(i) // 2000 + 1):
                 match = part[_may_match(slots_a[i[part]], slots_b[j[part]], n_a[i[part]], n_b[j[part]])]
+                both = np.isin(i[match], long_a) & np.isin(j[match], long_b)
+                fine = match[both]
+                both[both] = ~_may_match(fine_a[np.searchsorted(long_a, i[fine])], fine_b[np.searchsorted(long_b, j[fine])],
+                                         n_a[i[fine]], n_b[j[fine]])
+                match = match[~both]
                 found += [{"a": min(x, y), "b": max(x, y)} for x, y in zip(id_a[i[match]].tolist(), id_b[j[match]].tolist())]
             rows.append(found)
         yield pa.array(rows, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
@@ -224,16 +247,35 @@ def _shared(classes: DataFrame) -> DataFrame:
             .select("member", "n_words", "size", F.col("leader.member").alias("leader"), F.col("leader.n_words").alias("leader_words")))
 
 
+def _sequences(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The word sequences of ``docs``, which has their keys as ``doc``."""
+    return (texts.join(docs.transform(checkpointed).transform(_sent_if_few), "doc").dropDuplicates(["doc"])
+            .select("doc", F.arrow_udf(_sequence, "binary").asNondeterministic()("text").alias("words")))
+
+
 def _led_pairs(postings: DataFrame, slots: DataFrame) -> DataFrame:
-    """Pairs of a bucket's member and leader that may match."""
+    """Pairs of a bucket's member and leader that may match; ``first`` are those to compare at once.
+
+    These are all from buckets of two, and one for each member of larger buckets.  In a large group
+    of copies, they leave few others between different groups.
+    """
     longest, shortest = F.greatest("n_words", "leader_words"), F.least("n_words", "leader_words")
     pairs = (postings.where("member <> leader").where(shortest >= longest * SIMILARITY - 1e-9)
-             .select(F.col("member").alias("a"), F.col("leader").alias("b"), F.col("n_words").alias("n_a"), F.col("leader_words").alias("n_b")).distinct())
+             .select(F.col("member").alias("a"), F.col("leader").alias("b"), F.col("n_words").alias("n_a"), F.col("leader_words").alias("n_b"), "size")
+             .groupBy("a", "b", "n_a", "n_b").agg(F.min("size").alias("size")))
+    first = F.min(F.xxhash64("b")).over(Window.partitionBy("a"))
     return (pairs.join(slots.toDF("a", "slots_a"), "a").join(slots.toDF("b", "slots_b"), "b")
-            .where(F.arrow_udf(_countable, "boolean")("slots_a", "slots_b", "n_a", "n_b")).select("a", "b"))
+            .where(F.arrow_udf(_countable, "boolean")("slots_a", "slots_b", "n_a", "n_b"))
+            .select("a", "b", ((F.col("size") == 2) | (F.xxhash64("b") == first)).alias("first")))
+
+
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs that are not in one group of ``roots`` yet."""
+    return (pairs.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
+            .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
 
 
-def _pairs_left(postings: DataFrame, slots: DataFrame, roots: DataFrame) -> DataFrame:
+def _pairs_left(postings: DataFrame, slots: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs that share a bucket, may match and are not in one group of ``roots`` yet.
 
     Buckets of one common passage mostly have the same few leaders, so texts are compared once for
@@ -243,16 +285,18 @@ def _pairs_left(postings: DataFrame, slots: DataFrame, roots: DataFrame) -> Data
               .join(roots.withColumnRenamed("node", "member"), "member", "left")
               .withColumn("component", F.coalesce("component", "member")))
     # Texts of the leader's largest group need no comparison with each other.
-    sizes = placed.groupBy("leader", "component").agg(F.count("*").alias("n"))
+    sizes = placed.groupBy("leader", "component").agg(F.sum(F.ceil(F.col("n_words") / BLOCK_WORDS)).alias("n"))
     mixed = (sizes.groupBy("leader").agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("most"))
              .where("size > most.n")
              .select("leader", "size", F.col("most.n").alias("n_main"), F.col("most.component").alias("main")))
-    members = placed.join(mixed, "leader").join(slots, "member").transform(checkpointed)
+    met = placed.join(mixed, "leader").transform(checkpointed)
+    words = _sequences(texts, met.where(F.col("n_words") > LONG).select(F.col("member").alias("doc")).distinct()).withColumnRenamed("doc", "member")
+    members = met.join(slots, "member").join(words, "member", "left").transform(checkpointed)
 
     def blocks(rows: DataFrame, size: str, name: str) -> DataFrame:
         block = F.expr(f"pmod(xxhash64(member), ceil(({size}) / {BLOCK}))")
         return (rows.groupBy("leader", block.alias(f"block_{name}"))
-                .agg(F.collect_list(F.struct("member", "n_words", "component", "slots")).alias(name)))
+                .agg(F.collect_list(F.struct("member", "n_words", "component", "slots", "words")).alias(name)))
 
     across = F.arrow_udf(_across, "array<struct<a: bigint, b: bigint>>").asNondeterministic()
     tasks = postings.sparkSession.sparkContext.defaultParallelism
@@ -269,19 +313,22 @@ def _linked(classes: DataFrame, texts: DataFrame) -> DataFrame:
     def verified(pairs: DataFrame) -> DataFrame:
         # A pair is small, but its comparison is not.
         pairs = pairs.repartition(4 * texts.sparkSession.sparkContext.defaultParallelism, "a", "b").transform(checkpointed)
-        met = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct().transform(checkpointed).transform(_sent_if_few)
-        sequences = (texts.join(met, "doc").dropDuplicates(["doc"])
-                     .select("doc", F.arrow_udf(_sequence, "binary").asNondeterministic()("text").alias("words"))
-                     .transform(checkpointed))
+        met = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+        sequences = _sequences(texts, met).transform(checkpointed)
         # Small sequences go to the pairs, which then stay spread over the tasks.
         if (sequences.agg(F.sum(F.octet_length("words"))).first()[0] or 0) <= BROADCAST_BYTES:
             sequences = F.broadcast(sequences)
         return (pairs.join(sequences.toDF("a", "words_a"), "a").join(sequences.toDF("b", "words_b"), "b")
                 .where(F.arrow_udf(_alike, "boolean")("words_a", "words_b")).select("a", "b").transform(checkpointed))
 
-    links = verified(_led_pairs(postings, slots))
+    led = _led_pairs(postings, slots).transform(checkpointed)
+    links = verified(led.where("first").select("a", "b"))
     roots = components(links).transform(checkpointed)
-    more = verified(_pairs_left(postings, slots, roots))
+    more = verified(_apart(led.where("not first"), roots))
+    if not more.isEmpty():
+        links = links.union(more)
+        roots = components(links).transform(checkpointed)
+    more = verified(_pairs_left(postings, slots, roots, texts))
     return roots if more.isEmpty() else components(links.union(more))
 
 

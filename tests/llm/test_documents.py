@@ -115,6 +115,22 @@ def test_a_word_repeated_often_does_not_make_texts_alike():
     assert near_copies._may_match(slots[[0, 0]], slots[[1, 2]], n[[0, 0]], n[[1, 2]]).tolist() == [False, True]
 
 
+def test_long_texts_with_a_common_passage_are_told_apart_by_their_words():
+    draw = random.Random(1)
+    passage = [f"p{i}" for i in range(400)]
+    texts = [" ".join(passage + [f"w{draw.randrange(10 ** 6)}" for _ in range(400)]) for _ in range(6)]
+    texts = pa.array([*texts, texts[0] + " more"])
+    n_words, _, _, slots = near_copies.sketch_texts(texts).flatten()
+    counts, n = near_copies._slots(slots), n_words.to_numpy()
+    assert near_copies._may_match(counts[:5], counts[1:6], n[:5], n[1:6]).all()
+    each = pa.array(range(7))
+    rows = pa.StructArray.from_arrays([each, n_words, each, slots, next(near_copies._sequence(iter([texts])))],
+                                      ["member", "n_words", "component", "slots", "words"])
+    block = pa.ListArray.from_arrays(pa.array([0, 7], pa.int32()), rows)
+    pairs = next(near_copies._across(iter([(block, block)])))[0].as_py()
+    assert {(x["a"], x["b"]) for x in pairs} == {(0, 6)}
+
+
 def test_postings_are_dealt_once(spark):
     classes = spark.createDataFrame([(1, 5, [7, 8]), (2, 6, [8, 9]), (3, 7, [8, 9])], "member long, n_words int, buckets array<long>")
     shared = near_copies._shared(classes)
