@@ -36,10 +36,11 @@ SHORT = 125
 SIMILARITY = 0.8
 #: How many texts with a common leader a task compares with as many others at once.
 BLOCK = 2048
+#: The same for texts that are aligned with each other, which takes far longer.
+ALIGNED_BLOCK = 256
 #: Words are counted in this many slots, up to 255 each.
 SLOTS = 128
-#: Texts of more words than this fill those slots, so their words are counted in ``FINE_SLOTS`` too.
-LONG = 4 * SLOTS
+#: Long texts fill those slots, so before an alignment words are counted in this many.
 FINE_SLOTS = 4096
 #: In a block, a text counts once for each so many words.
 BLOCK_WORDS = 512
@@ -47,8 +48,6 @@ BLOCK_WORDS = 512
 LEVELS = 8
 #: Lists of buckets and of texts are sent to every task up to this length, and dealt beyond it.
 BROADCAST_ROWS = 500_000
-#: Word sequences of all texts to compare are sent to every task up to this size.
-BROADCAST_BYTES = 16 << 20
 
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: Multiplying by an odd number only changes the order of hashes.
@@ -193,40 +192,67 @@ def _alike(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.array(result, pa.bool_())
 
 
+def _comparable(a: pa.StructArray, b: pa.StructArray, slots_a: np.ndarray, slots_b: np.ndarray) -> np.ndarray:
+    """For each text of ``a`` and of ``b`` whether they are in different groups and their word counts allow a link."""
+    (n_a, group_a), (n_b, group_b) = (
+        [x.field(name).to_numpy(zero_copy_only=False) for name in ("n_words", "component")] for x in (a, b))
+    (reached_a, above_a), (reached_b, above_b) = _levels(slots_a, n_a), _levels(slots_b, n_b)
+    # The dot product counts common words, each slot's up to the highest level.
+    common = reached_a @ reached_b.T + np.minimum(above_a[:, None], above_b)
+    longest = np.maximum(n_a[:, None], n_b)
+    needed = longest - _most_edits(longest)
+    return (common >= needed) & (np.minimum(n_a[:, None], n_b) >= needed) & (group_a[:, None] != group_b)
+
+
 def _levels(slots: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A column for each slot and level that its count reaches, and how many words lie above all levels."""
     reached = [slots >= level for level in range(1, LEVELS + 1)]
     return np.concatenate(reached, axis=1).astype(np.float32), n_words - np.minimum(slots, LEVELS).sum(axis=1, dtype=np.int64)
 
 
+def _partnered(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The texts of two blocks that may match one of the other block, from another group."""
+    for left, right in batches:
+        rows = []
+        for one, other in zip(left, right):
+            a, b = one.values, other.values
+            match = _comparable(a, b, _slots(a.field("slots")), _slots(b.field("slots")))
+            rows.append(a.field("member").filter(pa.array(match.any(axis=1))).to_pylist()
+                        + b.field("member").filter(pa.array(match.any(axis=0))).to_pylist())
+        yield pa.array(rows, pa.list_(pa.int64()))
+
+
 def _across(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """The pairs between two blocks of texts that are in different groups and may match."""
+    """Links between two blocks of texts, as many as it takes to join the groups that belong together.
+
+    Texts that have a leader in common among their ``earlier`` ones, if given, are compared there.
+    """
     for left, right in batches:
         rows = []
         for one, other in zip(left, right):
             a, b = one.values, other.values
-            (id_a, n_a, group_a), (id_b, n_b, group_b) = (
-                [x.field(name).to_numpy(zero_copy_only=False) for name in ("member", "n_words", "component")] for x in (a, b))
-            slots_a, slots_b = _slots(a.field("slots")), _slots(b.field("slots"))
-            (reached_a, above_a), (reached_b, above_b) = _levels(slots_a, n_a), _levels(slots_b, n_b)
-            # The dot product counts common words, each slot's up to the highest level.
-            common = reached_a @ reached_b.T + np.minimum(above_a[:, None], above_b)
-            longest = np.maximum(n_a[:, None], n_b)
-            needed = longest - _most_edits(longest)
-            i, j = np.nonzero((common >= needed) & (np.minimum(n_a[:, None], n_b) >= needed) & (group_a[:, None] != group_b))
-            words_a, words_b = a.field("words"), b.field("words")
-            long_a, long_b = (np.flatnonzero(x.is_valid().to_numpy(zero_copy_only=False)) for x in (words_a, words_b))
-            long_a, long_b = np.intersect1d(long_a, i), np.intersect1d(long_b, j)
-            fine_a, fine_b = _fine_slots(words_a.take(pa.array(long_a))), _fine_slots(words_b.take(pa.array(long_b)))
-            found = []
-            for part in np.array_split(np.arange(len(i)), len(i) // 2000 + 1):
-                match = part[_may_match(slots_a[i[part]], slots_b[j[part]], n_a[i[part]], n_b[j[part]])]
-                both = np.isin(i[match], long_a) & np.isin(j[match], long_b)
-                fine = match[both]
-                both[both] = ~_may_match(fine_a[np.searchsorted(long_a, i[fine])], fine_b[np.searchsorted(long_b, j[fine])],
-                                         n_a[i[fine]], n_b[j[fine]])
-                match = match[~both]
-                found += [{"a": min(x, y), "b": max(x, y)} for x, y in zip(id_a[i[match]].tolist(), id_b[j[match]].tolist())]
+            words_a, words_b = ([np.frombuffer(w.as_py(), np.uint32).tolist() for w in x.field("words")] for x in (a, b))
+            (id_a, group_a), (id_b, group_b) = ([x.field(name).to_pylist() for name in ("member", "component")] for x in (a, b))
+            earlier_a, earlier_b = ([set(seen) for seen in x.field("earlier").to_pylist()]
+                                    if x.type.get_field_index("earlier") >= 0 else [set()] * len(x) for x in (a, b))
+            match = _comparable(a, b, _fine_slots(a.field("words")), _fine_slots(b.field("words")))
+            joined: dict[int, int] = {}
+
+            def root(group: int) -> int:
+                while group in joined:
+                    group = joined[group]
+                return group
+
+            found, tried = [], set()
+            for i, j in zip(*(x.tolist() for x in np.nonzero(match))):
+                pair = min(id_a[i], id_b[j]), max(id_a[i], id_b[j])
+                low, high = sorted((root(group_a[i]), root(group_b[j])))
+                if low == high or pair in tried or not earlier_a[i].isdisjoint(earlier_b[j]):
+                    continue
+                tried.add(pair)
+                if edits_within(words_a[i], words_b[j], int(_most_edits(max(len(words_a[i]), len(words_b[j]))))) is not None:
+                    joined[high] = low
+                    found.append({"a": pair[0], "b": pair[1]})
             rows.append(found)
         yield pa.array(rows, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
@@ -249,8 +275,8 @@ def _shared(classes: DataFrame) -> DataFrame:
 
 def _sequences(texts: DataFrame, docs: DataFrame) -> DataFrame:
     """The word sequences of ``docs``, which has their keys as ``doc``."""
-    return (texts.join(docs.transform(checkpointed).transform(_sent_if_few), "doc").dropDuplicates(["doc"])
-            .select("doc", F.arrow_udf(_sequence, "binary").asNondeterministic()("text").alias("words")))
+    return (texts.join(docs.transform(checkpointed).transform(_sent_if_few), "doc")
+            .select("doc", F.arrow_udf(_sequence, "binary").asNondeterministic()("text").alias("words")).dropDuplicates(["doc"]))
 
 
 def _led_pairs(postings: DataFrame, slots: DataFrame) -> DataFrame:
@@ -275,34 +301,49 @@ def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
             .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
 
 
-def _pairs_left(postings: DataFrame, slots: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs that share a bucket, may match and are not in one group of ``roots`` yet.
+def _blocks(placed: DataFrame, columns: list[str], block: int) -> DataFrame:
+    """Pairs of blocks ``a`` and ``b`` that bring together all texts of a leader which are in different groups.
 
-    Buckets of one common passage mostly have the same few leaders, so texts are compared once for
-    each leader that they share, not for each bucket.
+    Texts of the leader's largest group need no comparison with each other, so they are in ``b`` only.
     """
-    placed = (postings.where("size > 2").select("leader", "member", "n_words").distinct()
-              .join(roots.withColumnRenamed("node", "member"), "member", "left")
-              .withColumn("component", F.coalesce("component", "member")))
-    # Texts of the leader's largest group need no comparison with each other.
     sizes = placed.groupBy("leader", "component").agg(F.sum(F.ceil(F.col("n_words") / BLOCK_WORDS)).alias("n"))
     mixed = (sizes.groupBy("leader").agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("most"))
              .where("size > most.n")
-             .select("leader", "size", F.col("most.n").alias("n_main"), F.col("most.component").alias("main")))
-    met = placed.join(mixed, "leader").transform(checkpointed)
-    words = _sequences(texts, met.where(F.col("n_words") > LONG).select(F.col("member").alias("doc")).distinct()).withColumnRenamed("doc", "member")
-    members = met.join(slots, "member").join(words, "member", "left").transform(checkpointed)
-
-    def blocks(rows: DataFrame, size: str, name: str) -> DataFrame:
-        block = F.expr(f"pmod(xxhash64(member), ceil(({size}) / {BLOCK}))")
-        return (rows.groupBy("leader", block.alias(f"block_{name}"))
-                .agg(F.collect_list(F.struct("member", "n_words", "component", "slots", "words")).alias(name)))
+             .select("leader", F.ceil((F.col("size") - F.col("most.n")) / block).alias("n_a"), F.ceil(F.col("size") / block).alias("n_b"),
+                     F.col("most.component").alias("main")))
+    met = placed.join(mixed, "leader").withColumn("text", F.struct(*columns))
+    # Each text goes straight to all pairs of blocks that it is part of.
+    sides = [met.where(where).select("leader", F.expr(f"pmod(xxhash64(member), n_{own})").alias(f"block_{own}"),
+                                     F.explode(F.expr(f"sequence(0L, n_{other} - 1)")).alias(f"block_{other}"),
+                                     F.lit(own).alias("side"), "text")
+             for own, other, where in (("a", "b", "component <> main"), ("b", "a", "true"))]
+    pair = ["leader", "block_a", "block_b"]
+    return (sides[0].unionByName(sides[1]).repartition(4 * placed.sparkSession.sparkContext.defaultParallelism, *pair)
+            .groupBy(*pair).agg(*(F.collect_list(F.when(F.col("side") == side, F.col("text"))).alias(side) for side in "ab")))
+
+
+def _links_left(postings: DataFrame, slots: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between texts that share a bucket and are not in one group of ``roots`` yet.
 
+    Buckets of one common passage mostly have the same few leaders, so texts are compared once for
+    each leader that they share, not for each bucket.  Counts of words first leave those that may
+    match any other.  Only their words are sent, and aligned where they meet, so that no list of
+    pairs is ever written.
+    """
+    placed = (postings.where("size > 2").select("leader", "member", "n_words").distinct()
+              .join(roots.withColumnRenamed("node", "member"), "member", "left")
+              .withColumn("component", F.coalesce("component", "member")).transform(checkpointed))
+    partnered = F.arrow_udf(_partnered, "array<bigint>").asNondeterministic()
+    met = (_blocks(placed.join(slots, "member"), ["member", "n_words", "component", "slots"], BLOCK)
+           .select("leader", F.explode(partnered("a", "b")).alias("member")).distinct()
+           .join(placed, ["leader", "member"]).transform(checkpointed))
+    leaders = met.groupBy("member").agg(F.collect_set("leader").alias("leaders"))
+    words = _sequences(texts, met.select(F.col("member").alias("doc")).distinct()).withColumnRenamed("doc", "member")
+    members = (met.join(leaders, "member").join(words, "member")
+               .withColumn("earlier", F.expr("filter(leaders, x -> x < leader)")).drop("leaders").transform(checkpointed))
     across = F.arrow_udf(_across, "array<struct<a: bigint, b: bigint>>").asNondeterministic()
-    tasks = postings.sparkSession.sparkContext.defaultParallelism
-    met = (blocks(members.where("component <> main"), "size - n_main", "a").join(blocks(members, "size", "b"), "leader")
-           .repartition(4 * tasks, "leader", "block_a", "block_b"))
-    return met.select(F.inline(across("a", "b"))).distinct()
+    return (_blocks(members, ["member", "n_words", "component", "words", "earlier"], min(BLOCK, ALIGNED_BLOCK))
+            .select(F.inline(across("a", "b"))).distinct().transform(checkpointed))
 
 
 def _linked(classes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -311,14 +352,10 @@ def _linked(classes: DataFrame, texts: DataFrame) -> DataFrame:
     slots = classes.select("member", "slots")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        # A pair is small, but its comparison is not.
-        pairs = pairs.repartition(4 * texts.sparkSession.sparkContext.defaultParallelism, "a", "b").transform(checkpointed)
-        met = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-        sequences = _sequences(texts, met).transform(checkpointed)
-        # Small sequences go to the pairs, which then stay spread over the tasks.
-        if (sequences.agg(F.sum(F.octet_length("words"))).first()[0] or 0) <= BROADCAST_BYTES:
-            sequences = F.broadcast(sequences)
-        return (pairs.join(sequences.toDF("a", "words_a"), "a").join(sequences.toDF("b", "words_b"), "b")
+        pairs = pairs.transform(checkpointed)
+        words = _sequences(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
+        # Many pairs have the same leader as ``b``, so they are dealt by ``a`` when they are aligned.
+        return (pairs.join(words.toDF("b", "words_b"), "b").join(words.toDF("a", "words_a"), "a")
                 .where(F.arrow_udf(_alike, "boolean")("words_a", "words_b")).select("a", "b").transform(checkpointed))
 
     led = _led_pairs(postings, slots).transform(checkpointed)
@@ -328,7 +365,7 @@ def _linked(classes: DataFrame, texts: DataFrame) -> DataFrame:
     if not more.isEmpty():
         links = links.union(more)
         roots = components(links).transform(checkpointed)
-    more = verified(_pairs_left(postings, slots, roots, texts))
+    more = _links_left(postings, slots, roots, texts)
     return roots if more.isEmpty() else components(links.union(more))
 
 

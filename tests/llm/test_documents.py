@@ -131,6 +131,19 @@ def test_long_texts_with_a_common_passage_are_told_apart_by_their_words():
     assert {(x["a"], x["b"]) for x in pairs} == {(0, 6)}
 
 
+def test_a_large_group_of_near_copies_gives_no_more_links_than_texts():
+    base = _prose(5, 200)
+    texts = pa.array([" ".join([*base[:i], "own", *base[i + 1:]]) for i in range(60)])
+    each = pa.array(range(60))
+    n_words, _, _, slots = near_copies.sketch_texts(texts).flatten()
+    rows = pa.StructArray.from_arrays([each, n_words, each, slots, next(near_copies._sequence(iter([texts])))],
+                                      ["member", "n_words", "component", "slots", "words"])
+    block = pa.ListArray.from_arrays(pa.array([0, 60], pa.int32()), rows)
+    links = next(near_copies._across(iter([(block, block)])))[0].as_py()
+    assert len(links) == 59 and {x[end] for x in links for end in "ab"} == set(range(60))
+    assert next(near_copies._partnered(iter([(block, block)])))[0].as_py() == [*range(60)] * 2
+
+
 def test_postings_are_dealt_once(spark):
     classes = spark.createDataFrame([(1, 5, [7, 8]), (2, 6, [8, 9]), (3, 7, [8, 9])], "member long, n_words int, buckets array<long>")
     shared = near_copies._shared(classes)
