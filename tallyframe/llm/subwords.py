@@ -36,6 +36,7 @@ DECODED_ROWS = 100
 _ENCODED = "struct<segmentations: array<struct<pieces: array<int>, log_inclusion: double>>, restored: boolean>"
 _SPACE = 32
 _TABLE_BITS = 18
+_OPENING = 4
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -43,7 +44,8 @@ class Pieces(NamedTuple):
     """A vocabulary: pieces by hash, and each id's bytes for decoding.
 
     ``slot`` finds most pieces at once from the upper bits of their hash; those that share these
-    bits with another are ``crowded`` and need a search in the sorted ``hashes``.
+    bits with another are ``crowded`` and need a search in the sorted ``hashes``.  ``reach`` is the
+    length of the longest piece for the first bytes of a text, or more.
     """
 
     hashes: np.ndarray
@@ -52,11 +54,21 @@ class Pieces(NamedTuple):
     lengths: np.ndarray
     slot: np.ndarray
     crowded: np.ndarray
+    reach: np.ndarray
     byte_ids: np.ndarray
     pool: np.ndarray
     first: np.ndarray
 
 
+def _opening(data: np.ndarray) -> np.ndarray:
+    """For each byte a slot of ``reach`` by the ``_OPENING`` bytes from there, as far as there are any."""
+    key = np.zeros(len(data), np.uint32)
+    for k in range(_OPENING):
+        key *= np.uint32(0x9E3779B1)
+        key[:max(len(data) - k, 0)] += data[k:]
+    return (key * np.uint32(0x9E3779B1)) >> np.uint32(32 - _TABLE_BITS)
+
+
 def load_pieces(model_file: str) -> Pieces:
     """The vocabulary of a SentencePiece model with spaces at the start of pieces only.
 
@@ -91,8 +103,11 @@ def load_pieces(model_file: str) -> Pieces:
     slot = np.zeros(1 << _TABLE_BITS, np.int32)
     slot[upper] = np.arange(len(hashes))
     crowded = np.bincount(upper.astype(np.int64), minlength=len(slot)) > 1
+    reach = np.full(1 << _TABLE_BITS, _OPENING - 1)
+    long = size >= _OPENING
+    np.maximum.at(reach, _opening(data)[(end - size)[long]], size[long])
     first = np.concatenate([[0], np.cumsum([len(s) for s in spelled])])
-    return Pieces(hashes, ids[order], score[order], np.unique(size), slot, crowded, byte_ids,
+    return Pieces(hashes, ids[order], score[order], np.unique(size), slot, crowded, reach, byte_ids,
                   np.frombuffer(b"".join(spelled), np.uint8), first)
 
 
@@ -114,9 +129,11 @@ def build_lattice(data: np.ndarray, left: np.ndarray, pieces: Pieces) -> Lattice
     """The lattice over ``data``, whose stretches end ``left`` bytes after each byte's start."""
     span = SpanHasher(data)
     starts, lengths, found = [], [], []
-    at = np.arange(len(data))
+    # Pieces start with a character, and most places open no long one.
+    at = np.flatnonzero((data & 0xC0) != 0x80)
+    reach = np.minimum(left, pieces.reach[_opening(data)])
     for size in pieces.lengths:
-        at = at[left[at] >= size]
+        at = at[reach[at] >= size]
         hashes = span(at, at + size)
         upper = hashes >> np.uint64(64 - _TABLE_BITS)
         slot = pieces.slot[upper]
@@ -143,23 +160,30 @@ def build_lattice(data: np.ndarray, left: np.ndarray, pieces: Pieces) -> Lattice
     start, length, piece, score = start[order], length[order], piece[order], score[order]
     first = np.searchsorted(start, np.arange(len(data) + 1))
     # The log mass of all paths from a node to its stretch's end, nearest nodes first.
-    mass = np.full(len(data) + 1, -np.inf)
-    by_left = np.argsort(left[start], kind="stable")
-    near = np.searchsorted(left[start][by_left], np.arange(1, (left.max() if len(left) else 0) + 2))
+    farthest = left.max() if len(left) else 0
+    # Short integers are sorted far faster.
+    distance = left[start].astype(np.uint16 if farthest < 1 << 16 else np.int64)
+    by_left = np.argsort(distance, kind="stable")
+    near = np.concatenate([[0], np.cumsum(np.bincount(distance, minlength=farthest + 1)[1:])])
+    node, size, value = start[by_left], length[by_left], score[by_left]
+    # The last entry of ``mass`` stands for every stretch's end.
+    to = np.where(size == left[node], len(data) + 1, node + size)
+    mass = np.append(np.full(len(data) + 1, -np.inf), 0.0)
+    runs = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
+    width = np.diff(np.append(runs, len(node)))
+    run_at = np.searchsorted(runs, near)
+    with np.errstate(divide="ignore"):
+        for low, high, one, last in zip(near, near[1:], run_at, run_at[1:]):
+            if low == high:
+                continue
+            value[low:high] += mass[to[low:high]]
+            run = runs[one:last] - low
+            best = np.maximum.reduceat(value[low:high], run)
+            best = np.where(np.isfinite(best), best, 0.0)
+            spread = np.exp(value[low:high] - np.repeat(best, width[one:last]))
+            mass[node[runs[one:last]]] = best + np.log(np.add.reduceat(spread, run))
     total = np.empty(len(start))
-    for low, high in zip(near, near[1:]):
-        if low == high:
-            continue
-        edge = by_left[low:high]
-        node, to = start[edge], start[edge] + length[edge]
-        value = score[edge] + np.where(length[edge] == left[node], 0.0, mass[to])
-        total[edge] = value
-        run = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
-        best = np.maximum.reduceat(value, run)
-        best = np.where(np.isfinite(best), best, 0.0)
-        spread = np.exp(value - np.repeat(best, np.diff(np.append(run, len(value)))))
-        with np.errstate(divide="ignore"):
-            mass[node[run]] = best + np.log(np.add.reduceat(spread, run))
+    total[by_left] = value
     reached = np.isfinite(mass[start])
     p = np.exp(np.where(reached, total - np.where(reached, mass[start], 0.0), -np.inf))
     sums = np.concatenate([[0.0], np.cumsum(p)])

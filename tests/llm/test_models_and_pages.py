@@ -61,6 +61,28 @@ def test_segmentations_are_distinct_and_decode(pieces):
     assert alone == found[4:5]
 
 
+def test_the_lattice_has_every_piece_of_the_vocabulary_and_looks_few_up(pieces, monkeypatch):
+    text = " unquestionably naïve übermäßig the 北京 xq".encode()
+    data = np.frombuffer(text, np.uint8)
+    ends = np.append(np.flatnonzero(data == 32)[1:], len(data))
+    left = ends[np.searchsorted(ends, np.arange(len(data)), "right")] - np.arange(len(data))
+    looked_up, hasher = [], subwords.SpanHasher
+
+    class Counted(hasher):
+        def __call__(self, start, end):
+            looked_up.append(len(start))
+            return super().__call__(start, end)
+
+    monkeypatch.setattr(subwords, "SpanHasher", Counted)
+    lattice = subwords.build_lattice(data, left, pieces)
+    ids = set(pieces.ids.tolist())
+    known = {pieces.pool[i:j].tobytes(): n for n, (i, j) in enumerate(zip(pieces.first, pieces.first[1:])) if n in ids}
+    want = {(i, known[text[i:j]]) for i in range(len(text)) for j in range(i + 1, i + left[i] + 1) if text[i:j] in known}
+    start = np.repeat(np.arange(len(data)), np.diff(lattice.first))
+    assert want == {x for x in zip(start.tolist(), lattice.piece.tolist()) if x[1] in ids}
+    assert sum(looked_up) < 0.8 * sum(np.sum(left >= size) for size in pieces.lengths)
+
+
 def test_all_segmentations_of_a_document_are_decoded_by_one_worker(spark):
     docs = spark.createDataFrame([(i, f"the idiot no. {i}") for i in range(250)] + [(250, None), (251, "")], "doc_id long, text string")
     encoded = subwords.encode_documents(docs)
